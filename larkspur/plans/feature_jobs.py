@@ -113,3 +113,61 @@ def backfill_snapshots(spark: SparkSession, tables: str, run_times: list[datetim
         rows = stage.filter(F.col("run_key") == int(t.timestamp() * 1_000_000))
         write_snapshot(rows, queue, t)
     return stage.select("run_time", *FEATURE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) of the feature jobs; tests compare the jobs with it.
+_CLEAN_CTE = """
+clean AS (
+  SELECT * EXCLUDE (props), CASE WHEN amount IS NOT NULL AND amount <> 0 THEN 1 ELSE 0 END AS field_exists_1
+  FROM {source}
+  WHERE tags IS NOT NULL AND NOT list_contains(tags, 'blocked') AND len(tags) = list_count(tags) AND deleted = 0
+), cohort AS (
+  SELECT *, CASE WHEN kind IN ('click', 'view') THEN 'browse' WHEN kind = 'error' THEN 'failure'
+    ELSE 'none' END AS "group"
+  FROM clean WHERE segment IN ('A', 'B', 'C') AND rec_id IS NOT NULL
+)"""
+_ORDER = (
+    "amount ASC NULLS FIRST, rec_id ASC NULLS FIRST, ingested_at ASC NULLS FIRST, item_key ASC NULLS FIRST, "
+    "started_at ASC NULLS FIRST, ended_at ASC NULLS FIRST, kind ASC NULLS FIRST, score_text ASC NULLS FIRST"
+)
+_NUMBER_TEXT = r"regexp_replace(score_text, '^\s+|\s+$', '', 'g')"
+_FEATURES_SELECT = rf"""
+SELECT {{extra}} item_key, coalesce(month(ended_at AT TIME ZONE 'UTC'), 0)::INT AS end_month,
+  coalesce((floor(epoch(ended_at)) - floor(epoch(started_at))) / 3600.0, 0.0) AS duration_hours,
+  (count(item_key) OVER (PARTITION BY {{part}} user_id ORDER BY {_ORDER}
+     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))::BIGINT AS prior_count,
+  coalesce(min(amount) OVER (PARTITION BY {{part}} user_id ORDER BY {_ORDER}
+     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS running_min,
+  CASE WHEN length(kind) > 0 THEN '1' ELSE '0' END AS kind_present,
+  score_text = 'priority' OR (kind IS NOT NULL AND kind <> 'error'
+    AND regexp_full_match({_NUMBER_TEXT}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND TRY_CAST({_NUMBER_TEXT} AS DOUBLE) > 100.0) AS keep
+FROM cohort"""
+
+REFRESH_SOURCE_CACHE_SQL = "WITH " + _CLEAN_CTE.format(source="source_records") + " SELECT * FROM clean"
+LABELLED_COHORT_SQL = "WITH " + _CLEAN_CTE.format(source="source_records") + " SELECT * FROM cohort"
+PREPARE_FEATURES_SQL = (
+    "WITH " + _CLEAN_CTE.format(source="source_records")
+    + ", f AS (" + _FEATURES_SELECT.format(extra="", part="") + ")"
+    + " SELECT * EXCLUDE (keep) FROM f WHERE keep"
+)
+PRIOR_COUNT_SQL = """
+SELECT rec_id, user_id, item_key, amount, ingested_at,
+  (count(item_key) OVER (PARTITION BY user_id ORDER BY amount ASC NULLS FIRST, rec_id ASC NULLS FIRST,
+   ingested_at ASC NULLS FIRST, item_key ASC NULLS FIRST
+   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))::BIGINT AS prior_count
+FROM source_records
+"""
+RUNNING_MIN_SQL = """
+SELECT rec_id, user_id, amount, coalesce(min(amount) OVER (PARTITION BY user_id ORDER BY amount ASC NULLS FIRST
+   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS running_min
+FROM source_records
+"""
+BACKFILL_SQL = (
+    "WITH runs AS (SELECT (TIMESTAMPTZ '2025-03-03 00:30:00+00' + INTERVAL (i) DAY) AS run_time "
+    "FROM range(28) t(i)), visible AS (SELECT s.*, r.run_time FROM source_records s JOIN runs r "
+    "ON s.ingested_at <= r.run_time), "
+    + _CLEAN_CTE.format(source="visible")
+    + ", f AS (" + _FEATURES_SELECT.format(extra="run_time,", part="run_time,") + ")"
+    + " SELECT * EXCLUDE (keep) FROM f WHERE keep"
+)

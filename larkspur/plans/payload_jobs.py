@@ -31,3 +31,13 @@ def decode_request_payloads(spark: SparkSession, tables: str) -> DataFrame:
     folder = workspace.new_run_folder(spark, "downloads")
     payloads.write_request_files(chunks, folder)
     return payloads.request_files(spark, folder, chunks)
+
+
+# Reference SQL (DuckDB dialect) of the chunk verdicts.
+FILTER_PAYLOADS_SQL = """
+SELECT request_id, count(DISTINCT CASE WHEN octet_length(payload) > 0
+    AND payload NOT IN ('null'::BLOB, '{"detail":"Not Found"}'::BLOB) THEN chunk_no END) AS kept_chunks,
+  count(DISTINCT CASE WHEN octet_length(payload) > 0
+    AND payload NOT IN ('null'::BLOB, '{"detail":"Not Found"}'::BLOB) THEN chunk_no END) > 0 AS downloaded
+FROM payload_chunks GROUP BY request_id
+"""

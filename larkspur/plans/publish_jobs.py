@@ -17,6 +17,7 @@ from larkspur import workspace
 from larkspur.operators import manifest, registry
 from larkspur.operators.snapshots import targets_with_snapshot
 from larkspur.plans import publish
+from larkspur.plans.store_jobs import _COMMITTED_CTE, _CURRENT_CTE, _NEWEST_CTE
 from larkspur.schemas import FEATURE_COLUMNS, FEATURE_VALUE_COLUMNS, REGISTRY_COLUMNS
 from larkspur.sinks.serving import RegistryStore, ServingStore
 from larkspur.sources import read_table
@@ -183,3 +184,81 @@ def serving_vs_snapshot_check(spark: SparkSession, tables: str) -> DataFrame:
 
 def registry_of(reg: RegistryStore, alias: str) -> DataFrame:
     return reg.read().filter(F.col("main_alias") == alias).select(*REGISTRY_COLUMNS[:4]).distinct()
+
+
+# Reference SQL (DuckDB dialect) of the publishing jobs whose result is fully determined.
+
+_PLAN_CTE = """
+plan AS (
+  SELECT r.main_alias, t.snapshot_path, r.load_table, r.standby_after, r.current_version, t.key_columns,
+    CASE WHEN t.snapshot_path IS NULL THEN 'no_snapshot'
+      WHEN len(list_filter(t.key_columns, lambda k: NOT list_contains(['item_key', 'end_month', 'duration_hours',
+        'prior_count', 'running_min', 'kind_present'], k))) > 0 THEN 'bad_keys'
+      WHEN r.load_table IS NULL THEN 'unresolved'
+      WHEN r.load_table <> r.standby_after THEN 'flipped' ELSE 'loaded' END AS status
+  FROM resolved r JOIN targeted t USING (main_alias)
+)"""
+PUBLISH_PLAN_SQL = (
+    "WITH " + _COMMITTED_CTE + "," + _NEWEST_CTE + "," + _CURRENT_CTE + "," + _PLAN_CTE
+    + " SELECT main_alias, snapshot_path, load_table, standby_after, status FROM plan"
+)
+PUBLISH_ALL_TARGETS_SQL = (
+    "WITH " + _COMMITTED_CTE + "," + _NEWEST_CTE + "," + _CURRENT_CTE + "," + _PLAN_CTE + """,
+tuples AS (
+  SELECT p.main_alias, count(DISTINCT list_transform(p.key_columns, lambda k:
+      CASE k WHEN 'item_key' THEN f.item_key::VARCHAR WHEN 'end_month' THEN f.end_month::VARCHAR
+        WHEN 'duration_hours' THEN f.duration_hours::VARCHAR WHEN 'prior_count' THEN f.prior_count::VARCHAR
+        WHEN 'running_min' THEN f.running_min::VARCHAR ELSE f.kind_present END)) AS n
+  FROM plan p JOIN feature_rows f ON f.snapshot_key = p.snapshot_path
+  WHERE p.status IN ('loaded', 'flipped')
+    AND NOT list_contains(list_transform(p.key_columns, lambda k:
+      CASE k WHEN 'item_key' THEN f.item_key IS NULL WHEN 'end_month' THEN f.end_month IS NULL
+        WHEN 'duration_hours' THEN f.duration_hours IS NULL WHEN 'prior_count' THEN f.prior_count IS NULL
+        WHEN 'running_min' THEN f.running_min IS NULL ELSE f.kind_present IS NULL END), true)
+  GROUP BY p.main_alias
+)
+SELECT p.main_alias, p.snapshot_path,
+  CASE WHEN p.status IN ('loaded', 'flipped') THEN p.load_table END AS load_table,
+  CASE WHEN p.status IN ('loaded', 'flipped') THEN coalesce(t.n, 0) ELSE 0 END::BIGINT AS rows_loaded,
+  p.status
+FROM plan p LEFT JOIN tuples t USING (main_alias)"""
+)
+_LIVE_CTE = """
+live AS (
+  SELECT a.main_alias, coalesce(c.working_table_name, a.main_alias) AS table_name
+  FROM (SELECT main_alias FROM publish_targets UNION SELECT main_alias FROM alias_registry) a
+  LEFT JOIN (SELECT main_alias, arg_max(working_table_name, version) AS working_table_name
+             FROM alias_registry GROUP BY main_alias) c USING (main_alias)
+)"""
+READ_THROUGH_ALIAS_SQL = "WITH " + _LIVE_CTE + " SELECT l.main_alias, s.* FROM live l JOIN serving_rows s USING (table_name)"
+FLIP_ALIAS_SQL = (
+    "WITH " + _CURRENT_CTE + """
+SELECT DISTINCT * FROM alias_registry
+UNION ALL
+SELECT main_alias, load_table, standby_after, coalesce(current_version, 0) + 1,
+  date_trunc('second', (SELECT max(modified_at) FROM object_listing))
+FROM resolved WHERE load_table IS NOT NULL AND standby_after IS NOT NULL AND load_table <> standby_after"""
+)
+SERVING_CHECK_SQL = (
+    "WITH " + _COMMITTED_CTE + "," + _NEWEST_CTE + "," + _LIVE_CTE + """,
+chosen AS (SELECT t.main_alias, t.snapshot_path, l.table_name FROM targeted t JOIN live l USING (main_alias)
+  WHERE t.snapshot_path IS NOT NULL),
+both_sides AS (
+  SELECT c.main_alias, f.item_key, f.end_month, f.duration_hours, f.prior_count, f.running_min, f.kind_present,
+    1 AS s, 0 AS l FROM chosen c JOIN feature_rows f ON f.snapshot_key = c.snapshot_path WHERE f.item_key IS NOT NULL
+  UNION ALL
+  SELECT c.main_alias, r.item_key, r.end_month, r.duration_hours, r.prior_count, r.running_min, r.kind_present,
+    0, 1 FROM chosen c JOIN serving_rows r ON r.table_name = c.table_name WHERE r.item_key IS NOT NULL),
+per_value AS (SELECT main_alias, item_key, end_month, duration_hours, prior_count, running_min, kind_present,
+  sum(s) AS s, sum(l) AS l FROM both_sides GROUP BY ALL),
+per_key AS (SELECT main_alias, item_key, sum(s) AS s, sum(l) AS l, bool_or(l > 0 AND s = 0) AS bad
+  FROM per_value GROUP BY ALL),
+per_alias AS (SELECT main_alias,
+  count(*) FILTER (WHERE s > 0 AND l = 0) AS missing, count(*) FILTER (WHERE s = 0 AND l > 0) AS stale,
+  count(*) FILTER (WHERE l > 1) AS repeated, count(*) FILTER (WHERE s > 0 AND l > 0 AND bad) AS mismatched
+  FROM per_key GROUP BY main_alias)
+SELECT c.main_alias, c.table_name AS live_table, coalesce(missing, 0) AS missing, coalesce(stale, 0) AS stale,
+  coalesce(repeated, 0) AS repeated, coalesce(mismatched, 0) AS mismatched,
+  coalesce(missing, 0) + coalesce(stale, 0) + coalesce(repeated, 0) + coalesce(mismatched, 0) = 0 AS ok
+FROM chosen c LEFT JOIN per_alias p USING (main_alias)"""
+)

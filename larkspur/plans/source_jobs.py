@@ -151,3 +151,102 @@ def quarantine_invalid(spark: SparkSession, tables: str) -> DataFrame:
 
 def payload_chunks(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "payload_chunks")
+
+
+# Reference SQL (DuckDB dialect, tables as views of the same names) stating what each job
+# returns; tests compare the jobs with it.
+_NUMBER_TEXT = r"regexp_replace(score_text, '^\s+|\s+$', '', 'g')"
+_DECIMAL = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+READ_SOURCE_SQL = "SELECT * FROM source_records"
+EXCLUDE_TAGGED_SQL = """
+SELECT rec_id, user_id, tags FROM source_records
+WHERE tags IS NOT NULL AND NOT list_contains(tags, 'blocked') AND len(tags) = list_count(tags)
+"""
+EXCLUDE_SOFT_DELETED_SQL = "SELECT rec_id, deleted FROM source_records WHERE deleted = 0"
+FILTER_IN_LIST_SQL = "SELECT rec_id, segment FROM source_records WHERE segment IN ('A', 'B', 'C')"
+FILTER_NOT_NULL_SQL = "SELECT rec_id, user_id FROM source_records WHERE rec_id IS NOT NULL"
+FILTER_COMPOUND_SQL = f"""
+SELECT rec_id, kind, score_text FROM source_records
+WHERE score_text = 'priority' OR (kind IS NOT NULL AND kind <> 'error'
+  AND regexp_full_match({_NUMBER_TEXT}, {_DECIMAL}) AND TRY_CAST({_NUMBER_TEXT} AS DOUBLE) > 100.0)
+"""
+LABEL_SQL = """
+SELECT rec_id, kind, CASE WHEN kind IN ('click', 'view') THEN 'browse'
+  WHEN kind = 'error' THEN 'failure' ELSE 'none' END AS "group" FROM source_records
+"""
+DERIVE_AND_DROP_SQL = """
+SELECT * EXCLUDE (props), CASE WHEN amount IS NOT NULL AND amount <> 0 THEN 1 ELSE 0 END AS field_exists_1
+FROM source_records
+"""
+DURATION_SQL = """
+SELECT rec_id, started_at, ended_at,
+  coalesce((floor(epoch(ended_at)) - floor(epoch(started_at))) / 3600.0, 0.0) AS duration_hours
+FROM source_records
+"""
+HOUR_OF_DAY_SQL = """
+SELECT rec_id, coalesce(hour(started_at AT TIME ZONE 'UTC'), 0)::INT AS start_hour,
+  coalesce(hour(ended_at AT TIME ZONE 'UTC'), 0)::INT AS end_hour FROM source_records
+"""
+MONTH_OF_YEAR_SQL = """
+SELECT rec_id, coalesce(month(ended_at AT TIME ZONE 'UTC'), 0)::INT AS end_month FROM source_records
+"""
+PRESENCE_FLAG_SQL = """
+SELECT rec_id,
+  CASE WHEN amount IS NOT NULL AND amount <> 0 THEN 1 ELSE 0 END AS amount_flag,
+  CASE WHEN length(kind) > 0 THEN 1 ELSE 0 END AS kind_flag,
+  CASE WHEN len(tags) > 0 THEN 1 ELSE 0 END AS tags_flag,
+  CASE WHEN deleted IS NOT NULL AND deleted <> 0 THEN 1 ELSE 0 END AS deleted_flag,
+  CASE WHEN started_at IS NOT NULL THEN 1 ELSE 0 END AS started_flag
+FROM source_records
+"""
+ARRAY_MEDIAN_SQL = """
+SELECT rec_id, samples, CASE
+  WHEN samples IS NULL OR list_count(samples) < len(samples) THEN NULL
+  WHEN len(samples) = 0 OR list_bool_or(list_transform(samples, lambda x: isnan(x))) THEN 'NaN'::FLOAT
+  WHEN len(samples) % 2 = 1 THEN list_sort(samples)[(len(samples) + 1) // 2]::FLOAT
+  ELSE ((list_sort(samples)[len(samples) // 2] + list_sort(samples)[len(samples) // 2 + 1]) / 2.0)::FLOAT
+END AS median FROM source_records
+"""
+SAFE_KEY_SQL = r"""
+SELECT rec_id, external_ref, CASE WHEN regexp_full_match(external_ref, '[a-zA-Z0-9]*\n?', 's')
+  THEN external_ref ELSE md5(external_ref) END AS key_text FROM source_records
+"""
+PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(DISTINCT {c}) AS distinct_values FROM source_records"
+    for c in (
+        "rec_id", "user_id", "item_key", "amount", "props", "kind", "score_text", "segment", "tags",
+        "deleted", "started_at", "ended_at", "ingested_at", "external_ref", "bits", "samples",
+    )
+)
+HOT_USERS_SQL = """
+SELECT (row_number() OVER (ORDER BY rows DESC, user_id))::INT AS rank, user_id, rows,
+  rows / (SELECT count(*) FROM source_records)::DOUBLE AS share
+FROM (SELECT user_id, count(*) AS rows FROM source_records WHERE user_id IS NOT NULL GROUP BY user_id)
+ORDER BY rows DESC, user_id LIMIT 20
+"""
+DUPLICATES_SQL = """
+WITH versions AS (SELECT DISTINCT * FROM source_records WHERE rec_id IS NOT NULL)
+SELECT v.rec_id, c.copies, count(*) AS versions, min(v.ingested_at) AS first_ingested,
+  max(v.ingested_at) AS last_ingested
+FROM versions v JOIN (SELECT rec_id, count(*) AS copies FROM source_records WHERE rec_id IS NOT NULL
+  GROUP BY rec_id HAVING count(*) > 1) c USING (rec_id)
+GROUP BY v.rec_id, c.copies
+"""
+LATE_ARRIVALS_SQL = """
+SELECT CAST(started_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows,
+  count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(coalesce(ended_at, started_at)) > 3600000000) AS late_rows,
+  max(floor((epoch_us(ingested_at) - epoch_us(coalesce(ended_at, started_at))) / 1000000))::BIGINT AS max_delay_seconds
+FROM source_records WHERE started_at IS NOT NULL GROUP BY 1
+"""
+QUARANTINE_SQL = """
+SELECT * FROM (SELECT *, CASE
+  WHEN user_id IS NULL THEN 'no_user'
+  WHEN started_at IS NULL THEN 'no_start'
+  WHEN ended_at < started_at THEN 'ends_before_start'
+  WHEN deleted IS NOT NULL AND deleted NOT IN (0, 1) THEN 'bad_deleted'
+  WHEN isnan(amount) THEN 'nan_amount'
+  WHEN tags IS NULL OR list_count(tags) < len(tags) THEN 'bad_tags'
+END AS reason FROM source_records) WHERE reason IS NOT NULL
+"""

@@ -127,3 +127,153 @@ def conform_features(spark: SparkSession, tables: str) -> DataFrame:
     from larkspur.operators.cleaning import conform_to_schema
 
     return conform_to_schema(_features(spark, tables), CONFORMED_SHAPE)
+
+
+# Reference SQL (DuckDB dialect) of the store jobs; tests compare the jobs with it.
+_COMMITTED_CTE = """
+committed AS (
+  SELECT left(object_key, length(object_key) - 9) AS snapshot_path,
+    regexp_extract(left(object_key, length(object_key) - 9), '^(.*)/[^/]*$', 1) AS queue_folder,
+    max(modified_at) AS committed_at
+  FROM object_listing o
+  WHERE ends_with(object_key, '/_SUCCESS')
+    AND modified_at = (SELECT max(modified_at) FROM object_listing i WHERE i.object_key = o.object_key)
+  GROUP BY object_key
+  HAVING bool_or(coalesce(length(etag) > 0, false))
+)"""
+_LATEST_CTE = """
+latest AS (
+  SELECT object_key, etag, modified_at, size_bytes FROM (
+    SELECT *, row_number() OVER (PARTITION BY object_key
+      ORDER BY modified_at DESC, etag DESC NULLS LAST, size_bytes DESC NULLS LAST) AS rn
+    FROM object_listing) WHERE rn = 1
+)"""
+_UNCOMMITTED_CTE = r"""
+foldered AS (
+  SELECT *, nullif(regexp_extract(object_key, '^((?:[^/]*/)*?[^/]*\.parquet)/', 1), '') AS snapshot_path
+  FROM object_listing
+), uncommitted AS (
+  SELECT snapshot_path, count(DISTINCT object_key) AS objects, max(modified_at) AS last_modified,
+    CASE WHEN bool_or(ends_with(object_key, '/_SUCCESS')) THEN 'empty_etag' ELSE 'missing' END AS marker_state,
+    bool_or(contains(object_key, '/_temporary/')) AS in_progress
+  FROM foldered WHERE snapshot_path IS NOT NULL
+    AND snapshot_path NOT IN (SELECT snapshot_path FROM committed)
+  GROUP BY snapshot_path
+)"""
+_NEWEST_CTE = """
+newest AS (
+  SELECT queue_folder, arg_max(snapshot_path, (committed_at, snapshot_path)) AS snapshot_path,
+    max(committed_at) AS committed_at
+  FROM committed GROUP BY queue_folder
+), targeted AS (
+  SELECT t.*, regexp_replace(t.queue_folder, '/$', '') AS queue, n.snapshot_path
+  FROM publish_targets t LEFT JOIN newest n ON n.queue_folder = regexp_replace(t.queue_folder, '/$', '')
+)"""
+
+COMMITTED_SNAPSHOTS_SQL = "WITH " + _COMMITTED_CTE + " SELECT * FROM committed"
+NEWEST_COMMITTED_SQL = "WITH " + _COMMITTED_CTE + "," + _NEWEST_CTE + " SELECT * FROM newest"
+UNCOMMITTED_SQL = "WITH " + _COMMITTED_CTE + "," + _UNCOMMITTED_CTE + " SELECT * FROM uncommitted"
+LIST_OBJECTS_SQL = (
+    "WITH " + _LATEST_CTE + """, prefixes AS (
+  SELECT DISTINCT regexp_replace(queue_folder, '/$', '') || '/' AS prefix FROM publish_targets)
+SELECT p.prefix, l.object_key, l.etag, l.modified_at, l.size_bytes
+FROM prefixes p JOIN latest l ON starts_with(l.object_key, p.prefix)"""
+)
+QUEUE_STORAGE_SQL = (
+    "WITH " + _LATEST_CTE + "," + _COMMITTED_CTE + "," + _UNCOMMITTED_CTE + """,
+queues AS (SELECT DISTINCT regexp_replace(queue_folder, '/$', '') AS queue_folder FROM publish_targets)
+SELECT q.queue_folder,
+  (SELECT count(*) FROM latest l WHERE starts_with(l.object_key, q.queue_folder || '/')) AS objects,
+  (SELECT coalesce(sum(size_bytes), 0) FROM latest l WHERE starts_with(l.object_key, q.queue_folder || '/'))::BIGINT AS total_bytes,
+  (SELECT count(*) FROM committed c WHERE c.queue_folder = q.queue_folder) AS committed,
+  (SELECT count(*) FROM uncommitted u
+     WHERE regexp_extract(u.snapshot_path, '^(.*)/[^/]*$', 1) = q.queue_folder) AS uncommitted,
+  (SELECT max(committed_at) FROM committed c WHERE c.queue_folder = q.queue_folder) AS newest_committed_at
+FROM queues q"""
+)
+PURGE_OBJECTS_SQL = """
+SELECT DISTINCT object_key, true AS found FROM object_listing WHERE contains(object_key, '/_temporary/')
+"""
+PURGE_STALE_SQL = (
+    "WITH " + _COMMITTED_CTE + "," + _UNCOMMITTED_CTE + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY queue_folder
+  ORDER BY committed_at DESC, snapshot_path DESC) AS rk FROM committed),
+doomed AS (
+  SELECT snapshot_path, 'superseded' AS reason, 0 AS priority FROM ranked WHERE rk > 3
+  UNION ALL
+  SELECT u.snapshot_path, 'abandoned', 1 FROM uncommitted u
+  JOIN (SELECT queue_folder, max(committed_at) AS newest_at FROM committed GROUP BY queue_folder) n
+    ON n.queue_folder = regexp_extract(u.snapshot_path, '^(.*)/[^/]*$', 1)
+  WHERE u.last_modified < n.newest_at
+), keys AS (SELECT DISTINCT object_key FROM object_listing)
+SELECT object_key, arg_min(snapshot_path, (priority, snapshot_path)) AS snapshot_path,
+  arg_min(reason, (priority, snapshot_path)) AS reason
+FROM keys JOIN doomed d ON starts_with(object_key, d.snapshot_path || '/')
+GROUP BY object_key"""
+)
+SCAN_LATEST_SQL = (
+    "WITH " + _COMMITTED_CTE + "," + _NEWEST_CTE + """
+SELECT t.main_alias, f.item_key, f.end_month, f.duration_hours, f.prior_count, f.running_min, f.kind_present
+FROM targeted t JOIN feature_rows f ON f.snapshot_key = t.snapshot_path"""
+)
+SNAPSHOT_DIFF_SQL = (
+    "WITH " + _COMMITTED_CTE + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY queue_folder
+  ORDER BY committed_at DESC, snapshot_path DESC) AS rk FROM committed),
+pairs AS (SELECT queue_folder, snapshot_path, CASE WHEN rk = 1 THEN 1 ELSE -1 END AS side FROM ranked
+  WHERE rk <= 2 AND queue_folder IN (SELECT queue_folder FROM ranked WHERE rk = 2)),
+per_value AS (
+  SELECT p.queue_folder, f.item_key, f.end_month, f.duration_hours, f.prior_count, f.running_min, f.kind_present,
+    sum(CASE WHEN side = 1 THEN 1 ELSE 0 END) AS n_new, sum(CASE WHEN side = -1 THEN 1 ELSE 0 END) AS n_old
+  FROM pairs p JOIN feature_rows f ON f.snapshot_key = p.snapshot_path
+  WHERE f.item_key IS NOT NULL GROUP BY ALL),
+per_key AS (SELECT queue_folder, item_key, sum(n_new) AS n_new, sum(n_old) AS n_old,
+  bool_or(n_new <> n_old) AS differs FROM per_value GROUP BY ALL)
+SELECT queue_folder, item_key, CASE WHEN n_old = 0 THEN 'added' WHEN n_new = 0 THEN 'removed'
+  ELSE 'changed' END AS change
+FROM per_key WHERE n_old = 0 OR n_new = 0 OR differs"""
+)
+FEATURE_SUMMARY_SQL = (
+    "WITH " + _COMMITTED_CTE + """
+SELECT snapshot_key, snapshot_key IN (SELECT snapshot_path FROM committed) AS committed,
+  count(*) AS rows, count(*) - count(item_key) AS null_keys, count(DISTINCT item_key) AS distinct_keys,
+  min(duration_hours) AS min_duration, max(duration_hours) AS max_duration,
+  avg(duration_hours) AS mean_duration, max(prior_count) AS max_prior_count,
+  avg(CASE WHEN kind_present = '1' THEN 1.0 ELSE 0.0 END) AS present_share
+FROM feature_rows GROUP BY snapshot_key"""
+)
+CONFORM_SQL = """
+SELECT coalesce(item_key, 0)::BIGINT AS item_key, coalesce(end_month, 0)::INT AS end_month,
+  coalesce(duration_hours, 0.0) AS duration_hours, coalesce(kind_present, '0') AS kind_present,
+  'queue' AS source_tag FROM feature_rows
+"""
+_CURRENT_CTE = """
+current AS (
+  SELECT main_alias, arg_max(working_table_name, version) AS working_table_name,
+    arg_max(next_table_name, version) AS next_table_name, max(version) AS version,
+    arg_max(updated_at, version) AS updated_at
+  FROM alias_registry GROUP BY main_alias
+), resolved AS (
+  SELECT t.main_alias,
+    CASE WHEN c.main_alias IS NULL THEN t.main_alias ELSE c.next_table_name END AS load_table,
+    CASE WHEN c.main_alias IS NULL THEN t.main_alias ELSE c.working_table_name END AS standby_after,
+    c.version AS current_version
+  FROM publish_targets t LEFT JOIN current c USING (main_alias)
+)"""
+CURRENT_REGISTRY_SQL = "WITH " + _CURRENT_CTE + " SELECT * FROM current"
+RESOLVE_ALIAS_SQL = (
+    "WITH " + _CURRENT_CTE + """
+SELECT main_alias, load_table, standby_after,
+  coalesce(load_table IS NOT NULL AND standby_after IS NOT NULL AND load_table <> standby_after, false) AS flips
+FROM resolved"""
+)
+ALIAS_FLIP_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM alias_registry),
+marked AS (SELECT *, lag(working_table_name) OVER (PARTITION BY main_alias ORDER BY version) AS prev,
+  row_number() OVER (PARTITION BY main_alias ORDER BY version) AS rn FROM v)
+SELECT main_alias, count(*) AS versions,
+  sum(CASE WHEN rn > 1 AND working_table_name IS DISTINCT FROM prev THEN 1 ELSE 0 END)::BIGINT AS flips,
+  bool_and(coalesce(next_table_name = working_table_name, false)) AS in_place,
+  min(updated_at) AS first_update, max(updated_at) AS last_update
+FROM marked GROUP BY main_alias
+"""
