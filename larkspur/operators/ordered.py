@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -202,6 +203,9 @@ def ordered_scan(
     )
     sort_keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
     ranged = prepared.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        # Without exchange reuse each scan would sample its own range bounds; keep one copy.
+        ranged = ranged.persist(StorageLevel.DISK_ONLY)
 
     row_schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in ranged.schema.fields]

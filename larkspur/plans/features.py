@@ -44,15 +44,16 @@ def labelled_cohort(clean: DataFrame) -> DataFrame:
     return cohort.withColumn("group", label_by_value_sets(F.col("kind"), KIND_GROUPS))
 
 
-def feature_frame(cohort: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """The six snapshot columns for cohort rows that pass the compound filter.
+def feature_frame(
+    cohort: DataFrame, num_partitions: int | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """The six snapshot columns (after the ``keep`` columns) for cohort rows that pass the
+    compound filter.
 
     The history features see every cohort row, including those the filter then removes.
     """
-    needed = cohort.select(
-        "user_id", "amount", "item_key", "rec_id", "ingested_at",
-        "started_at", "ended_at", "kind", "score_text",
-    )
+    base = ["user_id", "amount", "item_key", "rec_id", "ingested_at", "started_at", "ended_at", "kind", "score_text"]
+    needed = cohort.select(*base, *[c for c in keep if c not in base])
     # Rows tied on (amount, rec_id, ingested_at) may come in any order; ordering them by the
     # remaining columns that feed the output makes every rerun produce the same snapshot.
     history = with_history(
@@ -62,6 +63,7 @@ def feature_frame(cohort: DataFrame, num_partitions: int | None = None) -> DataF
     )
     kept = history.filter(compound_condition("score_text", "priority", "kind", "error", 100.0))
     return kept.select(
+        *keep,
         "item_key",
         month_of_year(F.col("ended_at")).alias("end_month"),
         duration_hours(F.col("started_at"), F.col("ended_at")).alias("duration_hours"),

@@ -28,11 +28,21 @@ from larkspur.sinks.serving import RegistryStore, ServingStore
 LOADING_STATUSES = ("loaded", "flipped")
 
 
-def publish_plan(listing: DataFrame, targets: DataFrame, registry: DataFrame) -> DataFrame:
+def publish_plan(
+    listing: DataFrame, targets: DataFrame, registry: DataFrame, snapshots: DataFrame | None = None
+) -> DataFrame:
     """Per target: snapshot to load, load table, standby afterwards, key columns and status
-    ('no_snapshot', 'bad_keys', 'unresolved', 'flipped' or 'loaded'). Changes nothing."""
-    committed = committed_snapshots(listing)
-    chosen = targets_with_snapshot(targets, committed).select("main_alias", "snapshot_path", "key_columns")
+    ('no_snapshot', 'bad_keys', 'unresolved', 'flipped' or 'loaded'). Changes nothing.
+
+    ``snapshots`` (``main_alias, snapshot_path``) names the snapshot of each alias to publish
+    instead of its queue's newest committed one."""
+    if snapshots is None:
+        committed = committed_snapshots(listing)
+        chosen = targets_with_snapshot(targets, committed).select("main_alias", "snapshot_path", "key_columns")
+    else:
+        chosen = targets.select("main_alias", "key_columns").join(
+            snapshots.select("main_alias", "snapshot_path"), "main_alias", "left"
+        )
     resolved = resolve_alias(targets, registry)
     status = (
         F.when(F.col("snapshot_path").isNull(), F.lit("no_snapshot"))
@@ -68,6 +78,7 @@ def run_publish(
     feature_rows: DataFrame,
     targets: DataFrame,
     run_time: datetime,
+    snapshots: DataFrame | None = None,
 ) -> DataFrame:
     """Publish every target in ``targets``; returns the per-alias report
     ``main_alias, snapshot_path, load_table, rows_loaded, status``.
@@ -76,7 +87,7 @@ def run_publish(
     describe the state the run started from. Failing targets change nothing; the others are
     loaded in one job; flips are appended only after that job has committed.
     """
-    plan = publish_plan(listing, targets, registry.read()).checkpoint(eager=True)
+    plan = publish_plan(listing, targets, registry.read(), snapshots).checkpoint(eager=True)
     rows = collapsed_load_rows(feature_rows, plan)
     counts = rows.groupBy("main_alias").agg(F.count("*").alias("rows_loaded")).checkpoint(eager=True)
 

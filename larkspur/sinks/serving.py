@@ -63,12 +63,11 @@ class ServingStore:
         stamped = rows.select(*FEATURE_COLUMNS, F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
         stamped.write.mode("overwrite").parquet(self.table_folder(table))
 
-    def replace_tables(self, rows: DataFrame, loaded_at: datetime) -> None:
+    def replace_tables(self, rows: DataFrame, loaded_at: datetime | None) -> None:
         """Replace every table named in ``rows.table_name`` with its rows, in one job; tables
-        not named are untouched."""
-        stamped = rows.select(
-            *FEATURE_COLUMNS, F.lit(loaded_at).cast("timestamp").alias("loaded_at"), "table_name"
-        )
+        not named are untouched. With ``loaded_at`` None the rows carry their own."""
+        stamp = F.col("loaded_at") if loaded_at is None else F.lit(loaded_at).cast("timestamp")
+        stamped = rows.select(*FEATURE_COLUMNS, stamp.alias("loaded_at"), "table_name")
         (
             stamped.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -1 +1,326 @@
-"""Streaming jobs."""
+"""Structured Streaming jobs: the same work as the batch jobs, kept current as input arrives.
+
+Every job is checkpointed (``checkpointLocation``) and writes each micro-batch's output into
+its own ``batch=<id>`` partition with an overwrite, so a batch replayed after a restart
+replaces what it wrote before instead of adding to it: no input is lost or counted twice.
+Readers take the newest batch's value per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from larkspur import schemas, workspace
+from larkspur.operators import manifest
+from larkspur.operators.payloads import chunk_kept
+from larkspur.plans.features import clean_source, feature_frame, labelled_cohort
+from larkspur.schemas import FEATURE_COLUMNS
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream the Parquet files of table ``name`` found in ``folder`` (``<name>.parquet``, or
+    parts under ``<name>/``), a few files per micro-batch, in file order."""
+    return (
+        spark.readStream.schema(schemas.TABLES[name])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("recursiveFileLookup", "true")
+        .parquet(folder)
+    )
+
+
+def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+               output_mode: str = "append") -> None:
+    """Process everything available now through ``handle``, then stop."""
+    query = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch's output as partition ``batch=<id>``, replacing a replay's."""
+    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    return spark.read.schema(full).option("basePath", folder).parquet(folder)
+
+
+def earlier_batches(spark: SparkSession, folder: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Outputs of batches before ``batch_id`` (a replayed batch must not see its own)."""
+    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    if batch_id == 0:
+        return spark.createDataFrame([], full)
+    return read_batches(spark, folder, schema).filter(F.col("batch") < batch_id)
+
+
+def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of the newest batch for each key (any number of rows per key and batch)."""
+    newest = df.groupBy(*keys).agg(F.max("batch").alias("_newest")).select(
+        *[F.col(k).alias(f"_key_{k}") for k in keys], "_newest"
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys] + [F.col("batch") == F.col("_newest")]
+    return df.join(newest, cond).select(*[c for c in df.columns if c != "batch"])
+
+
+# --- record dedupe -------------------------------------------------------------------------
+
+
+def dedupe_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Let each record id through once: the earliest-ingested row of its first batch. Rows
+    without an id all pass. Seen ids are the ids already emitted by earlier batches."""
+    spark = stream.sparkSession
+    cols = schemas.SOURCE_COLUMNS
+    others = [c for c in cols if c not in ("rec_id", "ingested_at")]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        first = (
+            batch.filter(F.col("rec_id").isNotNull())
+            .groupBy("rec_id")
+            .agg(F.min(F.struct("ingested_at", *others)).alias("r"))
+            .select("rec_id", "r.*")
+            .select(*cols)
+        )
+        seen = earlier_batches(spark, out, schemas.SOURCE_RECORDS, batch_id).select("rec_id").filter(
+            F.col("rec_id").isNotNull()
+        )
+        fresh = first.join(seen, "rec_id", "left_anti").select(*cols)
+        write_batch(fresh.unionByName(batch.filter(F.col("rec_id").isNull()).select(*cols)), out, batch_id)
+
+    run_to_end(stream, handle, checkpoint)
+
+
+def stream_dedupe_records(spark: SparkSession, tables: str) -> DataFrame:
+    folder = workspace.new_run_folder(spark, "stream-dedupe")
+    dedupe_stream(table_stream(spark, tables, "source_records"), f"{folder}/out", f"{folder}/checkpoint")
+    return read_batches(spark, f"{folder}/out", schemas.SOURCE_RECORDS).drop("batch")
+
+
+# --- hourly counts -------------------------------------------------------------------------
+
+_HOURLY = T.StructType([T.StructField("hour_start", T.TimestampType()), T.StructField("rows", T.LongType())])
+
+
+def hourly_counts_stream(stream: DataFrame, out: str, checkpoint: str, allowance: str = "2 hours") -> None:
+    """Rows per UTC hour of ``started_at`` with a watermark: rows more than ``allowance``
+    behind the newest event time may be dropped, and an hour's state is dropped once the
+    watermark passes its end. Updated counts are written per batch; the newest wins."""
+    counts = (
+        stream.filter(F.col("started_at").isNotNull())
+        .withWatermark("started_at", allowance)
+        .groupBy(F.window("started_at", "1 hour").alias("w"))
+        .agg(F.count("*").alias("rows"))
+        .select(F.col("w.start").alias("hour_start"), "rows")
+    )
+    run_to_end(counts, lambda df, bid: write_batch(df, out, bid), checkpoint, output_mode="update")
+
+
+def stream_hourly_counts(spark: SparkSession, tables: str) -> DataFrame:
+    folder = workspace.new_run_folder(spark, "stream-hourly")
+    hourly_counts_stream(table_stream(spark, tables, "source_records"), f"{folder}/out", f"{folder}/checkpoint")
+    return latest_per_key(read_batches(spark, f"{folder}/out", _HOURLY), ["hour_start"])
+
+
+# --- download status -----------------------------------------------------------------------
+
+_STATUS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("kept_chunks", T.LongType()),
+        T.StructField("downloaded", T.BooleanType()),
+    ]
+)
+
+
+def download_status_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Running per-request status: the set of kept chunk numbers is the state (a chunk
+    listed twice counts once), and each batch writes the requests it changed."""
+    status = (
+        stream.groupBy("request_id")
+        .agg(F.collect_set(F.when(chunk_kept(F.col("payload")), F.col("chunk_no"))).alias("kept"))
+        .select("request_id", F.size("kept").cast("long").alias("kept_chunks"), (F.size("kept") > 0).alias("downloaded"))
+    )
+    run_to_end(status, lambda df, bid: write_batch(df, out, bid), checkpoint, output_mode="update")
+
+
+def stream_download_status(spark: SparkSession, tables: str) -> DataFrame:
+    folder = workspace.new_run_folder(spark, "stream-downloads")
+    download_status_stream(table_stream(spark, tables, "payload_chunks"), f"{folder}/out", f"{folder}/checkpoint")
+    return latest_per_key(read_batches(spark, f"{folder}/out", _STATUS), ["request_id"])
+
+
+# --- committed snapshots -------------------------------------------------------------------
+
+_ANNOUNCED = T.StructType(
+    [
+        T.StructField("snapshot_path", T.StringType()),
+        T.StructField("queue_folder", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+
+def commit_watch_stream(stream: DataFrame, folder: str, checkpoint: str,
+                        on_commits: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Announce each newly committed snapshot once. Marker records seen so far are kept (only
+    keys ending in '/_SUCCESS'); a batch judges them afresh and announces the commits not
+    announced by earlier batches, then hands them to ``on_commits``."""
+    spark = stream.sparkSession
+    markers_dir, announced_dir = f"{folder}/markers", f"{folder}/announced"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.filter(F.col("object_key").endswith(manifest.MARKER_SUFFIX)), markers_dir, batch_id)
+        markers = read_batches(spark, markers_dir, schemas.OBJECT_LISTING).filter(F.col("batch") <= batch_id)
+        committed = manifest.committed_snapshots(markers.drop("batch"))
+        before = earlier_batches(spark, announced_dir, _ANNOUNCED, batch_id).select("snapshot_path")
+        fresh = committed.join(before, "snapshot_path", "left_anti")
+        write_batch(fresh, announced_dir, batch_id)
+        if on_commits is not None:
+            on_commits(read_batches(spark, announced_dir, _ANNOUNCED).filter(F.col("batch") == batch_id), batch_id)
+
+    run_to_end(stream, handle, checkpoint)
+
+
+def stream_committed_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    folder = workspace.new_run_folder(spark, "stream-commits")
+    commit_watch_stream(table_stream(spark, tables, "object_listing"), folder, f"{folder}/checkpoint")
+    markers = read_batches(spark, f"{folder}/markers", schemas.OBJECT_LISTING).drop("batch")
+    return manifest.committed_snapshots(markers)
+
+
+# --- features ------------------------------------------------------------------------------
+
+_USER_FEATURES = T.StructType([T.StructField("user_id", T.LongType())] + schemas.FEATURES.fields)
+
+
+def feature_stream(stream: DataFrame, folder: str, checkpoint: str) -> None:
+    """Keep per-user features current: each batch adds its cleaned cohort rows to the cohort
+    kept so far and recomputes the features of the users it touched, over all their rows.
+    The newest batch's features of a user replace the earlier ones."""
+    spark = stream.sparkSession
+    cohort_dir, features_dir = f"{folder}/cohort", f"{folder}/features"
+    cohort_schema = None
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        nonlocal cohort_schema
+        rows = labelled_cohort(clean_source(batch))
+        cohort_schema = rows.schema
+        write_batch(rows, cohort_dir, batch_id)
+        stored = read_batches(spark, cohort_dir, rows.schema)
+        touched = stored.filter(F.col("batch") == batch_id).select(F.col("user_id").alias("_touched")).distinct()
+        so_far = stored.filter(F.col("batch") <= batch_id).drop("batch")
+        affected = so_far.join(touched, F.col("user_id").eqNullSafe(F.col("_touched")), "left_semi")
+        write_batch(feature_frame(affected, keep=("user_id",)), features_dir, batch_id)
+
+    run_to_end(stream, handle, checkpoint)
+
+
+def current_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The features as they stand: for each user, the rows of the newest batch that computed it."""
+    rows = read_batches(spark, f"{folder}/features", _USER_FEATURES)
+    return latest_per_key(rows, ["user_id"]).select(*FEATURE_COLUMNS)
+
+
+def stream_prepare_features(spark: SparkSession, tables: str) -> DataFrame:
+    folder = workspace.new_run_folder(spark, "stream-features")
+    feature_stream(table_stream(spark, tables, "source_records"), folder, f"{folder}/checkpoint")
+    return current_features(spark, folder)
+
+
+# --- publish on commit ---------------------------------------------------------------------
+
+
+def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, store, registry,
+                             feature_rows: DataFrame, targets: DataFrame) -> None:
+    """Publish an alias (keyed on ``item_key`` alone) for each new commit of its queue.
+
+    The commits of one micro-batch are applied per alias in commit order (time, then path), as
+    consecutive blue/green publishes would: each commit appends one registry version (for a
+    flipping alias) stamped with its commit time, and the two tables end up holding the last
+    two commits' rows. Only those last two loads are performed, in one job for all aliases;
+    earlier loads of the batch would be overwritten before the batch ends. A replayed batch
+    skips commits whose versions the registry already holds.
+    """
+    from larkspur.operators.manifest import queue_of_target
+    from larkspur.operators.registry import resolve_alias
+    from larkspur.operators.snapshots import collapse_by_key, rows_of_snapshots
+    from larkspur.schemas import REGISTRY_COLUMNS
+
+    single_key = targets.filter(F.col("key_columns") == F.array(F.lit("item_key"))).withColumn(
+        "queue", queue_of_target(F.col("queue_folder"))
+    )
+
+    def on_commits(commits: DataFrame, batch_id: int) -> None:
+        resolved = resolve_alias(single_key, registry.read()).join(
+            registry.read().groupBy("main_alias").agg(F.max("updated_at").alias("last_update")),
+            "main_alias", "left",
+        )
+        due = (
+            commits.join(single_key.select("main_alias", "queue"), commits["queue_folder"] == single_key["queue"])
+            .select("main_alias", "snapshot_path", "committed_at")
+            .join(resolved, "main_alias")
+            .filter(F.col("load_table").isNotNull())
+            # Already applied by an earlier attempt of this batch.
+            .filter(~F.col("flips") | F.col("last_update").isNull() | (F.col("committed_at") > F.col("last_update")))
+        )
+        order = Window.partitionBy("main_alias").orderBy("committed_at", "snapshot_path")
+        ranked = due.withColumn("round", F.row_number().over(order)).withColumn(
+            "rounds", F.count("*").over(Window.partitionBy("main_alias"))
+        )
+        odd = F.col("round") % 2 == 1
+        table = F.when(~F.col("flips") | odd, F.col("load_table")).otherwise(F.col("standby_after"))
+        other = F.when(odd, F.col("standby_after")).otherwise(F.col("load_table"))
+        steps = ranked.withColumns({"table_name": table, "other_table": other}).checkpoint(eager=True)
+
+        last_loads = steps.filter(
+            (F.col("round") == F.col("rounds")) | (F.col("flips") & (F.col("round") == F.col("rounds") - 1))
+        ).select("main_alias", "snapshot_path", "table_name", F.col("committed_at").alias("loaded_at"))
+        rows = rows_of_snapshots(feature_rows, last_loads)
+        collapsed = collapse_by_key(rows, ["table_name", "loaded_at"]).select(*FEATURE_COLUMNS, "loaded_at", "table_name")
+        store.replace_tables(collapsed, None)
+
+        versions = steps.filter("flips").select(
+            "main_alias",
+            F.col("table_name").alias("working_table_name"),
+            F.col("other_table").alias("next_table_name"),
+            (F.coalesce(F.col("current_version"), F.lit(0)) + F.col("round")).cast("long").alias("version"),
+            F.col("committed_at").alias("updated_at"),
+        )
+        registry.append(versions.select(*REGISTRY_COLUMNS))
+
+    commit_watch_stream(stream, folder, checkpoint, on_commits)
+
+
+def stream_publish_on_commit(spark: SparkSession, tables: str) -> DataFrame:
+    from larkspur.plans.publish import read_through_alias
+    from larkspur.plans.publish_jobs import PublishInputs
+
+    inputs = PublishInputs(spark, tables)
+    store, reg = inputs.stores("stream-publish")
+    folder = workspace.new_run_folder(spark, "stream-publish-watch")
+    publish_on_commit_stream(
+        table_stream(spark, tables, "object_listing"), folder, f"{folder}/checkpoint", store, reg,
+        inputs.feature_rows, inputs.targets,
+    )
+    committed = manifest.committed_snapshots(inputs.listing)
+    published = (
+        inputs.targets.filter(F.col("key_columns") == F.array(F.lit("item_key")))
+        .withColumn("queue_folder", manifest.queue_of_target(F.col("queue_folder")))
+        .join(committed.select("queue_folder").distinct(), "queue_folder", "left_semi")
+        .select("main_alias")
+    )
+    seen = read_through_alias(store, inputs.targets, reg).join(published, "main_alias", "left_semi")
+    return seen.select("main_alias", *FEATURE_COLUMNS)
