@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 from larkspur.functions import utc_date
 
-QUARANTINE_CHECKS = (
-    ("no_user", F.col("user_id").isNull()),
-    ("no_start", F.col("started_at").isNull()),
-    ("ends_before_start", F.col("ended_at") < F.col("started_at")),
-    ("bad_deleted", F.col("deleted").isNotNull() & ~F.col("deleted").isin(0, 1)),
-    ("nan_amount", F.isnan(F.col("amount"))),
-    ("bad_tags", F.col("tags").isNull() | F.exists(F.col("tags"), lambda x: x.isNull())),
-)
+def quarantine_checks() -> list[tuple[str, Column]]:
+    """Validation checks of raw rows, in the order they are reported."""
+    return [
+        ("no_user", F.col("user_id").isNull()),
+        ("no_start", F.col("started_at").isNull()),
+        ("ends_before_start", F.col("ended_at") < F.col("started_at")),
+        ("bad_deleted", F.col("deleted").isNotNull() & ~F.col("deleted").isin(0, 1)),
+        ("nan_amount", F.isnan(F.col("amount"))),
+        ("bad_tags", F.col("tags").isNull() | F.exists(F.col("tags"), lambda x: x.isNull())),
+    ]
 
 
-def quarantine_reason(checks=QUARANTINE_CHECKS) -> Column:
+def quarantine_reason(checks: list[tuple[str, Column]] | None = None) -> Column:
     """The first failing check's name, or NULL for a row passing all of them."""
     expr = None
-    for name, failed in checks:
+    for name, failed in checks or quarantine_checks():
         cond = F.coalesce(failed, F.lit(False))
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
