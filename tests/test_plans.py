@@ -16,7 +16,10 @@ def test_feature_job_plan(spark, tables):
     df.collect()
     text = plan_text(df)
     assert "BatchEvalPython" not in text
-    assert text.count("Exchange rangepartitioning") == 1
+    range_exchanges = [
+        line for line in text.splitlines() if "Exchange rangepartitioning" in line and "ReusedExchange" not in line
+    ]
+    assert len(range_exchanges) == 1
     assert "ReusedExchange" in text
     assert "PushedFilters: [IsNotNull(tags), IsNotNull(deleted), EqualTo(deleted,0), In(segment, [A,B,C]), IsNotNull(rec_id)]" in text
     scan = [line for line in text.splitlines() if "ReadSchema" in line][0]
