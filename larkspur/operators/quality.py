@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larkspur.functions import utc_date
 
@@ -36,22 +37,46 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, held
 
 
+def _canonical_text(col: Column, data_type: T.DataType) -> Column:
+    """Text that is equal for two values exactly when Spark's grouping treats them as equal
+    (NaN is one value, -0.0 equals 0.0); NULL stays NULL."""
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return F.when(col == 0, F.lit("0.0")).otherwise(col.cast("string"))
+    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(col)
+    if isinstance(data_type, T.BinaryType):
+        return F.base64(col)
+    return col.cast("string")
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
-    """Per column: rows, NULLs and exact distinct non-NULL values (NaN counts as one value)."""
-    aggs = [F.count("*").alias("rows")]
-    for c in df.columns:
-        aggs += [F.count(c).alias(f"nn_{c}"), F.count_distinct(c).alias(f"d_{c}")]
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col("rows"),
-            (F.col("rows") - F.col(f"nn_{c}")).alias("nulls"),
-            F.col(f"d_{c}").alias("distinct_values"),
+    """Per column: rows, NULLs and exact distinct non-NULL values (NaN counts as one value).
+
+    Each row is unpivoted into narrow ``(column, value)`` pairs; distinct pairs are combined on
+    the map side before the shuffle, so a column with few values costs almost nothing and
+    the work spreads over every column's values instead of one wide expansion per row.
+    """
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(i).alias("c"), _canonical_text(F.col(f.name), f.dataType).alias("v"))
+                for i, f in enumerate(df.schema.fields)
+            ]
         )
-        for c in df.columns
-    ]
-    return wide.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+    )
+    per_value = df.select(pairs.alias("p")).groupBy("p.c", "p.v").agg(F.count("*").alias("n"))
+    per_column = per_value.groupBy("c").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.count("v").alias("distinct_values"),
+    )
+    names = F.array(*[F.lit(f.name) for f in df.schema.fields])
+    return per_column.select(
+        F.element_at(names, F.col("c") + 1).alias("column_name"),
+        F.col("rows").cast("long"),
+        F.col("nulls").cast("long"),
+        "distinct_values",
+    )
 
 
 def duplicate_records(raw: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from larkspur.sources import read_source_records
 BACKFILL_FIRST_DAY = date(2025, 3, 3)
 BACKFILL_DAYS = 28
 BACKFILL_TIME = time(0, 30)
+# Snapshot folders written at the same time by a backfill.
+SNAPSHOT_WRITERS = 8
 
 
 def refresh_source_cache(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,13 +64,14 @@ def default_backfill_times() -> list[datetime]:
 
 
 def backfill_frame(raw: DataFrame, run_times: list[datetime]) -> DataFrame:
-    """Features of every run time at once: each raw row joins the runs it had arrived by, and
-    the per-user history is computed per (run, user). One plan for all runs, split like the
-    hourly job, instead of one job per run."""
+    """Features of every run time at once: each cohort row joins the runs it had arrived by,
+    and the per-user history is computed per (run, user). One plan for all runs, split like
+    the hourly job, instead of one job per run. The row filters do not depend on the run, so
+    they apply before the rows are repeated per run."""
     runs = F.array(*[F.lit(t).cast("timestamp") for t in run_times])
-    visible = raw.withColumn("run_time", F.explode(F.filter(runs, lambda t: F.col("ingested_at") <= t)))
-    clean = labelled_cohort(clean_source(visible))
-    return feature_frame_per_run(clean)
+    cohort_rows = labelled_cohort(clean_source(raw))
+    visible = cohort_rows.withColumn("run_time", F.explode(F.filter(runs, lambda t: F.col("ingested_at") <= t)))
+    return feature_frame_per_run(visible)
 
 
 def feature_frame_per_run(cohort_rows: DataFrame) -> DataFrame:
@@ -109,9 +113,13 @@ def backfill_snapshots(spark: SparkSession, tables: str, run_times: list[datetim
         "overwrite"
     ).partitionBy("run_key").parquet(staged)
     stage = spark.read.parquet(staged).withColumn("run_time", F.timestamp_micros("run_key"))
-    for t in run_times:
-        rows = stage.filter(F.col("run_key") == int(t.timestamp() * 1_000_000))
-        write_snapshot(rows, queue, t)
+
+    def write_run(t: datetime) -> str:
+        return write_snapshot(stage.filter(F.col("run_key") == int(t.timestamp() * 1_000_000)), queue, t)
+
+    # The per-run writes are independent jobs over disjoint partitions; submit them together.
+    with ThreadPoolExecutor(max_workers=SNAPSHOT_WRITERS) as pool:
+        list(pool.map(write_run, run_times))
     return stage.select("run_time", *FEATURE_COLUMNS)
 
 
