@@ -95,3 +95,39 @@ def live_tables(targets: DataFrame, registry: DataFrame) -> DataFrame:
     joined = aliases.join(current, "main_alias", "left")
     table = F.when(F.col("has_row"), F.col("working_table_name")).otherwise(F.col("main_alias"))
     return joined.select("main_alias", table.alias("table_name"))
+
+
+def serving_table_sizes(serving_rows: DataFrame, targets: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per serving table: rows, distinct and repeated keys, newest load time and its role:
+    'working' (readers see it), 'standby' (the next load writes it) or 'unregistered'."""
+    per_key = (
+        serving_rows.filter(F.col("item_key").isNotNull())
+        .groupBy("table_name", "item_key")
+        .agg(F.count("*").alias("n"))
+        .groupBy("table_name")
+        .agg(F.count("*").alias("distinct_keys"), F.sum(F.when(F.col("n") > 1, 1).otherwise(0)).alias("repeated_keys"))
+    )
+    sizes = serving_rows.groupBy("table_name").agg(
+        F.count("*").alias("rows"), F.max("loaded_at").alias("newest_loaded_at")
+    )
+    working = live_tables(targets, registry).select("table_name", F.lit(1).alias("w")).distinct()
+    standby = (
+        current_registry(registry)
+        .select(F.col("next_table_name").alias("table_name"), F.lit(1).alias("s"))
+        .filter(F.col("table_name").isNotNull())
+        .distinct()
+    )
+    role = (
+        F.when(F.col("w").isNotNull(), F.lit("working"))
+        .when(F.col("s").isNotNull(), F.lit("standby"))
+        .otherwise(F.lit("unregistered"))
+    )
+    joined = sizes.join(per_key, "table_name", "left").join(working, "table_name", "left").join(standby, "table_name", "left")
+    return joined.select(
+        "table_name",
+        "rows",
+        F.coalesce("distinct_keys", F.lit(0)).cast("long").alias("distinct_keys"),
+        F.coalesce("repeated_keys", F.lit(0)).cast("long").alias("repeated_keys"),
+        "newest_loaded_at",
+        role.alias("role"),
+    )

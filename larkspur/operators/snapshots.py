@@ -185,3 +185,29 @@ def snapshot_diff(feature_rows: DataFrame, committed: DataFrame) -> DataFrame:
         .when(F.col("differs"), F.lit("changed"))
     )
     return per_key.select("queue_folder", "item_key", change.alias("change")).filter(F.col("change").isNotNull())
+
+
+def snapshot_size_check(listing: DataFrame, feature_rows: DataFrame, committed: DataFrame) -> DataFrame:
+    """Per committed snapshot: its data objects (not hidden '.'/'_' names) and their bytes,
+    against the feature rows it holds; ``ok`` when both are non-zero."""
+    from larkspur.operators.manifest import ancestor_folders, latest_records
+
+    latest = latest_records(listing)
+    name = F.regexp_extract("object_key", r"([^/]*)$", 1)
+    data = latest.filter(~name.startswith(".") & ~name.startswith("_")).withColumn(
+        "snapshot_path", F.explode(ancestor_folders(F.col("object_key"), False))
+    )
+    snaps = committed.select("snapshot_path", "queue_folder", "committed_at")
+    objects = data.join(broadcast_if_small(snaps.select("snapshot_path")), "snapshot_path").groupBy("snapshot_path").agg(
+        F.count("*").alias("data_objects"), F.sum("size_bytes").alias("data_bytes")
+    )
+    rows = feature_rows.groupBy(F.col("snapshot_key").alias("snapshot_path")).agg(F.count("*").alias("feature_rows"))
+    out = snaps.join(objects, "snapshot_path", "left").join(rows, "snapshot_path", "left").select(
+        "snapshot_path",
+        "queue_folder",
+        "committed_at",
+        F.coalesce("data_objects", F.lit(0)).cast("long").alias("data_objects"),
+        F.coalesce("data_bytes", F.lit(0)).cast("long").alias("data_bytes"),
+        F.coalesce("feature_rows", F.lit(0)).cast("long").alias("feature_rows"),
+    )
+    return out.withColumn("ok", (F.col("data_objects") > 0) & (F.col("feature_rows") > 0))

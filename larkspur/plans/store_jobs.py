@@ -277,3 +277,44 @@ SELECT main_alias, count(*) AS versions,
   min(updated_at) AS first_update, max(updated_at) AS last_update
 FROM marked GROUP BY main_alias
 """
+
+
+def snapshot_size_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Flag committed snapshots whose data objects or feature rows are missing."""
+    listing = _listing(spark, tables)
+    return snapshots.snapshot_size_check(listing, _features(spark, tables), manifest.committed_snapshots(listing))
+
+
+def serving_table_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """Size, key repeats, freshness and role of every serving table."""
+    return registry.serving_table_sizes(
+        read_table(spark, tables, "serving_rows"), read_table(spark, tables, "publish_targets"), _registry(spark, tables)
+    )
+
+
+SNAPSHOT_SIZE_SQL = (
+    "WITH " + _LATEST_CTE + "," + _COMMITTED_CTE + """,
+data AS (SELECT * FROM latest WHERE NOT starts_with(regexp_extract(object_key, '([^/]*)$', 1), '.')
+  AND NOT starts_with(regexp_extract(object_key, '([^/]*)$', 1), '_')),
+sized AS (SELECT c.snapshot_path, c.queue_folder, c.committed_at,
+  (SELECT count(*) FROM data d WHERE starts_with(d.object_key, c.snapshot_path || '/')) AS data_objects,
+  (SELECT coalesce(sum(size_bytes), 0) FROM data d WHERE starts_with(d.object_key, c.snapshot_path || '/'))::BIGINT AS data_bytes,
+  (SELECT count(*) FROM feature_rows f WHERE f.snapshot_key = c.snapshot_path) AS feature_rows
+FROM committed c)
+SELECT *, data_objects > 0 AND feature_rows > 0 AS ok FROM sized"""
+)
+SERVING_TABLE_SIZES_SQL = """
+WITH cur AS (SELECT main_alias, arg_max(working_table_name, version) AS w, arg_max(next_table_name, version) AS n
+             FROM alias_registry GROUP BY main_alias),
+live AS (SELECT coalesce(c.w, a.main_alias) AS table_name
+         FROM (SELECT main_alias FROM publish_targets UNION SELECT main_alias FROM alias_registry) a
+         LEFT JOIN cur c USING (main_alias)),
+keys AS (SELECT table_name, item_key, count(*) AS n FROM serving_rows WHERE item_key IS NOT NULL GROUP BY ALL)
+SELECT s.table_name, count(*) AS rows,
+  coalesce((SELECT count(*) FROM keys k WHERE k.table_name = s.table_name), 0) AS distinct_keys,
+  coalesce((SELECT count(*) FROM keys k WHERE k.table_name = s.table_name AND k.n > 1), 0) AS repeated_keys,
+  max(loaded_at) AS newest_loaded_at,
+  CASE WHEN s.table_name IN (SELECT table_name FROM live) THEN 'working'
+    WHEN s.table_name IN (SELECT n FROM cur WHERE n IS NOT NULL) THEN 'standby' ELSE 'unregistered' END AS role
+FROM serving_rows s GROUP BY s.table_name
+"""

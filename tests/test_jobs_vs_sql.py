@@ -56,6 +56,8 @@ CASES = {
     "publish_all": (publish_jobs.publish_all_targets, publish_jobs.PUBLISH_ALL_TARGETS_SQL),
     "serving_check": (publish_jobs.serving_vs_snapshot_check, publish_jobs.SERVING_CHECK_SQL),
     "payloads": (payload_jobs.filter_payloads, payload_jobs.FILTER_PAYLOADS_SQL),
+    "snapshot_sizes": (store_jobs.snapshot_size_check, store_jobs.SNAPSHOT_SIZE_SQL),
+    "serving_sizes": (store_jobs.serving_table_sizes, store_jobs.SERVING_TABLE_SIZES_SQL),
 }
 
 
