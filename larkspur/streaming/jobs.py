@@ -80,33 +80,56 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def dedupe_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Let each record id through once: the earliest-ingested row of its first batch. Rows
-    without an id all pass. Seen ids are the ids already emitted by earlier batches."""
-    spark = stream.sparkSession
+    """Let each record id through once: its earliest-ingested row. Rows without an id all pass.
+
+    The first row per id is kept in Spark's state store by a streaming aggregation
+    (``min`` of the row ordered by ingestion time, then arrival), so no history is rescanned.
+    Every row is stamped with its micro-batch's timestamp (``current_timestamp()`` is fixed per
+    batch and kept in the offset log, so a replay sees the same value); an updated id is
+    emitted only when its winning row arrived in the batch being written.
+    """
     cols = schemas.SOURCE_COLUMNS
     others = [c for c in cols if c not in ("rec_id", "ingested_at")]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        first = (
-            batch.filter(F.col("rec_id").isNotNull())
-            .groupBy("rec_id")
-            .agg(F.min(F.struct("ingested_at", *others)).alias("r"))
-            .select("rec_id", "r.*")
-            .select(*cols)
-        )
-        seen = earlier_batches(spark, out, schemas.SOURCE_RECORDS, batch_id).select("rec_id").filter(
-            F.col("rec_id").isNotNull()
+    stamped = stream.withColumn("_arrival", F.current_timestamp())
+    first = (
+        stamped.filter(F.col("rec_id").isNotNull())
+        .groupBy("rec_id")
+        .agg(
+            F.min(F.struct("ingested_at", "_arrival", *others)).alias("r"),
+            F.max("_arrival").alias("_batch_time"),
         )
-        fresh = first.join(seen, "rec_id", "left_anti").select(*cols)
-        write_batch(fresh.unionByName(batch.filter(F.col("rec_id").isNull()).select(*cols)), out, batch_id)
+    )
 
-    run_to_end(stream, handle, checkpoint)
+    def emit_new(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.filter(F.col("r._arrival") == F.col("_batch_time")).select("rec_id", "r.*").select(*cols)
+        write_batch(fresh, f"{out}/keyed", batch_id)
+
+    run_to_end(first, emit_new, f"{checkpoint}/keyed", output_mode="update")
+    unkeyed = stream.filter(F.col("rec_id").isNull()).select(*cols)
+    run_to_end(unkeyed, lambda df, bid: write_batch(df, f"{out}/unkeyed", bid), f"{checkpoint}/unkeyed")
+
+
+def read_deduped(spark: SparkSession, out: str) -> DataFrame:
+    parts = []
+    for side in ("keyed", "unkeyed"):
+        path = f"{out}/{side}"
+        if _exists(spark, path):
+            parts.append(read_batches(spark, path, schemas.SOURCE_RECORDS).drop("batch"))
+    if not parts:
+        return spark.createDataFrame([], schemas.SOURCE_RECORDS)
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def stream_dedupe_records(spark: SparkSession, tables: str) -> DataFrame:
     folder = workspace.new_run_folder(spark, "stream-dedupe")
     dedupe_stream(table_stream(spark, tables, "source_records"), f"{folder}/out", f"{folder}/checkpoint")
-    return read_batches(spark, f"{folder}/out", schemas.SOURCE_RECORDS).drop("batch")
+    return read_deduped(spark, f"{folder}/out")
 
 
 # --- hourly counts -------------------------------------------------------------------------

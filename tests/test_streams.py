@@ -50,7 +50,7 @@ def test_dedupe_and_features_survive_restart(spark, small, scratch):
     paths = stage_in_parts(raw, "ingested_at", scratch, "source_records")
     out, cp = f"{scratch}/dedupe", f"{scratch}/dedupe-cp"
     run_in_two_goes(spark, paths, f"{scratch}/src", "source_records", lambda s: sj.dedupe_stream(s, out, cp))
-    emitted = sj.read_batches(spark, out, schemas.SOURCE_RECORDS)
+    emitted = sj.read_deduped(spark, out)
     keyed = emitted.filter(F.col("rec_id").isNotNull())
     assert keyed.count() == keyed.select("rec_id").distinct().count() == raw.select("rec_id").distinct().dropna().count()
     assert emitted.filter(F.col("rec_id").isNull()).count() == raw.filter(F.col("rec_id").isNull()).count()
