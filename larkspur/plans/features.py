@@ -81,6 +81,16 @@ def write_source_cache(clean: DataFrame, cache_path: str) -> DataFrame:
     return clean.sparkSession.read.schema(clean.schema).parquet(cache_path)
 
 
+def source_or_cache(spark: SparkSession, tables: str, cache_path: str | None, use_cache: bool) -> DataFrame:
+    """The cleaned source: the materialised cache as it is when ``use_cache``, otherwise the
+    raw table cleaned afresh. Both give the same rows."""
+    if use_cache:
+        if cache_path is None:
+            raise ValueError("use_cache needs a cache path")
+        return spark.read.parquet(cache_path)
+    return clean_source(read_source_records(spark, tables))
+
+
 def run_prepare(
     spark: SparkSession,
     source: DataFrame,

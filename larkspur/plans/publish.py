@@ -127,6 +127,16 @@ def read_live(serving_rows: DataFrame, targets: DataFrame, registry: DataFrame)
     return serving_rows.join(live, "table_name").select("main_alias", *SERVING_COLUMNS)
 
 
+def reader_view(spark: SparkSession, store: ServingStore, registry: RegistryStore, alias: str) -> str:
+    """Point a temporary view named after ``alias`` at its current working table, so SQL
+    readers query the alias and follow each flip. Returns the table it now reads."""
+    live = live_tables(registry.read().select("main_alias").filter(F.col("main_alias") == alias), registry.read())
+    found = live.filter(F.col("main_alias") == alias).select("table_name").first()
+    table = found.table_name if found else alias
+    store.read_table(table).createOrReplaceTempView(alias)
+    return table
+
+
 def publish_alias(
     spark: SparkSession,
     store: ServingStore,

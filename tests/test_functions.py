@@ -197,3 +197,18 @@ def test_filter_compound_never_raises(spark, ansi):
         assert kept == [("priority", None), ("150.5", "click"), (" 1.2e3 ", "error ")]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_functions_agree_under_both_ansi_modes(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        texts = one_column(spark, ["1" * 64, "102", " 0b1_01 ", "n/a", "1e400", None], T.StringType())
+        got = [tuple(r) for r in texts.select(bits_to_int(F.col("c")), parse_decimal(F.col("c"))).collect()]
+        assert got == [(None, 1.1111111111111111e63), (None, 102.0), ("5", None), (None, None), (None, float("inf")), (None, None)]
+        arrays = one_column(spark, [[1.0, 2.0], [], None], T.ArrayType(T.DoubleType()))
+        medians = [r[0] for r in arrays.select(array_median(F.col("c"))).collect()]
+        assert medians[0] == 1.5 and math.isnan(medians[1]) and medians[2] is None
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

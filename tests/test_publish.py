@@ -152,3 +152,24 @@ def test_load_latest_snapshot_ignores_uncommitted(spark, scratch):
     with pytest.raises(ValueError):
         publish.load_latest_snapshot(store, listing, feature_rows, "q/b", "X", RUN)
     assert table_keys(store, "X") == [7]
+
+
+def test_reader_view_follows_flip(spark, scratch):
+    listing, feature_rows, targets, registry, serving = tables(spark)
+    store, reg = stores(spark, scratch, registry, serving)
+    assert publish.reader_view(spark, store, reg, "A") == "A_blue"
+    assert [r.item_key for r in spark.sql("SELECT item_key FROM A").collect()] == [7]
+    publish.run_publish(spark, store, reg, listing, feature_rows, targets.filter("main_alias = 'A'"), RUN).collect()
+    assert publish.reader_view(spark, store, reg, "A") == "A_green"
+    assert sorted(r.item_key for r in spark.sql("SELECT item_key FROM A").collect()) == [1, 2]
+
+
+def test_cache_and_raw_give_same_rows(spark, tables, scratch):
+    from larkspur.plans.features import clean_source, source_or_cache, write_source_cache
+    from larkspur.sources import read_source_records
+
+    cache = f"{scratch}/cache.parquet"
+    write_source_cache(clean_source(read_source_records(spark, tables)), cache)
+    cached = source_or_cache(spark, tables, cache, use_cache=True)
+    fresh = source_or_cache(spark, tables, None, use_cache=False)
+    assert cached.exceptAll(fresh).count() == 0 and fresh.exceptAll(cached).count() == 0
