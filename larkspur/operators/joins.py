@@ -10,8 +10,16 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged, leaving the
-    join to a shuffle (and to adaptive execution's skew splitting on a hot key)."""
+    """Mark ``df`` for broadcast only when its size is known to be small.
+
+    With adaptive execution on, the join is left to Spark: it measures the materialised side
+    at run time, broadcasts it under ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and
+    otherwise keeps the shuffle join (splitting a hot key's partition when skewed). Without it,
+    the side is counted (at most ``max_rows + 1`` rows are read) and broadcast only under the
+    limit.
+    """
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return df
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -123,7 +123,7 @@ def backfill_snapshots(spark: SparkSession, tables: str, run_times: list[datetim
     return stage.select("run_time", *FEATURE_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) of the feature jobs; tests compare the jobs with it.
+# SQL stating what the feature jobs return (DuckDB dialect); tests compare the jobs with it.
 _CLEAN_CTE = """
 clean AS (
   SELECT * EXCLUDE (props), CASE WHEN amount IS NOT NULL AND amount <> 0 THEN 1 ELSE 0 END AS field_exists_1

@@ -33,7 +33,7 @@ def decode_request_payloads(spark: SparkSession, tables: str) -> DataFrame:
     return payloads.request_files(spark, folder, chunks)
 
 
-# Reference SQL (DuckDB dialect) of the chunk verdicts.
+# SQL stating the chunk verdicts (DuckDB dialect).
 FILTER_PAYLOADS_SQL = """
 SELECT request_id, count(DISTINCT CASE WHEN octet_length(payload) > 0
     AND payload NOT IN ('null'::BLOB, '{"detail":"Not Found"}'::BLOB) THEN chunk_no END) AS kept_chunks,

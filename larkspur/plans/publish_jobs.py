@@ -186,7 +186,7 @@ def registry_of(reg: RegistryStore, alias: str) -> DataFrame:
     return reg.read().filter(F.col("main_alias") == alias).select(*REGISTRY_COLUMNS[:4]).distinct()
 
 
-# Reference SQL (DuckDB dialect) of the publishing jobs whose result is fully determined.
+# SQL stating what the publishing jobs return where the result is fully determined (DuckDB).
 
 _PLAN_CTE = """
 plan AS (

@@ -153,8 +153,8 @@ def payload_chunks(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "payload_chunks")
 
 
-# Reference SQL (DuckDB dialect, tables as views of the same names) stating what each job
-# returns; tests compare the jobs with it.
+# SQL stating what each job returns (DuckDB dialect, tables as views of the same names);
+# tests compare the jobs with it.
 _NUMBER_TEXT = r"regexp_replace(score_text, '^\s+|\s+$', '', 'g')"
 _DECIMAL = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 

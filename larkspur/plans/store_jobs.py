@@ -129,7 +129,7 @@ def conform_features(spark: SparkSession, tables: str) -> DataFrame:
     return conform_to_schema(_features(spark, tables), CONFORMED_SHAPE)
 
 
-# Reference SQL (DuckDB dialect) of the store jobs; tests compare the jobs with it.
+# SQL stating what the store jobs return (DuckDB dialect); tests compare the jobs with it.
 _COMMITTED_CTE = """
 committed AS (
   SELECT left(object_key, length(object_key) - 9) AS snapshot_path,

@@ -300,16 +300,16 @@ def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, st
             .filter(~F.col("flips") | F.col("last_update").isNull() | (F.col("committed_at") > F.col("last_update")))
         )
         order = Window.partitionBy("main_alias").orderBy("committed_at", "snapshot_path")
-        ranked = due.withColumn("round", F.row_number().over(order)).withColumn(
-            "rounds", F.count("*").over(Window.partitionBy("main_alias"))
+        ranked = due.withColumn("step", F.row_number().over(order)).withColumn(
+            "steps", F.count("*").over(Window.partitionBy("main_alias"))
         )
-        odd = F.col("round") % 2 == 1
+        odd = F.col("step") % 2 == 1
         table = F.when(~F.col("flips") | odd, F.col("load_table")).otherwise(F.col("standby_after"))
         other = F.when(odd, F.col("standby_after")).otherwise(F.col("load_table"))
         steps = ranked.withColumns({"table_name": table, "other_table": other}).checkpoint(eager=True)
 
         last_loads = steps.filter(
-            (F.col("round") == F.col("rounds")) | (F.col("flips") & (F.col("round") == F.col("rounds") - 1))
+            (F.col("step") == F.col("steps")) | (F.col("flips") & (F.col("step") == F.col("steps") - 1))
         ).select("main_alias", "snapshot_path", "table_name", F.col("committed_at").alias("loaded_at"))
         rows = rows_of_snapshots(feature_rows, last_loads)
         collapsed = collapse_by_key(rows, ["table_name", "loaded_at"]).select(*FEATURE_COLUMNS, "loaded_at", "table_name")
@@ -319,7 +319,7 @@ def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, st
             "main_alias",
             F.col("table_name").alias("working_table_name"),
             F.col("other_table").alias("next_table_name"),
-            (F.coalesce(F.col("current_version"), F.lit(0)) + F.col("round")).cast("long").alias("version"),
+            (F.coalesce(F.col("current_version"), F.lit(0)) + F.col("step")).cast("long").alias("version"),
             F.col("committed_at").alias("updated_at"),
         )
         registry.append(versions.select(*REGISTRY_COLUMNS))
