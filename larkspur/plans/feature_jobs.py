@@ -99,16 +99,15 @@ def feature_frame_per_run(cohort_rows: DataFrame) -> DataFrame:
     )
 
 
-def backfill_snapshots(spark: SparkSession, tables: str, run_times: list[datetime] | None = None) -> DataFrame:
-    """Rebuild past snapshots, one committed folder per run time, each seeing only rows that
-    had arrived by then. Returns ``run_time`` plus the features of every run."""
-    run_times = run_times or default_backfill_times()
-    folder = workspace.new_run_folder(spark, "backfill")
+def write_backfill(
+    spark: SparkSession, raw: DataFrame, folder: str, run_times: list[datetime]
+) -> tuple[DataFrame, list[str]]:
+    """Compute every run's features in one job into a staging table partitioned by run, then
+    write each run's committed snapshot folder under ``<folder>/feature-queue`` from its
+    partition alone. Returns the staged rows (``run_time`` plus features) and the folders."""
     queue = f"{folder}/feature-queue"
-    all_runs = backfill_frame(read_source_records(spark, tables), run_times)
-    # One job computes every run into a staging table partitioned by run; each run's snapshot
-    # folder is then written from its partition alone.
     staged = f"{folder}/stage"
+    all_runs = backfill_frame(raw, run_times)
     all_runs.withColumn("run_key", F.unix_micros("run_time")).drop("run_time").write.mode(
         "overwrite"
     ).partitionBy("run_key").parquet(staged)
@@ -119,8 +118,16 @@ def backfill_snapshots(spark: SparkSession, tables: str, run_times: list[datetim
 
     # The per-run writes are independent jobs over disjoint partitions; submit them together.
     with ThreadPoolExecutor(max_workers=SNAPSHOT_WRITERS) as pool:
-        list(pool.map(write_run, run_times))
-    return stage.select("run_time", *FEATURE_COLUMNS)
+        paths = list(pool.map(write_run, run_times))
+    return stage.select("run_time", *FEATURE_COLUMNS), paths
+
+
+def backfill_snapshots(spark: SparkSession, tables: str, run_times: list[datetime] | None = None) -> DataFrame:
+    """Rebuild past snapshots, one committed folder per run time, each seeing only rows that
+    had arrived by then. Returns ``run_time`` plus the features of every run."""
+    folder = workspace.new_run_folder(spark, "backfill")
+    rows, _ = write_backfill(spark, read_source_records(spark, tables), folder, run_times or default_backfill_times())
+    return rows
 
 
 # SQL stating what the feature jobs return (DuckDB dialect); tests compare the jobs with it.
