@@ -159,30 +159,38 @@ def stream_hourly_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- download status -----------------------------------------------------------------------
 
-_STATUS = T.StructType(
+_CHUNK_STATE = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
-        T.StructField("kept_chunks", T.LongType()),
-        T.StructField("downloaded", T.BooleanType()),
+        T.StructField("chunk_no", T.IntegerType()),
+        T.StructField("kept", T.BooleanType()),
     ]
 )
 
 
 def download_status_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Running per-request status: the set of kept chunk numbers is the state (a chunk
-    listed twice counts once), and each batch writes the requests it changed."""
-    status = (
-        stream.groupBy("request_id")
-        .agg(F.collect_set(F.when(chunk_kept(F.col("payload")), F.col("chunk_no"))).alias("kept"))
-        .select("request_id", F.size("kept").cast("long").alias("kept_chunks"), (F.size("kept") > 0).alias("downloaded"))
+    """Running chunk verdicts: the state holds one flag per (request, chunk), true once any
+    listing of the chunk is kept, so a chunk listed twice counts once and no request's chunks
+    are gathered into one value. Each batch writes the chunks it changed."""
+    verdicts = stream.groupBy("request_id", "chunk_no").agg(
+        F.max(chunk_kept(F.col("payload"))).alias("kept")
     )
-    run_to_end(status, lambda df, bid: write_batch(df, out, bid), checkpoint, output_mode="update")
+    run_to_end(verdicts, lambda df, bid: write_batch(df, out, bid), checkpoint, output_mode="update")
+
+
+def download_status(spark: SparkSession, out: str) -> DataFrame:
+    """Per request: distinct kept chunks and whether anything was kept, from the newest
+    verdict of every chunk."""
+    chunks = latest_per_key(read_batches(spark, out, _CHUNK_STATE), ["request_id", "chunk_no"])
+    return chunks.groupBy("request_id").agg(
+        F.sum(F.when(F.col("kept"), 1).otherwise(0)).cast("long").alias("kept_chunks")
+    ).select("request_id", "kept_chunks", (F.col("kept_chunks") > 0).alias("downloaded"))
 
 
 def stream_download_status(spark: SparkSession, tables: str) -> DataFrame:
     folder = workspace.new_run_folder(spark, "stream-downloads")
     download_status_stream(table_stream(spark, tables, "payload_chunks"), f"{folder}/out", f"{folder}/checkpoint")
-    return latest_per_key(read_batches(spark, f"{folder}/out", _STATUS), ["request_id"])
+    return download_status(spark, f"{folder}/out")
 
 
 # --- committed snapshots -------------------------------------------------------------------

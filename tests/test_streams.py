@@ -82,7 +82,7 @@ def test_download_status_and_commits_match_batch(spark, small, scratch):
     out = f"{scratch}/status"
     run_in_two_goes(spark, paths, f"{scratch}/src", "payload_chunks",
                     lambda s: sj.download_status_stream(s, out, f"{out}-cp"))
-    got = sj.latest_per_key(sj.read_batches(spark, out, sj._STATUS), ["request_id"])
+    got = sj.download_status(spark, out)
     assert sorted_rows(got) == sorted_rows(payload_jobs.filter_payloads(spark, small))
 
     listing = read_table(spark, small, "object_listing")
