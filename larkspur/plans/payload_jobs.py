@@ -41,3 +41,7 @@ SELECT request_id, count(DISTINCT CASE WHEN octet_length(payload) > 0
     AND payload NOT IN ('null'::BLOB, '{"detail":"Not Found"}'::BLOB) THEN chunk_no END) > 0 AS downloaded
 FROM payload_chunks GROUP BY request_id
 """
+DECODE_UTF8_SQL = """
+SELECT request_id, chunk_no, try(decode(payload)) IS NOT NULL AS is_utf8, coalesce(try(decode(payload)), '') AS text
+FROM payload_chunks
+"""

@@ -262,3 +262,20 @@ SELECT c.main_alias, c.table_name AS live_table, coalesce(missing, 0) AS missing
   coalesce(missing, 0) + coalesce(stale, 0) + coalesce(repeated, 0) + coalesce(mismatched, 0) = 0 AS ok
 FROM chosen c LEFT JOIN per_alias p USING (main_alias)"""
 )
+# The refresh jobs load the standby table of the first alias keyed on item_key alone that has
+# a committed snapshot, from that snapshot, stamped with the listing's latest time.
+_REFRESH_CTE = """
+chosen AS (
+  SELECT t.main_alias, t.snapshot_path, r.load_table
+  FROM targeted t JOIN resolved r USING (main_alias)
+  WHERE t.key_columns = ['item_key'] AND t.snapshot_path IS NOT NULL
+  ORDER BY t.main_alias LIMIT 1
+)"""
+REFRESH_SQL = (
+    "WITH " + _COMMITTED_CTE + "," + _NEWEST_CTE + "," + _CURRENT_CTE + "," + _REFRESH_CTE + """
+SELECT * FROM serving_rows WHERE table_name IS DISTINCT FROM (SELECT load_table FROM chosen)
+UNION ALL
+SELECT c.load_table, f.item_key, f.end_month, f.duration_hours, f.prior_count, f.running_min, f.kind_present,
+  date_trunc('second', (SELECT max(modified_at) FROM object_listing))
+FROM chosen c JOIN feature_rows f ON f.snapshot_key = c.snapshot_path WHERE f.item_key IS NOT NULL"""
+)

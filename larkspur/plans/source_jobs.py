@@ -250,3 +250,12 @@ SELECT * FROM (SELECT *, CASE
   WHEN tags IS NULL OR list_count(tags) < len(tags) THEN 'bad_tags'
 END AS reason FROM source_records) WHERE reason IS NOT NULL
 """
+BITS_TO_INT_SQL = r"""
+WITH b AS (SELECT rec_id, bits, regexp_replace(bits, '^\s+|\s+$', '', 'g') AS body FROM source_records),
+parsed AS (SELECT *, TRY_CAST('0b' || regexp_replace(regexp_replace(body, '^[+-]?(0[bB])?', ''), '_', '', 'g') AS BIGINT) AS magnitude
+  FROM b)
+SELECT rec_id, bits, CASE WHEN regexp_full_match(body, '[+-]?(0[bB](_?[01])+|[01](_?[01])*)') AND magnitude IS NOT NULL
+  THEN CASE WHEN starts_with(body, '-') AND magnitude <> 0 THEN '-' || magnitude::VARCHAR ELSE magnitude::VARCHAR END
+  END AS value
+FROM parsed
+"""

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from larkspur.plans import feature_jobs, payload_jobs, publish_jobs, source_jobs, store_jobs
+from larkspur.streaming import jobs as stream_jobs
 
 CASES = {
     "read_source": (source_jobs.read_source, source_jobs.READ_SOURCE_SQL),
@@ -58,6 +59,13 @@ CASES = {
     "payloads": (payload_jobs.filter_payloads, payload_jobs.FILTER_PAYLOADS_SQL),
     "snapshot_sizes": (store_jobs.snapshot_size_check, store_jobs.SNAPSHOT_SIZE_SQL),
     "serving_sizes": (store_jobs.serving_table_sizes, store_jobs.SERVING_TABLE_SIZES_SQL),
+    "bits": (source_jobs.parse_bits, source_jobs.BITS_TO_INT_SQL),
+    "decode_utf8": (payload_jobs.decode_chunks, payload_jobs.DECODE_UTF8_SQL),
+    "refresh": (publish_jobs.refresh_truncate_append, publish_jobs.REFRESH_SQL),
+    "overwrite": (publish_jobs.refresh_overwrite, publish_jobs.REFRESH_SQL),
+    "stream_features": (stream_jobs.stream_prepare_features, feature_jobs.PREPARE_FEATURES_SQL),
+    "stream_commits": (stream_jobs.stream_committed_snapshots, store_jobs.COMMITTED_SNAPSHOTS_SQL),
+    "stream_downloads": (stream_jobs.stream_download_status, payload_jobs.FILTER_PAYLOADS_SQL),
 }
 
 
