@@ -36,10 +36,10 @@ def with_history(
     """
     scanned = ordered_scan(
         df,
-        groups=[F.col(c) for c in entity_cols],
+        groups=list(entity_cols),
         order=entity_order(value_col, list(tie_breakers) + list(extra_tie_breakers)),
-        counted=F.col(counted_col).isNotNull(),
-        value=F.col(value_col),
+        counted=counted_col,
+        value=value_col,
         num_partitions=num_partitions,
     )
     return scanned.withColumns(

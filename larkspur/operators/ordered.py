@@ -7,12 +7,13 @@ partition is scanned in order by a vectorised Arrow function that computes the r
 values within its own slice; a second scan of the same exchange reports the group that opens
 and the group that closes each partition. From those edge rows (at most two per partition) a
 small table of offsets is built: for a group continuing from earlier partitions, the count
-and minimum carried in. Joining that table back (its size is bounded by the number of
+and first value carried in. Joining that table back (its size is bounded by the number of
 partitions, so it is broadcast) gives the exact values a single window would give.
 
 Both scans read the same range exchange, which Spark plans once and reuses; that also keeps
-partition ids consistent between the two. The row scan and the edge scan use the same sort
-within partitions.
+partition ids consistent between the two (a session with exchange reuse turned off keeps one
+copy on disk instead). The scans read the group, counted and value columns by name, so the
+exchange carries no extra columns.
 """
 
 from __future__ import annotations
@@ -35,10 +36,6 @@ ROWS_BEFORE = "_scan_rows_before"
 COUNTED_BEFORE = "_scan_counted_before"
 FIRST_VALUE = "_scan_first_value"
 
-_GROUP = "_scan_group_"
-_COUNTED = "_scan_counted"
-_VALUE = "_scan_value"
-
 
 class _Carry:
     """State of the run that ended the previous batch of a partition."""
@@ -52,23 +49,25 @@ class _Carry:
         self.first = 0.0
 
 
-def _scan_batch(batch: pa.RecordBatch, carry: _Carry):
-    """Running values of one batch, continuing the carried run. Returns arrays and updates carry."""
+def _validity_and_values(arr: pa.Array, fill, dtype):
+    valid = np.asarray(arr.is_valid(), dtype=bool)
+    values = np.asarray(arr.fill_null(fill).to_numpy(zero_copy_only=False), dtype=dtype)
+    return valid, values
+
+
+def _scan_batch(batch: pa.RecordBatch, carry: _Carry, groups: Sequence[str], counted: str | None, value: str | None):
+    """Running values of one batch, continuing the carried run; updates ``carry``."""
     n = batch.num_rows
-    group_names = [name for name in batch.schema.names if name.startswith(_GROUP)]
-    keys = []
-    for name in group_names:
-        arr = batch.column(name)
-        keys.append(
-            (
-                np.asarray(arr.is_valid(), dtype=bool),
-                np.asarray(arr.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64),
-            )
-        )
-    k = np.asarray(batch.column(_COUNTED).fill_null(False).to_numpy(zero_copy_only=False), dtype=np.int64)
-    v_arr = batch.column(_VALUE)
-    v_valid = np.asarray(v_arr.is_valid(), dtype=bool)
-    v = np.asarray(v_arr.fill_null(0.0).to_numpy(zero_copy_only=False), dtype=np.float64)
+    keys = [_validity_and_values(batch.column(g), 0, np.int64) for g in groups]
+    k = (
+        np.asarray(batch.column(counted).is_valid(), dtype=np.int64)
+        if counted is not None
+        else np.zeros(n, dtype=np.int64)
+    )
+    if value is not None:
+        v_valid, v = _validity_and_values(batch.column(value), 0.0, np.float64)
+    else:
+        v_valid, v = np.zeros(n, dtype=bool), np.zeros(n, dtype=np.float64)
 
     idx = np.arange(n)
     change = np.zeros(n, dtype=bool)
@@ -81,8 +80,7 @@ def _scan_batch(batch: pa.RecordBatch, carry: _Carry):
     continues = (start == 0) & (not change[0])
 
     rows_before = idx - start + np.where(continues, carry.rows, 0)
-    ck = np.cumsum(k)
-    excl = ck - k
+    excl = np.cumsum(k) - k
     counted_before = excl - excl[start] + np.where(continues, carry.counted, 0)
 
     cnn = np.cumsum(v_valid)
@@ -96,9 +94,7 @@ def _scan_batch(batch: pa.RecordBatch, carry: _Carry):
         first_valid = first_valid | continues
 
     carry.active = True
-    carry.groups = tuple(
-        (bool(valid[-1]), int(values[-1]) if valid[-1] else 0) for valid, values in keys
-    )
+    carry.groups = tuple((bool(valid[-1]), int(values[-1]) if valid[-1] else 0) for valid, values in keys)
     carry.rows = int(rows_before[-1]) + 1
     carry.counted = int(counted_before[-1] + k[-1])
     carry.first_valid = bool(first_valid[-1])
@@ -106,24 +102,27 @@ def _scan_batch(batch: pa.RecordBatch, carry: _Carry):
     return rows_before, counted_before, first, first_valid, firsts
 
 
-def _row_scan(batches):
-    from pyspark import TaskContext
-
-    pid = TaskContext.get().partitionId()
-    carry = _Carry()
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        rows_before, counted_before, first, first_valid, _ = _scan_batch(batch, carry)
-        n = batch.num_rows
-        cols = batch.columns + [
-            pa.array(np.full(n, pid, dtype=np.int32)),
-            pa.array(rows_before.astype(np.int64)),
-            pa.array(counted_before.astype(np.int64)),
-            pa.array(first, mask=~first_valid, type=pa.float64()),
-        ]
-        names = batch.schema.names + [PID, ROWS_BEFORE, COUNTED_BEFORE, FIRST_VALUE]
-        yield pa.RecordBatch.from_arrays(cols, names=names)
+def _row_scan_for(groups, counted, value):
+    def row_scan(batches):
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        carry = _Carry()
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            rows_before, counted_before, first, first_valid, _ = _scan_batch(batch, carry, groups, counted, value)
+            n = batch.num_rows
+            cols = batch.columns + [
+                pa.array(np.full(n, pid, dtype=np.int32)),
+                pa.array(rows_before.astype(np.int64)),
+                pa.array(counted_before.astype(np.int64)),
+                pa.array(first, mask=~first_valid, type=pa.float64()),
+            ]
+            names = batch.schema.names + [PID, ROWS_BEFORE, COUNTED_BEFORE, FIRST_VALUE]
+            yield pa.RecordBatch.from_arrays(cols, names=names)
+
+    return row_scan
 
 
 def _edge_schema(group_count: int) -> T.StructType:
@@ -141,8 +140,8 @@ def _edge_schema(group_count: int) -> T.StructType:
     )
 
 
-def _edge_scan_for(group_count: int):
-    names = _edge_schema(group_count).fieldNames()
+def _edge_scan_for(groups, counted, value):
+    names = _edge_schema(len(groups)).fieldNames()
 
     def edge_scan(batches):
         from pyspark import TaskContext
@@ -153,16 +152,14 @@ def _edge_scan_for(group_count: int):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            firsts = _scan_batch(batch, carry)[4]
+            firsts = _scan_batch(batch, carry, groups, counted, value)[4]
             if opening is None:
                 opening = firsts
         if opening is None:
             return
         arrays = [pa.array([pid, pid], type=pa.int32()), pa.array([0, 1], type=pa.int32())]
         for (o_valid, o_value), (c_valid, c_value) in zip(opening, carry.groups):
-            arrays.append(
-                pa.array([o_value if o_valid else None, c_value if c_valid else None], type=pa.int64())
-            )
+            arrays.append(pa.array([o_value if o_valid else None, c_value if c_valid else None], type=pa.int64()))
         arrays += [
             pa.array([None, carry.rows], type=pa.int64()),
             pa.array([None, carry.counted], type=pa.int64()),
@@ -175,34 +172,26 @@ def _edge_scan_for(group_count: int):
 
 def ordered_scan(
     df: DataFrame,
-    groups: Sequence[Column],
+    groups: Sequence[str],
     order: Sequence[Column],
-    counted: Column | None = None,
-    value: Column | None = None,
+    counted: str | None = None,
+    value: str | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add running values along ``order`` within each group of ``groups`` (integer columns;
-    NULL is a group of its own). An empty ``groups`` makes the whole input one group.
+    """Add running values along ``order`` within each group of the integer columns ``groups``
+    (NULL is a group of its own; no columns make the whole input one group).
 
-    Adds ``rows_before`` (rows earlier in the group), ``counted_before`` (earlier rows where
-    ``counted`` is true) and ``first_value`` (the first non-NULL ``value`` up to and including
-    the row, NULL if none yet). Rows tied on every group and order column may come in any
-    order among themselves.
+    Adds ``rows_before`` (rows earlier in the group), ``counted_before`` (earlier rows whose
+    ``counted`` column is non-NULL) and ``first_value`` (the first non-NULL ``value`` up to and
+    including the row, NULL if none yet). Rows tied on every group and order column may come in
+    any order among themselves.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     base_cols = df.columns
-    group_cols = [f"{_GROUP}{i}" for i in range(max(1, len(groups)))]
-    group_exprs = [g.cast("long") for g in groups] or [F.lit(0).cast("long")]
-    prepared = df.withColumns(
-        {
-            **dict(zip(group_cols, group_exprs)),
-            _COUNTED: F.coalesce(counted, F.lit(False)) if counted is not None else F.lit(False),
-            _VALUE: value.cast("double") if value is not None else F.lit(None).cast("double"),
-        }
-    )
-    sort_keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    ranged = prepared.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
+    groups = list(groups)
+    sort_keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    ranged = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
     if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
         # Without exchange reuse each scan would sample its own range bounds; keep one copy.
         ranged = ranged.persist(StorageLevel.DISK_ONLY)
@@ -216,15 +205,13 @@ def ordered_scan(
             T.StructField(FIRST_VALUE, T.DoubleType()),
         ]
     )
-    scanned = ranged.mapInArrow(_row_scan, row_schema)
-    edge_groups = [f"grp{i}" for i in range(len(group_cols))]
-    edges = ranged.mapInArrow(_edge_scan_for(len(group_cols)), _edge_schema(len(group_cols)))
+    scanned = ranged.mapInArrow(_row_scan_for(groups, counted, value), row_schema)
+    edge_groups = [f"grp{i}" for i in range(len(groups))]
+    edges = ranged.mapInArrow(_edge_scan_for(groups, counted, value), _edge_schema(len(groups)))
 
     # For the group opening partition p: totals of the closing runs of earlier partitions of
     # the same group. A closing row sorts after the opening row of its own partition.
-    carried = (
-        Window.partitionBy(*edge_groups).orderBy("pid", "edge").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    carried = Window.partitionBy(*edge_groups).orderBy("pid", "edge").rowsBetween(Window.unboundedPreceding, -1)
     closing = F.col("edge") == 1
     offsets = (
         edges.withColumns(
@@ -239,8 +226,8 @@ def ordered_scan(
     )
     # At most one offset row per range partition, so this broadcast is bounded by ``n``.
     cond = scanned[PID] == offsets["pid"]
-    for gc, ec in zip(group_cols, edge_groups):
-        cond = cond & scanned[gc].eqNullSafe(offsets[ec])
+    for g, e in zip(groups, edge_groups):
+        cond = cond & scanned[g].cast("long").eqNullSafe(offsets[e])
     joined = scanned.join(F.broadcast(offsets), cond, "left")
     return joined.select(
         *[scanned[c] for c in base_cols],

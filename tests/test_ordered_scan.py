@@ -54,7 +54,7 @@ def test_history_matches_single_window(spark):
 def test_hot_entity_is_split_across_partitions(spark):
     df = spark.createDataFrame(skewed_rows(), "rec_id long, user_id long, amount double, item_key long")
     scanned = ordered_scan(
-        df, [F.col("user_id")], [F.col("amount").asc_nulls_first(), F.col("rec_id")], num_partitions=8
+        df, ["user_id"], [F.col("amount").asc_nulls_first(), F.col("rec_id")], num_partitions=8
     )
     per_task = scanned.filter(F.col("user_id") == 1).groupBy(F.spark_partition_id()).count().collect()
     assert len(per_task) > 1
