@@ -73,3 +73,15 @@ def test_global_positions(spark):
     assert positions == list(range(1, 501))
     ordered = sorted(got, key=lambda r: r.position)
     assert [(r.a, r.b) for r in ordered] == sorted(rows)
+
+
+def test_window_edge_table(spark):
+    # (row_id, user_id, item_key, amount) -> (prior_count, running_min), ordered by amount
+    # with NULL first, then row_id.
+    rows = [(1, 1, 10, 5.0), (2, 1, None, None), (3, 1, 30, 2.0), (4, 1, 40, 2.0), (5, 2, 50, -1.0), (6, None, 60, 7.0)]
+    df = spark.createDataFrame(rows, "row_id long, user_id long, item_key long, amount double")
+    got = {
+        r.row_id: (r.prior_count, r.running_min)
+        for r in with_history(df, tie_breakers=("row_id",), num_partitions=3).collect()
+    }
+    assert got == {1: (2, 2.0), 2: (0, 0.0), 3: (0, 2.0), 4: (1, 2.0), 5: (0, -1.0), 6: (0, 7.0)}

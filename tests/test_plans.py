@@ -36,3 +36,16 @@ def test_source_read_is_strict(spark, tables, scratch):
         assert "bits" in str(err)
     else:
         raise AssertionError("a file without a declared column was accepted")
+
+
+def test_source_read_rejects_other_types(spark, tables, scratch):
+    from pyspark.sql import functions as F
+
+    bad = os.path.join(scratch, "source_records.parquet")
+    read_source_records(spark, tables).withColumn("deleted", F.col("deleted").cast("long")).write.parquet(bad)
+    try:
+        read_source_records(spark, scratch)
+    except ValueError as err:
+        assert "deleted" in str(err)
+    else:
+        raise AssertionError("a file with another column type was accepted")
