@@ -71,32 +71,8 @@ def backfill_frame(raw: DataFrame, run_times: list[datetime]) -> DataFrame:
     runs = F.array(*[F.lit(t).cast("timestamp") for t in run_times])
     cohort_rows = labelled_cohort(clean_source(raw))
     visible = cohort_rows.withColumn("run_time", F.explode(F.filter(runs, lambda t: F.col("ingested_at") <= t)))
-    return feature_frame_per_run(visible)
-
-
-def feature_frame_per_run(cohort_rows: DataFrame) -> DataFrame:
-    from larkspur.functions import duration_hours, month_of_year
-    from larkspur.operators.cleaning import compound_condition
-
-    needed = cohort_rows.select(
-        F.unix_micros("run_time").alias("run_key"), "run_time", "user_id", "amount", "item_key", "rec_id",
-        "ingested_at", "started_at", "ended_at", "kind", "score_text",
-    )
-    history = with_history(
-        needed,
-        entity_cols=("run_key", "user_id"),
-        extra_tie_breakers=("item_key", "started_at", "ended_at", "kind", "score_text"),
-    )
-    kept = history.filter(compound_condition("score_text", "priority", "kind", "error", 100.0))
-    return kept.select(
-        "run_time",
-        "item_key",
-        month_of_year(F.col("ended_at")).alias("end_month"),
-        duration_hours(F.col("started_at"), F.col("ended_at")).alias("duration_hours"),
-        "prior_count",
-        "running_min",
-        F.when(F.length("kind") > 0, F.lit("1")).otherwise(F.lit("0")).alias("kind_present"),
-    )
+    keyed = visible.withColumn("run_key", F.unix_micros("run_time"))
+    return feature_frame(keyed, keep=("run_time",), entity_cols=("run_key", "user_id"))
 
 
 def write_backfill(

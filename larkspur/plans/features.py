@@ -45,19 +45,24 @@ def labelled_cohort(clean: DataFrame) -> DataFrame:
 
 
 def feature_frame(
-    cohort: DataFrame, num_partitions: int | None = None, keep: tuple[str, ...] = ()
+    cohort: DataFrame,
+    num_partitions: int | None = None,
+    keep: tuple[str, ...] = (),
+    entity_cols: tuple[str, ...] = ("user_id",),
 ) -> DataFrame:
     """The six snapshot columns (after the ``keep`` columns) for cohort rows that pass the
     compound filter.
 
-    The history features see every cohort row, including those the filter then removes.
+    The history features see every cohort row of the entity (``entity_cols``), including rows
+    the filter then removes.
     """
-    base = ["user_id", "amount", "item_key", "rec_id", "ingested_at", "started_at", "ended_at", "kind", "score_text"]
-    needed = cohort.select(*base, *[c for c in keep if c not in base])
+    base = ["amount", "item_key", "rec_id", "ingested_at", "started_at", "ended_at", "kind", "score_text"]
+    needed = cohort.select(*dict.fromkeys([*entity_cols, *base, *keep]))
     # Rows tied on (amount, rec_id, ingested_at) may come in any order; ordering them by the
     # remaining columns that feed the output makes every rerun produce the same snapshot.
     history = with_history(
         needed,
+        entity_cols=entity_cols,
         extra_tie_breakers=("item_key", "started_at", "ended_at", "kind", "score_text"),
         num_partitions=num_partitions,
     )

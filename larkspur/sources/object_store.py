@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larkspur._executor import ship_with_tasks
-from larkspur.schemas import FEATURE_COLUMNS, FEATURES, OBJECT_LISTING
+from larkspur.schemas import FEATURE_COLUMNS, FEATURES
 
 ship_with_tasks(__name__)
 

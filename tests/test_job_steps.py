@@ -1,6 +1,5 @@
 """What the jobs must do besides returning rows: commit markers, reruns, splits."""
 
-import glob
 import os
 from datetime import datetime, timezone
 

@@ -8,7 +8,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from larkspur.plans import feature_jobs, payload_jobs, publish_jobs, source_jobs, store_jobs
+from larkspur.plans import payload_jobs, publish_jobs, source_jobs, store_jobs
 
 
 def duck(path, sql):

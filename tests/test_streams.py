@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from larkspur import schemas
 from larkspur.plans import feature_jobs, payload_jobs, store_jobs
 from larkspur.sources import read_table
 from larkspur.streaming import jobs as sj
