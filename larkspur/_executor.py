@@ -11,3 +11,16 @@ from pyspark import cloudpickle
 
 def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+ship_with_tasks(__name__)
+
+
+def arrow_filesystem(uri: str):
+    """``pyarrow.fs`` filesystem and path for a Hadoop-style URI (s3a:// and s3n:// map to
+    s3://; local paths and file:// pass through)."""
+    import re
+
+    import pyarrow.fs as pafs
+
+    return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur._executor import ship_with_tasks
+from larkspur._executor import arrow_filesystem, ship_with_tasks
 from larkspur.functions import is_utf8
 
 ship_with_tasks(__name__)
@@ -48,10 +48,9 @@ def _file_writer(folder: str):
     def write_files(batches):
         import uuid
 
-        import pyarrow.fs as pafs
         from pyspark import TaskContext
 
-        fs, base = pafs.FileSystem.from_uri(folder)
+        fs, base = arrow_filesystem(folder)
         ctx = TaskContext.get()
         attempt = f"{ctx.partitionId()}-{ctx.attemptNumber()}-{uuid.uuid4().hex[:8]}"
         fs.create_dir(f"{base}/_attempts", recursive=True)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur._executor import ship_with_tasks
+from larkspur._executor import arrow_filesystem, ship_with_tasks
 from larkspur.schemas import FEATURE_COLUMNS, FEATURES
 
 ship_with_tasks(__name__)
@@ -40,8 +40,8 @@ def _lister(recursive: bool):
         for batch in batches:
             roots, paths, dirs, times, sizes = [], [], [], [], []
             for root, uri in zip(batch.column("root").to_pylist(), batch.column("path").to_pylist()):
-                fs, base = pafs.FileSystem.from_uri(uri)
-                root_base = pafs.FileSystem.from_uri(root)[1].rstrip("/")
+                fs, base = arrow_filesystem(uri)
+                root_base = arrow_filesystem(root)[1].rstrip("/")
                 selector = pafs.FileSelector(base, recursive=recursive, allow_not_found=True)
                 for info in fs.get_file_info(selector):
                     roots.append(root)

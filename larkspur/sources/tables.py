@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from larkspur._executor import ship_with_tasks
+from larkspur._executor import arrow_filesystem, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -47,13 +47,12 @@ _PROBLEMS = T.StructType([T.StructField("file", T.StringType()), T.StructField("
 
 def _footer_checker(expected: T.StructType):
     def check(batches):
-        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
         for batch in batches:
             files, problems = [], []
             for uri in batch.column("file").to_pylist():
-                fs, path = pafs.FileSystem.from_uri(uri)
+                fs, path = arrow_filesystem(uri)
                 with fs.open_input_file(path) as handle:
                     schema = pq.read_schema(handle)
                 for field in expected.fields:
