@@ -45,16 +45,23 @@ class PublishInputs:
         return store, reg
 
     def single_key_alias(self) -> str:
-        """The first alias keyed on ``item_key`` alone whose queue has a committed snapshot."""
+        """The first alias keyed on ``item_key`` alone whose queue has a committed snapshot and
+        whose load table resolves."""
         committed = manifest.committed_snapshots(self.listing)
+        resolved = registry.resolve_alias(self.targets, self.registry).select("main_alias", "load_table")
         chosen = (
             targets_with_snapshot(self.targets, committed)
-            .filter((F.col("key_columns") == F.array(F.lit("item_key"))) & F.col("snapshot_path").isNotNull())
+            .join(resolved, "main_alias")
+            .filter(
+                (F.col("key_columns") == F.array(F.lit("item_key")))
+                & F.col("snapshot_path").isNotNull()
+                & F.col("load_table").isNotNull()
+            )
             .agg(F.min("main_alias"))
             .first()[0]
         )
         if chosen is None:
-            raise ValueError("no alias keyed on item_key has a committed snapshot")
+            raise ValueError("no alias keyed on item_key has a committed snapshot and a load table")
         return chosen
 
     def alias_row(self, alias: str):
@@ -263,12 +270,13 @@ SELECT c.main_alias, c.table_name AS live_table, coalesce(missing, 0) AS missing
 FROM chosen c LEFT JOIN per_alias p USING (main_alias)"""
 )
 # The refresh jobs load the standby table of the first alias keyed on item_key alone that has
-# a committed snapshot, from that snapshot, stamped with the listing's latest time.
+# a committed snapshot and a load table, from that snapshot, stamped with the listing's
+# latest time.
 _REFRESH_CTE = """
 chosen AS (
   SELECT t.main_alias, t.snapshot_path, r.load_table
   FROM targeted t JOIN resolved r USING (main_alias)
-  WHERE t.key_columns = ['item_key'] AND t.snapshot_path IS NOT NULL
+  WHERE t.key_columns = ['item_key'] AND t.snapshot_path IS NOT NULL AND r.load_table IS NOT NULL
   ORDER BY t.main_alias LIMIT 1
 )"""
 REFRESH_SQL = (
