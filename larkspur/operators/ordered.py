@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larkspur import workspace
 from larkspur._executor import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -187,7 +188,7 @@ def ordered_scan(
     any order among themselves.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = num_partitions or workspace.partitions(spark)
     base_cols = df.columns
     groups = list(groups)
     sort_keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larkspur import workspace
 from larkspur._executor import arrow_filesystem, ship_with_tasks
 from larkspur.functions import is_utf8
 
@@ -95,7 +96,7 @@ def write_request_files(chunks: DataFrame, folder: str) -> DataFrame:
         .select("request_id", "chunk_no", "payload")
         .dropDuplicates(["request_id", "chunk_no", "payload"])
     )
-    n = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = workspace.partitions(chunks.sparkSession)
     ordered = kept.repartition(n, "request_id").sortWithinPartitions("request_id", "chunk_no", "payload")
     written = ordered.mapInArrow(_file_writer(folder), _WRITTEN)
     return written.checkpoint(eager=True)

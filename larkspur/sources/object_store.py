@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larkspur import workspace
 from larkspur._executor import arrow_filesystem, ship_with_tasks
 from larkspur.schemas import FEATURE_COLUMNS, FEATURES
 
@@ -74,7 +75,7 @@ def list_objects(spark: SparkSession, store_root: str, prefixes: Sequence[str],
     size_bytes``, keys relative to ``store_root``. A local or Hadoop-style filesystem has no
     etag; the column is NULL there, and markers are judged by presence."""
     root = _local_form(store_root)
-    n = parallelism or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = parallelism or workspace.partitions(spark)
     starts = spark.createDataFrame([(root, f"{root}/{p.strip('/')}") for p in prefixes], "root string, path string")
     children = starts.repartition(max(1, min(len(prefixes), n))).mapInArrow(_lister(False), _ENTRY)
     children = children.checkpoint(eager=True)

@@ -34,5 +34,7 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def partitions(spark: SparkSession) -> int:
-    """Number of shuffle partitions the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    """Number of shuffle partitions the session is sized for (the default parallelism when the
+    setting is not a number)."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if value.strip().isdigit() else spark.sparkContext.defaultParallelism
