@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
+    """Pickle the functions of module ``module_name`` by value when they are sent to executors."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 

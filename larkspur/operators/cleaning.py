@@ -28,6 +28,7 @@ def filter_in_list(df: DataFrame, col: str, allowed: Sequence[str]) -> DataFrame
 
 
 def filter_not_null(df: DataFrame, col: str) -> DataFrame:
+    """Keep rows whose ``col`` is non-NULL (repeats stay)."""
     return df.filter(F.col(col).isNotNull())
 
 
@@ -53,6 +54,7 @@ def filter_compound(
     excluded_kind: str = "error",
     threshold: float = 100.0,
 ) -> DataFrame:
+    """Keep rows flagged with ``flag_value``, or whose text is a number above ``threshold`` for a kind other than ``excluded_kind``."""
     return df.filter(compound_condition(flag_col, flag_value, kind_col, excluded_kind, threshold))
 
 

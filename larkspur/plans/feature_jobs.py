@@ -37,6 +37,7 @@ def refresh_source_cache(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cohort(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaned source restricted to allowed segments with a record id, labelled by kind."""
     return labelled_cohort(clean_source(read_source_records(spark, tables)))
 
 
@@ -48,17 +49,20 @@ def prepare_features(spark: SparkSession, tables: str, run_time: datetime | None
 
 
 def prior_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per user, in amount order, the number of earlier rows that carry an item key."""
     src = read_source_records(spark, tables).select("rec_id", "user_id", "item_key", "amount", "ingested_at")
     history = with_history(src, extra_tie_breakers=("item_key",))
     return history.select("rec_id", "user_id", "item_key", "amount", "ingested_at", "prior_count")
 
 
 def running_minimums(spark: SparkSession, tables: str) -> DataFrame:
+    """Per user, in amount order, the lowest amount so far (0.0 while all are NULL)."""
     src = read_source_records(spark, tables).select("rec_id", "user_id", "item_key", "amount", "ingested_at")
     return with_history(src).select("rec_id", "user_id", "amount", "running_min")
 
 
 def default_backfill_times() -> list[datetime]:
+    """00:30 UTC of every day of the four source weeks."""
     first = datetime.combine(BACKFILL_FIRST_DAY, BACKFILL_TIME, tzinfo=timezone.utc)
     return [first + timedelta(days=i) for i in range(BACKFILL_DAYS)]
 

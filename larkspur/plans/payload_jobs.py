@@ -12,10 +12,12 @@ from larkspur.sources import read_table
 
 
 def filter_payloads(spark: SparkSession, tables: str) -> DataFrame:
+    """Per request: how many distinct chunks survived the empty and sentinel checks, and whether any did."""
     return payloads.request_status(read_table(spark, tables, "payload_chunks"))
 
 
 def decode_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every chunk with whether it is strict UTF-8 and its text (empty when it is not)."""
     chunks = read_table(spark, tables, "payload_chunks")
     return chunks.select(
         "request_id", "chunk_no",

@@ -123,6 +123,7 @@ def read_through_alias(store: ServingStore, targets: DataFrame, registry: Regist
 
 
 def read_live(serving_rows: DataFrame, targets: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every serving row of each alias's current working table, with the alias prepended."""
     live = live_tables(targets, registry)
     return serving_rows.join(live, "table_name").select("main_alias", *SERVING_COLUMNS)
 
@@ -204,4 +205,5 @@ def refresh_overwrite(store: ServingStore, table: str, rows: DataFrame, run_time
 
 
 def queue_targets(targets: DataFrame) -> DataFrame:
+    """Targets with ``queue``, their queue folder without a trailing slash."""
     return targets.withColumn("queue", queue_of_target(F.col("queue_folder")))

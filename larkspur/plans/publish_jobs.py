@@ -135,11 +135,13 @@ def flip_alias(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def read_through_alias(spark: SparkSession, tables: str) -> DataFrame:
+    """What serving readers see: the rows of every alias's current working table."""
     inputs = PublishInputs(spark, tables)
     return publish.read_live(inputs.serving_rows, inputs.targets, inputs.registry)
 
 
 def publish_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """Dry run of publishing every alias: snapshot, load table, standby afterwards and status; nothing is written."""
     inputs = PublishInputs(spark, tables)
     plan = publish.publish_plan(inputs.listing, inputs.targets, inputs.registry)
     return plan.select("main_alias", "snapshot_path", "load_table", "standby_after", "status")
@@ -185,11 +187,13 @@ def serving_vs_snapshot(serving_rows: DataFrame, feature_rows: DataFrame, listin
 
 
 def serving_vs_snapshot_check(spark: SparkSession, tables: str) -> DataFrame:
+    """After a publish: does each alias's live table match its newest committed snapshot key by key?"""
     inputs = PublishInputs(spark, tables)
     return serving_vs_snapshot(inputs.serving_rows, inputs.feature_rows, inputs.listing, inputs.targets, inputs.registry)
 
 
 def registry_of(reg: RegistryStore, alias: str) -> DataFrame:
+    """The distinct registry versions of ``alias`` (alias, working, next, version)."""
     return reg.read().filter(F.col("main_alias") == alias).select(*REGISTRY_COLUMNS[:4]).distinct()
 
 

@@ -31,37 +31,45 @@ def read_source(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def exclude_tagged(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows whose tag list is known not to hold 'blocked' (a NULL list or NULL element is unknown, so dropped)."""
     df = cleaning.exclude_tagged(_source(spark, tables), "tags", "blocked")
     return df.select("rec_id", "user_id", "tags")
 
 
 def exclude_soft_deleted(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows whose soft-delete flag is exactly 0."""
     return cleaning.exclude_soft_deleted(_source(spark, tables)).select("rec_id", "deleted")
 
 
 def filter_in_list(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows whose segment is exactly A, B or C."""
     return cleaning.filter_in_list(_source(spark, tables), "segment", ["A", "B", "C"]).select("rec_id", "segment")
 
 
 def filter_not_null(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows that have a record id."""
     return cleaning.filter_not_null(_source(spark, tables), "rec_id").select("rec_id", "user_id")
 
 
 def filter_compound(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows flagged as priority, or scored above 100 for a kind other than error."""
     return cleaning.filter_compound(_source(spark, tables)).select("rec_id", "kind", "score_text")
 
 
 def label_by_value_sets(spark: SparkSession, tables: str) -> DataFrame:
+    """Each row's kind labelled 'browse', 'failure' or 'none'."""
     return _source(spark, tables).select(
         "rec_id", "kind", cleaning.label_by_value_sets(F.col("kind"), KIND_GROUPS).alias("group")
     )
 
 
 def derive_and_drop(spark: SparkSession, tables: str) -> DataFrame:
+    """Every row with the amount presence flag added and the payload column dropped."""
     return cleaning.derive_and_drop(_source(spark, tables), "field_exists_1", "amount", "props")
 
 
 def duration(spark: SparkSession, tables: str) -> DataFrame:
+    """Each row's duration in hours, counted in whole seconds."""
     return _source(spark, tables).select(
         "rec_id", "started_at", "ended_at",
         duration_hours(F.col("started_at"), F.col("ended_at")).alias("duration_hours"),
@@ -69,6 +77,7 @@ def duration(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hours_of_day(spark: SparkSession, tables: str) -> DataFrame:
+    """UTC hour of the start and of the end (0 when unknown)."""
     return _source(spark, tables).select(
         "rec_id",
         hour_of_day(F.col("started_at")).alias("start_hour"),
@@ -77,10 +86,12 @@ def hours_of_day(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def end_month(spark: SparkSession, tables: str) -> DataFrame:
+    """UTC month of the end (0 when unknown)."""
     return _source(spark, tables).select("rec_id", month_of_year(F.col("ended_at")).alias("end_month"))
 
 
 def presence_flags(spark: SparkSession, tables: str) -> DataFrame:
+    """Truthiness flags of amount, kind, tags, deleted and start."""
     df = _source(spark, tables)
     return df.select(
         "rec_id",
@@ -93,35 +104,43 @@ def presence_flags(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sample_medians(spark: SparkSession, tables: str) -> DataFrame:
+    """Median of each row's samples, as a 32-bit float."""
     return _source(spark, tables).select("rec_id", "samples", array_median(F.col("samples")).alias("median"))
 
 
 def parse_bits(spark: SparkSession, tables: str) -> DataFrame:
+    """Decimal text of each row's base-2 text, NULL when it is not valid."""
     return _source(spark, tables).select("rec_id", "bits", bits_to_int(F.col("bits")).alias("value"))
 
 
 def safe_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Each external reference made safe: kept when plain alphanumeric, else its MD5 hex."""
     return _source(spark, tables).select("rec_id", "external_ref", safe_key(F.col("external_ref")).alias("key_text"))
 
 
 def records_as_json(spark: SparkSession, tables: str) -> DataFrame:
+    """Each raw row as JSON text with nulls kept and timestamps as UTC text."""
     df = _source(spark, tables)
     return df.select(rows_to_json(df).alias("json"))
 
 
 def profile_source(spark: SparkSession, tables: str) -> DataFrame:
+    """Per source column: rows, NULLs and exact distinct values."""
     return quality.profile_columns(_source(spark, tables))
 
 
 def distinct_users_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC day: rows and an estimate of distinct users."""
     return quality.distinct_users_per_day(_source(spark, tables))
 
 
 def hot_users(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 users with the most rows and their share of all rows."""
     return quality.hot_users(_source(spark, tables), 20)
 
 
 def duplicate_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Record ids delivered more than once: copies, versions and ingestion range."""
     return quality.duplicate_records(_source(spark, tables))
 
 
@@ -134,6 +153,7 @@ def dedupe_source(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC day: rows, rows ingested over an hour after their event, largest delay."""
     return quality.late_arrivals(_source(spark, tables), 3600)
 
 
@@ -150,6 +170,7 @@ def quarantine_invalid(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def payload_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """The downloaded export chunks, read with their declared schema."""
     return read_table(spark, tables, "payload_chunks")
 
 

@@ -14,24 +14,29 @@ def _listing(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def committed_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    """Every snapshot with a valid commit marker, and its commit time."""
     return manifest.committed_snapshots(_listing(spark, tables))
 
 
 def newest_committed_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """Per queue, the snapshot whose commit happened last."""
     return manifest.newest_committed_snapshot(manifest.committed_snapshots(_listing(spark, tables)))
 
 
 def uncommitted_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    """Snapshot folders that hold objects but no valid commit marker."""
     listing = _listing(spark, tables)
     return manifest.uncommitted_snapshots(listing, manifest.committed_snapshots(listing))
 
 
 def list_objects_under_prefix(spark: SparkSession, tables: str) -> DataFrame:
+    """The object manifest under each configured queue: each key once, with its latest record."""
     targets = read_table(spark, tables, "publish_targets")
     return manifest.objects_under_prefixes(_listing(spark, tables), manifest.target_prefixes(targets))
 
 
 def queue_storage_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per configured queue: objects, bytes, committed and uncommitted snapshots, newest commit."""
     listing = _listing(spark, tables)
     committed = manifest.committed_snapshots(listing)
     return manifest.queue_storage_report(
@@ -61,6 +66,7 @@ def _features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def scan_latest_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """The feature rows of each configured queue's newest committed snapshot."""
     return snapshots.scan_latest_snapshot(
         _features(spark, tables), read_table(spark, tables, "publish_targets"),
         manifest.committed_snapshots(_listing(spark, tables)),
@@ -68,6 +74,7 @@ def scan_latest_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def snapshot_key_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Per target: its newest snapshot checked against the configured key columns."""
     return snapshots.snapshot_key_check(
         _features(spark, tables), read_table(spark, tables, "publish_targets"),
         manifest.committed_snapshots(_listing(spark, tables)),
@@ -75,22 +82,27 @@ def snapshot_key_check(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys each queue's newest snapshot adds, removes or changes against the one before."""
     return snapshots.snapshot_diff(_features(spark, tables), manifest.committed_snapshots(_listing(spark, tables)))
 
 
 def feature_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per snapshot: size, key coverage and the range of its main features."""
     return snapshots.feature_summary(_features(spark, tables), manifest.committed_snapshots(_listing(spark, tables)))
 
 
 def feature_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of the main features per snapshot."""
     return snapshots.approx_feature_quantiles(_features(spark, tables))
 
 
 def collapse_by_key(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per snapshot and item key, as a keyed store keeps it."""
     return snapshots.collapse_by_key(_features(spark, tables), ["snapshot_key"])
 
 
 def sort_by_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Every feature row with its global position in (snapshot, item key) order."""
     keys = [F.col("snapshot_key").asc(), F.col("item_key").asc_nulls_first()]
     return snapshots.sort_by_keys(_features(spark, tables), keys)
 
@@ -100,15 +112,18 @@ def _registry(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def current_registry(spark: SparkSession, tables: str) -> DataFrame:
+    """The highest registry version of each alias."""
     return registry.current_registry(_registry(spark, tables))
 
 
 def resolve_alias(spark: SparkSession, tables: str) -> DataFrame:
+    """Per target: the table the next load writes, the standby afterwards and whether it flips."""
     resolved = registry.resolve_alias(read_table(spark, tables, "publish_targets"), _registry(spark, tables))
     return resolved.select("main_alias", "load_table", "standby_after", "flips")
 
 
 def alias_flip_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Per alias: versions, flips, whether it is loaded in place, first and last update."""
     return registry.alias_flip_history(_registry(spark, tables))
 
 

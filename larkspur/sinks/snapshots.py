@@ -19,6 +19,7 @@ def snapshot_name(run_time: datetime) -> str:
 
 
 def snapshot_path(queue_folder: str, run_time: datetime) -> str:
+    """The folder of the snapshot of ``run_time`` in ``queue_folder``."""
     return f"{queue_folder.rstrip('/')}/{snapshot_name(run_time)}"
 
 

@@ -14,6 +14,7 @@ from larkspur import schemas
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` lies in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

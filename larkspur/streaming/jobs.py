@@ -54,6 +54,7 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """All micro-batch outputs under ``folder``, with their ``batch`` number."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
     return spark.read.schema(full).option("basePath", folder).parquet(folder)
 
@@ -109,6 +110,7 @@ def dedupe_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def read_deduped(spark: SparkSession, out: str) -> DataFrame:
+    """The rows the dedupe stream let through so far."""
     parts = []
     for side in ("keyed", "unkeyed"):
         path = f"{out}/{side}"
@@ -126,6 +128,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def stream_dedupe_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the raw source, letting each record id through once."""
     folder = workspace.new_run_folder(spark, "stream-dedupe")
     dedupe_stream(table_stream(spark, tables, "source_records"), f"{folder}/out", f"{folder}/checkpoint")
     return read_deduped(spark, f"{folder}/out")
@@ -151,6 +154,7 @@ def hourly_counts_stream(stream: DataFrame, out: str, checkpoint: str, allowance
 
 
 def stream_hourly_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the raw source, counting rows per event hour behind a 2-hour watermark."""
     folder = workspace.new_run_folder(spark, "stream-hourly")
     hourly_counts_stream(table_stream(spark, tables, "source_records"), f"{folder}/out", f"{folder}/checkpoint")
     return latest_per_key(read_batches(spark, f"{folder}/out", _HOURLY), ["hour_start"])
@@ -187,6 +191,7 @@ def download_status(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_download_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the download chunks, keeping each request's status current."""
     folder = workspace.new_run_folder(spark, "stream-downloads")
     download_status_stream(table_stream(spark, tables, "payload_chunks"), f"{folder}/out", f"{folder}/checkpoint")
     return download_status(spark, f"{folder}/out")
@@ -225,6 +230,7 @@ def commit_watch_stream(stream: DataFrame, folder: str, checkpoint: str,
 
 
 def stream_committed_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the object listing, announcing each committed snapshot once."""
     folder = workspace.new_run_folder(spark, "stream-commits")
     commit_watch_stream(table_stream(spark, tables, "object_listing"), folder, f"{folder}/checkpoint")
     markers = read_batches(spark, f"{folder}/markers", schemas.OBJECT_LISTING).drop("batch")
@@ -265,6 +271,7 @@ def current_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_prepare_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the raw source, keeping the per-user features current."""
     folder = workspace.new_run_folder(spark, "stream-features")
     feature_stream(table_stream(spark, tables, "source_records"), folder, f"{folder}/checkpoint")
     return current_features(spark, folder)
@@ -335,6 +342,7 @@ def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, st
 
 
 def stream_publish_on_commit(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the object listing, publishing each alias on every new commit of its queue."""
     from larkspur.plans.publish import read_through_alias
     from larkspur.plans.publish_jobs import PublishInputs
 
