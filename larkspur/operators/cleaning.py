@@ -54,7 +54,8 @@ def filter_compound(
     excluded_kind: str = "error",
     threshold: float = 100.0,
 ) -> DataFrame:
-    """Keep rows flagged with ``flag_value``, or whose text is a number above ``threshold`` for a kind other than ``excluded_kind``."""
+    """Keep rows flagged with ``flag_value``, or whose text is a number above ``threshold``
+    for a kind other than ``excluded_kind``."""
     return df.filter(compound_condition(flag_col, flag_value, kind_col, excluded_kind, threshold))
 
 

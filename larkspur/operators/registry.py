@@ -105,7 +105,10 @@ def serving_table_sizes(serving_rows: DataFrame, targets: DataFrame, registry: D
         .groupBy("table_name", "item_key")
         .agg(F.count("*").alias("n"))
         .groupBy("table_name")
-        .agg(F.count("*").alias("distinct_keys"), F.sum(F.when(F.col("n") > 1, 1).otherwise(0)).alias("repeated_keys"))
+        .agg(
+            F.count("*").alias("distinct_keys"),
+            F.sum(F.when(F.col("n") > 1, 1).otherwise(0)).alias("repeated_keys"),
+        )
     )
     sizes = serving_rows.groupBy("table_name").agg(
         F.count("*").alias("rows"), F.max("loaded_at").alias("newest_loaded_at")
@@ -122,7 +125,11 @@ def serving_table_sizes(serving_rows: DataFrame, targets: DataFrame, registry: D
         .when(F.col("s").isNotNull(), F.lit("standby"))
         .otherwise(F.lit("unregistered"))
     )
-    joined = sizes.join(per_key, "table_name", "left").join(working, "table_name", "left").join(standby, "table_name", "left")
+    joined = (
+        sizes.join(per_key, "table_name", "left")
+        .join(working, "table_name", "left")
+        .join(standby, "table_name", "left")
+    )
     return joined.select(
         "table_name",
         "rows",

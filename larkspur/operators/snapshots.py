@@ -151,7 +151,10 @@ def approx_feature_quantiles(feature_rows: DataFrame, accuracy: int = 10_000) ->
     return (
         long_form.groupBy("snapshot_key", "feature")
         .agg(F.count("*").alias("n"), q.alias("q"))
-        .select("snapshot_key", "feature", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+        .select(
+            "snapshot_key", "feature", "n",
+            F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
+        )
     )
 
 
@@ -198,8 +201,10 @@ def snapshot_size_check(listing: DataFrame, feature_rows: DataFrame, committed:
         "snapshot_path", F.explode(ancestor_folders(F.col("object_key"), False))
     )
     snaps = committed.select("snapshot_path", "queue_folder", "committed_at")
-    objects = data.join(broadcast_if_small(snaps.select("snapshot_path")), "snapshot_path").groupBy("snapshot_path").agg(
-        F.count("*").alias("data_objects"), F.sum("size_bytes").alias("data_bytes")
+    objects = (
+        data.join(broadcast_if_small(snaps.select("snapshot_path")), "snapshot_path")
+        .groupBy("snapshot_path")
+        .agg(F.count("*").alias("data_objects"), F.sum("size_bytes").alias("data_bytes"))
     )
     rows = feature_rows.groupBy(F.col("snapshot_key").alias("snapshot_path")).agg(F.count("*").alias("feature_rows"))
     out = snaps.join(objects, "snapshot_path", "left").join(rows, "snapshot_path", "left").select(

@@ -66,7 +66,11 @@ def collapsed_load_rows(feature_rows: DataFrame, plan: DataFrame) -> DataFrame:
     return (
         complete.groupBy("main_alias", "load_table", "kt")
         .agg(best)
-        .select("main_alias", F.col("load_table").alias("table_name"), *[F.col(f"b.{c}").alias(c) for c in FEATURE_COLUMNS])
+        .select(
+            "main_alias",
+            F.col("load_table").alias("table_name"),
+            *[F.col(f"b.{c}").alias(c) for c in FEATURE_COLUMNS],
+        )
     )
 
 
@@ -112,7 +116,10 @@ def run_publish(
         "main_alias",
         "snapshot_path",
         F.when(loading, F.col("load_table")).alias("load_table"),
-        F.when(loading, F.coalesce(F.col("rows_loaded"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows_loaded"),
+        F.when(loading, F.coalesce(F.col("rows_loaded"), F.lit(0)))
+        .otherwise(F.lit(0))
+        .cast("long")
+        .alias("rows_loaded"),
         "status",
     )
 

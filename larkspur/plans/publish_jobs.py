@@ -189,7 +189,9 @@ def serving_vs_snapshot(serving_rows: DataFrame, feature_rows: DataFrame, listin
 def serving_vs_snapshot_check(spark: SparkSession, tables: str) -> DataFrame:
     """After a publish: does each alias's live table match its newest committed snapshot key by key?"""
     inputs = PublishInputs(spark, tables)
-    return serving_vs_snapshot(inputs.serving_rows, inputs.feature_rows, inputs.listing, inputs.targets, inputs.registry)
+    return serving_vs_snapshot(
+        inputs.serving_rows, inputs.feature_rows, inputs.listing, inputs.targets, inputs.registry
+    )
 
 
 def registry_of(reg: RegistryStore, alias: str) -> DataFrame:

@@ -164,9 +164,10 @@ def quarantine_invalid(spark: SparkSession, tables: str) -> DataFrame:
     raw = _source(spark, tables)
     judged = raw.withColumn("reason", quality.quarantine_reason())
     # One pass writes both tables: the reason is the partition of the split.
-    judged.withColumn("passed", F.col("reason").isNull()).write.mode("overwrite").partitionBy("passed").parquet(folder)
-    split = spark.read.parquet(folder)
-    return split.filter(~F.col("passed")).select(*raw.columns, "reason")
+    split = judged.withColumn("passed", F.col("reason").isNull())
+    split.write.mode("overwrite").partitionBy("passed").parquet(folder)
+    stored = spark.read.parquet(folder)
+    return stored.filter(~F.col("passed")).select(*raw.columns, "reason")
 
 
 def payload_chunks(spark: SparkSession, tables: str) -> DataFrame:

@@ -303,7 +303,9 @@ def snapshot_size_check(spark: SparkSession, tables: str) -> DataFrame:
 def serving_table_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Size, key repeats, freshness and role of every serving table."""
     return registry.serving_table_sizes(
-        read_table(spark, tables, "serving_rows"), read_table(spark, tables, "publish_targets"), _registry(spark, tables)
+        read_table(spark, tables, "serving_rows"),
+        read_table(spark, tables, "publish_targets"),
+        _registry(spark, tables),
     )
 
 

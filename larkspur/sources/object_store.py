@@ -70,7 +70,9 @@ def _local_form(store_root: str) -> str:
     return re.sub(r"^file:(//)?", "", store_root.rstrip("/"))
 
 
-def list_objects(spark: SparkSession, store_root: str, prefixes: Sequence[str], parallelism: int | None = None) -> DataFrame:
+def list_objects(
+    spark: SparkSession, store_root: str, prefixes: Sequence[str], parallelism: int | None = None
+) -> DataFrame:
     """Every object under ``<store_root>/<prefix>`` as ``object_key, etag, modified_at,
     size_bytes``, keys relative to ``store_root``. A local or Hadoop-style filesystem has no
     etag; the column is NULL there, and markers are judged by presence."""
@@ -100,7 +102,8 @@ def read_snapshots(spark: SparkSession, store_root: str, snapshot_paths: Sequenc
     """Feature rows of the named snapshot folders, tagged with ``snapshot_key``."""
     root = _local_form(store_root)
     if not snapshot_paths:
-        return spark.createDataFrame([], T.StructType([T.StructField("snapshot_key", T.StringType())] + FEATURES.fields))
+        tagged = T.StructType([T.StructField("snapshot_key", T.StringType())] + FEATURES.fields)
+        return spark.createDataFrame([], tagged)
     df = spark.read.schema(FEATURES).parquet(*[f"{root}/{p}" for p in snapshot_paths])
     folder = F.regexp_replace(F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1), "^file:(//)?", "")
     key = F.substring(folder, len(root) + 2, 1 << 30)

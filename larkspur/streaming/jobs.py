@@ -326,7 +326,9 @@ def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, st
             (F.col("step") == F.col("steps")) | (F.col("flips") & (F.col("step") == F.col("steps") - 1))
         ).select("main_alias", "snapshot_path", "table_name", F.col("committed_at").alias("loaded_at"))
         rows = rows_of_snapshots(feature_rows, last_loads)
-        collapsed = collapse_by_key(rows, ["table_name", "loaded_at"]).select(*FEATURE_COLUMNS, "loaded_at", "table_name")
+        collapsed = collapse_by_key(rows, ["table_name", "loaded_at"]).select(
+            *FEATURE_COLUMNS, "loaded_at", "table_name"
+        )
         store.replace_tables(collapsed, None)
 
         versions = steps.filter("flips").select(
