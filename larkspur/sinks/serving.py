@@ -65,11 +65,16 @@ class ServingStore:
 
     def replace_tables(self, rows: DataFrame, loaded_at: datetime | None) -> None:
         """Replace every table named in ``rows.table_name`` with its rows, in one job; tables
-        not named are untouched. With ``loaded_at`` None the rows carry their own."""
+        not named are untouched. With ``loaded_at`` None the rows carry their own.
+
+        Rows are rebalanced on the table name first, so each table is written by few tasks
+        (a large table split by adaptive execution) rather than one file per task and table.
+        """
         stamp = F.col("loaded_at") if loaded_at is None else F.lit(loaded_at).cast("timestamp")
         stamped = rows.select(*FEATURE_COLUMNS, stamp.alias("loaded_at"), "table_name")
         (
-            stamped.write.mode("overwrite")
+            stamped.hint("rebalance", "table_name")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("table_name")
             .parquet(self.root)

@@ -28,7 +28,9 @@ def write_snapshot(features: DataFrame, queue_folder: str, run_time: datetime) -
 
     The write replaces any earlier folder of the same name, including parts left by a stopped
     attempt. The output committer writes the ``_SUCCESS`` marker only after every data part is
-    committed, so readers that trust only committed snapshots never see a partial one.
+    committed, so readers that trust only committed snapshots never see a partial one. The
+    snapshot has one file per partition of the job's last stage, so the session's shuffle
+    partition count sizes its files.
     """
     path = snapshot_path(queue_folder, run_time)
     (
