@@ -33,7 +33,9 @@ class ServingStore:
 
     def create(self, rows: DataFrame) -> "ServingStore":
         """Start the store from rows of ``table_name`` plus the serving columns."""
-        rows.select(*SERVING_COLUMNS).write.mode("overwrite").partitionBy("table_name").parquet(self.root)
+        rows.select(*SERVING_COLUMNS).hint("rebalance", "table_name").write.mode("overwrite").partitionBy(
+            "table_name"
+        ).parquet(self.root)
         return self
 
     def read(self) -> DataFrame:
