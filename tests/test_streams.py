@@ -69,10 +69,19 @@ def test_hourly_counts_within_allowance(spark, small, scratch):
     run_in_two_goes(spark, paths, f"{scratch}/src", "source_records",
                     lambda s: sj.hourly_counts_stream(s, out, f"{out}-cp"))
     got = {r.hour_start: r.rows for r in sj.latest_per_key(sj.read_batches(spark, out, sj._HOURLY), ["hour_start"]).collect()}
-    everything = raw.filter(F.col("started_at").isNotNull()).groupBy(F.window("started_at", "1 hour").start.alias("h")).count()
-    for r in everything.collect():
-        assert got.get(r.h, 0) <= r["count"]
-    assert sum(got.values()) > 0
+    started = raw.filter(F.col("started_at").isNotNull())
+    # A row must be counted unless it starts over 2 hours before the latest start among rows
+    # ingested no later than it (the test data is small, so one ordered window is fine here).
+    seen = Window.orderBy("ingested_at").rangeBetween(Window.unboundedPreceding, 0)
+    judged = started.withColumn(
+        "must", F.col("started_at") >= F.max("started_at").over(seen) - F.expr("INTERVAL 2 HOURS")
+    )
+    bounds = judged.groupBy(F.window("started_at", "1 hour").start.alias("h")).agg(
+        F.count("*").alias("all_rows"), F.sum(F.col("must").cast("int")).alias("must_rows")
+    )
+    for r in bounds.collect():
+        assert r.must_rows <= got.get(r.h, 0) <= r.all_rows
+    assert set(got) <= {r.h for r in bounds.collect()}
 
 
 def test_download_status_and_commits_match_batch(spark, small, scratch):
