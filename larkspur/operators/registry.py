@@ -138,3 +138,58 @@ def serving_table_sizes(serving_rows: DataFrame, targets: DataFrame, registry: D
         "newest_loaded_at",
         role.alias("role"),
     )
+
+
+def publish_latency(registry: DataFrame, targets: DataFrame, committed: DataFrame) -> DataFrame:
+    """Per configured alias: how long its commits took to go live.
+
+    Each registry version of an alias is matched with the snapshot a publisher would have
+    picked then: the newest commit of the alias's queue at or before the version's time (as
+    of join, ties to the greater path). One ordered pass per queue over the union of its
+    commits and versions does the match. Output: publishes (versions with a match), mean and
+    largest delay in seconds, and the snapshot behind the newest version.
+    """
+    from larkspur.operators.manifest import queue_of_target
+
+    queues = targets.select("main_alias", queue_of_target(F.col("queue_folder")).alias("queue_folder"))
+    versions = (
+        registry.select("main_alias", "version", "updated_at")
+        .distinct()
+        .join(queues, "main_alias")
+        .select(
+            "queue_folder", "main_alias", "version",
+            F.col("updated_at").alias("at"), F.lit(1).alias("kind"),
+            F.lit(None).cast("string").alias("snapshot_path"),
+        )
+    )
+    commits = committed.select(
+        "queue_folder", F.lit(None).cast("string").alias("main_alias"), F.lit(None).cast("long").alias("version"),
+        F.col("committed_at").alias("at"), F.lit(0).alias("kind"), "snapshot_path",
+    )
+    # Commits sort before versions at the same instant; among equal commit times the greater
+    # path comes last, so it is the one carried forward.
+    so_far = Window.partitionBy("queue_folder").orderBy("at", "kind", "snapshot_path").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    carried = commits.unionByName(versions).select(
+        "*",
+        F.last("snapshot_path", ignorenulls=True).over(so_far).alias("live_snapshot"),
+        F.last(F.when(F.col("kind") == 0, F.col("at")), ignorenulls=True).over(so_far).alias("live_committed_at"),
+    )
+    matched = carried.filter((F.col("kind") == 1) & F.col("live_snapshot").isNotNull()).withColumn(
+        "delay", F.unix_micros("at") - F.unix_micros("live_committed_at")
+    )
+    newest = F.max(F.struct("version", "live_snapshot")).alias("newest")
+    per_alias = matched.groupBy("main_alias").agg(
+        F.count("*").alias("publishes"),
+        (F.avg("delay") / 1e6).alias("mean_latency_seconds"),
+        (F.max("delay") / 1e6).alias("max_latency_seconds"),
+        newest,
+    )
+    return targets.select("main_alias").join(per_alias, "main_alias", "left").select(
+        "main_alias",
+        F.coalesce("publishes", F.lit(0)).cast("long").alias("publishes"),
+        "mean_latency_seconds",
+        "max_latency_seconds",
+        F.col("newest.live_snapshot").alias("last_snapshot_path"),
+    )

@@ -335,3 +335,39 @@ SELECT s.table_name, count(*) AS rows,
     WHEN s.table_name IN (SELECT n FROM cur WHERE n IS NOT NULL) THEN 'standby' ELSE 'unregistered' END AS role
 FROM serving_rows s GROUP BY s.table_name
 """
+
+
+def publish_latency_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per alias: publishes, mean and largest delay from a snapshot's commit to the registry
+    version that made it live, and the snapshot behind the newest version."""
+    return registry.publish_latency(
+        _registry(spark, tables), read_table(spark, tables, "publish_targets"),
+        manifest.committed_snapshots(_listing(spark, tables)),
+    )
+
+
+PUBLISH_LATENCY_SQL = (
+    "WITH " + _COMMITTED_CTE + """,
+versions AS (
+  SELECT DISTINCT r.main_alias, r.version, r.updated_at, regexp_replace(t.queue_folder, '/$', '') AS queue
+  FROM alias_registry r JOIN publish_targets t USING (main_alias)
+),
+matched AS (
+  SELECT v.main_alias, v.version, v.updated_at,
+    (SELECT arg_max(c.snapshot_path, (c.committed_at, c.snapshot_path)) FROM committed c
+      WHERE c.queue_folder = v.queue AND c.committed_at <= v.updated_at) AS snap,
+    (SELECT max(c.committed_at) FROM committed c
+      WHERE c.queue_folder = v.queue AND c.committed_at <= v.updated_at) AS committed_at
+  FROM versions v
+),
+per_alias AS (
+  SELECT main_alias, count(*) AS publishes,
+    avg(epoch_us(updated_at) - epoch_us(committed_at)) / 1e6 AS mean_latency_seconds,
+    max(epoch_us(updated_at) - epoch_us(committed_at)) / 1e6 AS max_latency_seconds,
+    arg_max(snap, version) AS last_snapshot_path
+  FROM matched WHERE snap IS NOT NULL GROUP BY main_alias
+)
+SELECT t.main_alias, coalesce(p.publishes, 0) AS publishes, p.mean_latency_seconds, p.max_latency_seconds,
+  p.last_snapshot_path
+FROM publish_targets t LEFT JOIN per_alias p USING (main_alias)"""
+)
