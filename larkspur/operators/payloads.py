@@ -91,6 +91,7 @@ def write_request_files(chunks: DataFrame, folder: str) -> DataFrame:
     ``request_id, file`` (eagerly written). A retried task writes its own attempt file and
     moves it into place, so a lost executor leaves no partial file under the final name.
     """
+    workspace.shared_folder(chunks.sparkSession)
     kept = (
         chunks.filter(chunk_kept(F.col("payload")))
         .select("request_id", "chunk_no", "payload")

@@ -19,6 +19,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur import workspace
 from larkspur.operators.manifest import committed_snapshots, newest_committed_snapshot, queue_of_target
 from larkspur.operators.registry import flip_rows, live_tables, resolve_alias
 from larkspur.operators.snapshots import key_tuple, missing_key_columns, rows_of_snapshots, targets_with_snapshot
@@ -91,6 +92,7 @@ def run_publish(
     describe the state the run started from. Failing targets change nothing; the others are
     loaded in one job; flips are appended only after that job has committed.
     """
+    workspace.shared_folder(spark)
     plan = publish_plan(listing, targets, registry.read(), snapshots).checkpoint(eager=True)
     rows = collapsed_load_rows(feature_rows, plan)
     counts = rows.groupBy("main_alias").agg(F.count("*").alias("rows_loaded")).checkpoint(eager=True)

@@ -78,6 +78,7 @@ def list_objects(
     etag; the column is NULL there, and markers are judged by presence."""
     root = _local_form(store_root)
     n = parallelism or workspace.partitions(spark)
+    workspace.shared_folder(spark)
     starts = spark.createDataFrame([(root, f"{root}/{p.strip('/')}") for p in prefixes], "root string, path string")
     children = starts.repartition(max(1, min(len(prefixes), n))).mapInArrow(_lister(False), _ENTRY)
     children = children.checkpoint(eager=True)

@@ -296,6 +296,7 @@ def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, st
     from larkspur.operators.snapshots import collapse_by_key, rows_of_snapshots
     from larkspur.schemas import REGISTRY_COLUMNS
 
+    workspace.shared_folder(stream.sparkSession)
     single_key = targets.filter(F.col("key_columns") == F.array(F.lit("item_key"))).withColumn(
         "queue", queue_of_target(F.col("queue_folder"))
     )

@@ -14,11 +14,16 @@ from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared folder, from ``spark.checkpoint.dir``."""
+    """The session's shared folder, from ``spark.checkpoint.dir``; also the folder that
+    ``DataFrame.checkpoint()`` writes to."""
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
-        return folder.rstrip("/")
+        # Set on the session after the context started: hand it to the context as well.
+        sc.setCheckpointDir(folder)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
