@@ -242,23 +242,40 @@ def stream_committed_snapshots(spark: SparkSession, tables: str) -> DataFrame:
 _USER_FEATURES = T.StructType([T.StructField("user_id", T.LongType())] + schemas.FEATURES.fields)
 
 
+# Buckets of users in the stored cohort; a batch reads only the buckets of users it touched.
+USER_BUCKETS = 256
+
+
 def feature_stream(stream: DataFrame, folder: str, checkpoint: str) -> None:
     """Keep per-user features current: each batch adds its cleaned cohort rows to the cohort
     kept so far and recomputes the features of the users it touched, over all their rows.
-    The newest batch's features of a user replace the earlier ones."""
+    The newest batch's features of a user replace the earlier ones.
+
+    The stored cohort is partitioned by batch and by a hash bucket of the user; a batch reads
+    only the buckets of the users it touched (at most ``USER_BUCKETS`` numbers reach the
+    driver, as a partition filter).
+    """
     spark = stream.sparkSession
     cohort_dir, features_dir = f"{folder}/cohort", f"{folder}/features"
-    cohort_schema = None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        nonlocal cohort_schema
         rows = labelled_cohort(clean_source(batch))
-        cohort_schema = rows.schema
-        write_batch(rows, cohort_dir, batch_id)
-        stored = read_batches(spark, cohort_dir, rows.schema)
-        touched = stored.filter(F.col("batch") == batch_id).select(F.col("user_id").alias("_touched")).distinct()
-        so_far = stored.filter(F.col("batch") <= batch_id).drop("batch")
-        affected = so_far.join(touched, F.col("user_id").eqNullSafe(F.col("_touched")), "left_semi")
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
+        rows.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{cohort_dir}/batch={batch_id}"
+        )
+        full = T.StructType(
+            rows.schema.fields
+            + [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())]
+        )
+        stored = spark.read.schema(full).option("basePath", cohort_dir).parquet(cohort_dir)
+        this_batch = stored.filter(F.col("batch") == batch_id)
+        buckets = [r.bucket for r in this_batch.select("bucket").distinct().collect()]
+        touched = this_batch.select(F.col("user_id").alias("_touched")).distinct()
+        so_far = stored.filter((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets))
+        affected = so_far.join(touched, F.col("user_id").eqNullSafe(F.col("_touched")), "left_semi").drop(
+            "batch", "bucket"
+        )
         write_batch(feature_frame(affected, keep=("user_id",)), features_dir, batch_id)
 
     run_to_end(stream, handle, checkpoint)
