@@ -20,6 +20,16 @@ from larkspur.schemas import ALIAS_REGISTRY, FEATURE_COLUMNS, REGISTRY_COLUMNS,
 
 _VALUE_COLUMNS = [c for c in SERVING_COLUMNS if c != "table_name"]
 
+# Characters Spark percent-escapes in partition folder names (control characters, then these):
+# " # % ' * / : = ? \ DEL { [ ] ^
+_ESCAPED = set(map(chr, range(0x01, 0x20))) | set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def partition_folder_name(value: str) -> str:
+    """``value`` escaped as Spark writes it in a partition folder name, so folders written
+    here and by ``partitionBy`` agree."""
+    return "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in value)
+
 
 class ServingStore:
     """Serving tables under ``root``: ``<root>/table_name=<name>/part-*.parquet``."""
@@ -29,7 +39,8 @@ class ServingStore:
         self.root = root.rstrip("/")
 
     def table_folder(self, table: str) -> str:
-        return f"{self.root}/table_name={table}"
+        """The partition folder of ``table``."""
+        return f"{self.root}/table_name={partition_folder_name(table)}"
 
     def create(self, rows: DataFrame) -> "ServingStore":
         """Start the store from rows of ``table_name`` plus the serving columns."""

@@ -173,3 +173,17 @@ def test_cache_and_raw_give_same_rows(spark, tables, scratch):
     cached = source_or_cache(spark, tables, cache, use_cache=True)
     fresh = source_or_cache(spark, tables, None, use_cache=False)
     assert cached.exceptAll(fresh).count() == 0 and fresh.exceptAll(cached).count() == 0
+
+
+def test_table_names_with_special_characters(spark, scratch):
+    # A made-up table name holding characters Spark escapes in partition folders.
+    odd = "odd/name=1%"
+    serving = spark.createDataFrame([(odd, 7, 7, 7.0, 7, 7.0, "1", T0)], schemas.SERVING_ROWS)
+    store = ServingStore(spark, f"{scratch}/serving").create(serving)
+    assert table_keys(store, odd) == [7]
+    store.truncate(odd)
+    assert table_keys(store, odd) == []
+    rows = spark.createDataFrame([(1, 1, 1.0, 0, 1.0, "1")], "item_key long, end_month int, duration_hours double, prior_count long, running_min double, kind_present string")
+    store.append(odd, rows, RUN)
+    assert table_keys(store, odd) == [1]
+    assert [r.table_name for r in store.read().collect()] == [odd]
