@@ -106,6 +106,10 @@ def read_snapshots(spark: SparkSession, store_root: str, snapshot_paths: Sequenc
         tagged = T.StructType([T.StructField("snapshot_key", T.StringType())] + FEATURES.fields)
         return spark.createDataFrame([], tagged)
     df = spark.read.schema(FEATURES).parquet(*[f"{root}/{p}" for p in snapshot_paths])
-    folder = F.regexp_replace(F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1), "^file:(//)?", "")
+    # The file path is a URI: drop the local scheme and undo percent-encoding (a literal '+'
+    # is protected first, as URL decoding would turn it into a space).
+    parent = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
+    encoded = F.regexp_replace(parent, "^file:(//)?", "")
+    folder = F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
     key = F.substring(folder, len(root) + 2, 1 << 30)
     return df.select(key.alias("snapshot_key"), *FEATURE_COLUMNS)

@@ -44,3 +44,13 @@ def test_newest_committed_snapshot_from_real_folders(spark, scratch):
     assert sorted(r.item_key for r in rows.collect()) == [10, 11]
     assert rows.select("snapshot_key").distinct().first()[0] == newest.snapshot_path
     assert rows.filter(F.col("snapshot_key") != newest.snapshot_path).count() == 0
+
+
+def test_store_root_with_space_and_plus(spark, scratch):
+    root = os.path.join(scratch, "a store+x")
+    path = write_snapshot(features(spark, 5), os.path.join(root, "q"), datetime(2025, 3, 3, tzinfo=timezone.utc))
+    listing = marker_listing(list_objects(spark, root, ["q"], parallelism=2))
+    newest = newest_committed_snapshot(committed_snapshots(listing)).first()
+    assert newest.snapshot_path == "q/20250303-000000.parquet" and os.path.isdir(path)
+    rows = read_snapshots(spark, root, [newest.snapshot_path]).collect()
+    assert {r.snapshot_key for r in rows} == {newest.snapshot_path}
