@@ -35,6 +35,8 @@ def _arrow_matches(spark_type: T.DataType, arrow_type: pa.DataType) -> bool:
     if isinstance(spark_type, T.BinaryType):
         return pa.types.is_binary(arrow_type) or pa.types.is_large_binary(arrow_type)
     if isinstance(spark_type, T.TimestampType):
+        # An instant: UTC-adjusted in the footer (INT96, the other instant encoding, is
+        # recognised from the physical type by the caller).
         return pa.types.is_timestamp(arrow_type) and arrow_type.tz is not None
     if isinstance(spark_type, T.ArrayType):
         return (pa.types.is_list(arrow_type) or pa.types.is_large_list(arrow_type)) and _arrow_matches(
@@ -55,15 +57,24 @@ def _footer_checker(expected: T.StructType):
             for uri in batch.column("file").to_pylist():
                 fs, path = arrow_filesystem(uri)
                 with fs.open_input_file(path) as handle:
-                    schema = pq.read_schema(handle)
+                    footer = pq.ParquetFile(handle)
+                    schema = footer.schema_arrow
+                    physical = {
+                        footer.schema.column(i).path: footer.schema.column(i).physical_type
+                        for i in range(len(footer.schema))
+                    }
                 for field in expected.fields:
                     idx = schema.get_field_index(field.name)
                     if idx < 0:
                         files.append(uri)
                         problems.append(f"missing column {field.name}")
-                    elif not _arrow_matches(field.dataType, schema.field(idx).type):
+                        continue
+                    arrow_type = schema.field(idx).type
+                    legacy_instant = physical.get(field.name) == "INT96"
+                    if not (_arrow_matches(field.dataType, arrow_type) or legacy_instant and
+                            isinstance(field.dataType, T.TimestampType)):
                         files.append(uri)
-                        problems.append(f"column {field.name} has type {schema.field(idx).type}")
+                        problems.append(f"column {field.name} has type {arrow_type}")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(files, pa.string()), pa.array(problems, pa.string())], names=["file", "problem"]
             )

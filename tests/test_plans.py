@@ -49,3 +49,23 @@ def test_source_read_rejects_other_types(spark, tables, scratch):
         assert "deleted" in str(err)
     else:
         raise AssertionError("a file with another column type was accepted")
+
+
+def test_source_read_accepts_spark_written_files(spark, tables, scratch):
+    copy = os.path.join(scratch, "source_records.parquet")
+    read_source_records(spark, tables).write.parquet(copy)
+    assert read_source_records(spark, scratch).count() == read_source_records(spark, tables).count()
+
+
+def test_source_read_rejects_local_time_stamps(spark, tables, scratch):
+    from pyspark.sql import functions as F
+
+    bad = os.path.join(scratch, "source_records.parquet")
+    source = read_source_records(spark, tables)
+    source.withColumn("ended_at", F.col("ended_at").cast("timestamp_ntz")).write.parquet(bad)
+    try:
+        read_source_records(spark, scratch)
+    except ValueError as err:
+        assert "ended_at" in str(err)
+    else:
+        raise AssertionError("a file with local date-times was accepted as instants")
