@@ -22,15 +22,21 @@ from larkspur.schemas import FEATURE_COLUMNS
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` found in ``folder`` (``<name>.parquet``, or
-    parts under ``<name>/``), a few files per micro-batch, in file order."""
-    return (
+    """Stream table ``name`` of ``folder`` a few files per micro-batch, in file order: the parts
+    of a ``<name>.parquet`` folder, or ``<name>*.parquet`` files lying in ``folder`` itself."""
+    import pyarrow.fs as pafs
+
+    from larkspur._executor import arrow_filesystem
+
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    fs, path = arrow_filesystem(table)
+    reader = (
         spark.readStream.schema(schemas.TABLES[name])
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("recursiveFileLookup", "true")
-        .parquet(folder)
     )
+    if fs.get_file_info(path).type == pafs.FileType.Directory:
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,

@@ -102,3 +102,11 @@ def test_download_status_and_commits_match_batch(spark, small, scratch):
     assert announced.count() == announced.select("snapshot_path").distinct().count()
     final = store_jobs.committed_snapshots(spark, small)
     assert sorted_rows(announced.drop("batch")) == sorted_rows(final)
+
+
+def test_stream_reads_spark_written_table(spark, small, scratch):
+    copy = os.path.join(scratch, "payload_chunks.parquet")
+    read_table(spark, small, "payload_chunks").repartition(3).write.parquet(copy)
+    out = f"{scratch}/status"
+    sj.download_status_stream(sj.table_stream(spark, scratch, "payload_chunks"), out, f"{out}-cp")
+    assert sorted_rows(sj.download_status(spark, out)) == sorted_rows(payload_jobs.filter_payloads(spark, small))
