@@ -128,9 +128,12 @@ def read_deduped(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    import pyarrow.fs as pafs
+
+    from larkspur._executor import arrow_filesystem
+
+    fs, local = arrow_filesystem(path)
+    return fs.get_file_info(local).type != pafs.FileType.NotFound
 
 
 def stream_dedupe_records(spark: SparkSession, tables: str) -> DataFrame:
