@@ -92,7 +92,8 @@ def dedupe_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
     (``min`` of the row ordered by ingestion time, then arrival), so no history is rescanned.
     Every row is stamped with its micro-batch's timestamp (``current_timestamp()`` is fixed per
     batch and kept in the offset log, so a replay sees the same value); an updated id is
-    emitted only when its winning row arrived in the batch being written.
+    emitted only when its winning row arrived in the batch being written. Batch timestamps are
+    in milliseconds and a micro-batch takes far longer than one, so batches never share one.
     """
     cols = schemas.SOURCE_COLUMNS
     others = [c for c in cols if c not in ("rec_id", "ingested_at")]
