@@ -40,14 +40,24 @@ def utc_hour_start(ts: Column) -> Column:
 
 
 def utc_text(ts: Column) -> Column:
-    """'YYYY-MM-DD HH:MM:SS' in UTC, plus '.ffffff' only when the fraction is non-zero."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
-    return F.when(ts.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(
-            F.date_format(wall, "yyyy-MM-dd HH:mm:ss"),
-            F.when(micros == 0, F.lit("")).otherwise(
-                F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
-            ),
-        )
+    """'YYYY-MM-DD HH:MM:SS' in UTC, plus '.ffffff' only when the fraction is non-zero.
+
+    Built from epoch arithmetic, so neither the session zone nor a later change of it can
+    shift the text.
+    """
+    seconds = F.unix_seconds(ts)
+    day = utc_date(ts).cast("string")
+    of_day = F.pmod(seconds, F.lit(_SECONDS_PER_DAY))
+
+    def two_digits(value: Column) -> Column:
+        return F.lpad(value.cast("int").cast("string"), 2, "0")
+
+    clock = F.concat_ws(
+        ":",
+        two_digits(F.floor(of_day / F.lit(_SECONDS_PER_HOUR))),
+        two_digits(F.pmod(F.floor(of_day / F.lit(60)), F.lit(60))),
+        two_digits(F.pmod(of_day, F.lit(60))),
     )
+    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
+    fraction = F.when(micros == 0, F.lit("")).otherwise(F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
+    return F.when(ts.isNotNull(), F.concat(day, F.lit(" "), clock, fraction))

@@ -212,3 +212,17 @@ def test_functions_agree_under_both_ansi_modes(spark, ansi):
         assert medians[0] == 1.5 and math.isnan(medians[1]) and medians[2] is None
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_utc_text_survives_zone_change_and_old_dates(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        df = spark.createDataFrame(
+            [(datetime(2025, 3, 31, 23, 30, 1, 5, tzinfo=timezone.utc),), (datetime(1969, 12, 31, 23, 59, 59, tzinfo=timezone.utc),)],
+            "t timestamp",
+        ).select(utc_text(F.col("t")).alias("text"))
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert [r.text for r in df.collect()] == ["2025-03-31 23:30:01.000005", "1969-12-31 23:59:59"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
