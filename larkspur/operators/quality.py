@@ -42,6 +42,9 @@ def _canonical_text(col: Column, data_type: T.DataType) -> Column:
     (NaN is one value, -0.0 equals 0.0); NULL stays NULL."""
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         return F.when(col == 0, F.lit("0.0")).otherwise(col.cast("string"))
+    if isinstance(data_type, T.TimestampType):
+        # The instant itself: local text would merge the two readings of a repeated DST hour.
+        return F.unix_micros(col).cast("string")
     if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
         return F.to_json(col)
     if isinstance(data_type, T.BinaryType):

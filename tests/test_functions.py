@@ -226,3 +226,19 @@ def test_utc_text_survives_zone_change_and_old_dates(spark):
         assert [r.text for r in df.collect()] == ["2025-03-31 23:30:01.000005", "1969-12-31 23:59:59"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_profile_counts_instants_not_local_text(spark):
+    from larkspur.operators.quality import profile_columns
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 05:30 and 06:30 UTC are both 01:30 local on the night clocks go back.
+        df = spark.createDataFrame(
+            [(datetime(2025, 11, 2, 5, 30, tzinfo=timezone.utc),), (datetime(2025, 11, 2, 6, 30, tzinfo=timezone.utc),)],
+            "t timestamp",
+        )
+        assert profile_columns(df).first().distinct_values == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
