@@ -85,3 +85,18 @@ def test_window_edge_table(spark):
         for r in with_history(df, tie_breakers=("row_id",), num_partitions=3).collect()
     }
     assert got == {1: (2, 2.0), 2: (0, 0.0), 3: (0, 2.0), 4: (1, 2.0), 5: (0, -1.0), 6: (0, 7.0)}
+
+
+def test_history_across_small_arrow_batches(spark):
+    df = spark.createDataFrame(skewed_rows(1200, seed=11), "rec_id long, user_id long, amount double, item_key long")
+    expected = as_map(brute_force(df).collect())
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for size in ("1", "7", "64"):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+            got = with_history(df, tie_breakers=("rec_id",), num_partitions=5).select(
+                "rec_id", "prior_count", "running_min"
+            )
+            assert as_map(got.collect()) == expected, size
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
