@@ -87,11 +87,11 @@ def write_backfill(
     partition alone. Returns the staged rows (``run_time`` plus features) and the folders."""
     queue = f"{folder}/feature-queue"
     staged = f"{folder}/stage"
-    all_runs = backfill_frame(raw, run_times)
-    all_runs.withColumn("run_key", F.unix_micros("run_time")).drop("run_time").write.mode(
-        "overwrite"
-    ).partitionBy("run_key").parquet(staged)
-    stage = spark.read.parquet(staged).withColumn("run_time", F.timestamp_micros("run_key"))
+    all_runs = backfill_frame(raw, run_times).withColumn("run_key", F.unix_micros("run_time")).drop("run_time")
+    all_runs.write.mode("overwrite").partitionBy("run_key").parquet(staged)
+    # Declared schema: partition values are not left to type inference.
+    stage = spark.read.schema(all_runs.schema).option("basePath", staged).parquet(staged)
+    stage = stage.withColumn("run_time", F.timestamp_micros("run_key"))
 
     def write_run(t: datetime) -> str:
         return write_snapshot(stage.filter(F.col("run_key") == int(t.timestamp() * 1_000_000)), queue, t)

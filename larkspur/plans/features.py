@@ -22,7 +22,7 @@ from larkspur.operators.cleaning import (
     label_by_value_sets,
 )
 from larkspur.operators.history import with_history
-from larkspur.schemas import FEATURE_COLUMNS
+from larkspur.schemas import FEATURE_COLUMNS, FEATURES
 from larkspur.sinks.snapshots import write_snapshot
 from larkspur.sources import read_source_records
 
@@ -111,7 +111,7 @@ def run_prepare(
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The six feature columns of the snapshot folder at ``path``."""
-    return spark.read.parquet(path).select(*FEATURE_COLUMNS)
+    return spark.read.schema(FEATURES).parquet(path).select(*FEATURE_COLUMNS)
 
 
 def load_source(spark: SparkSession, tables: str) -> DataFrame:

@@ -166,7 +166,8 @@ def quarantine_invalid(spark: SparkSession, tables: str) -> DataFrame:
     # One pass writes both tables: the reason is the partition of the split.
     split = judged.withColumn("passed", F.col("reason").isNull())
     split.write.mode("overwrite").partitionBy("passed").parquet(folder)
-    stored = spark.read.parquet(folder)
+    # Declared schema: partition values are not left to type inference.
+    stored = spark.read.schema(split.schema).option("basePath", folder).parquet(folder)
     return stored.filter(~F.col("passed")).select(*raw.columns, "reason")
 
 
