@@ -105,3 +105,19 @@ def test_publish_on_commit_applies_every_commit(spark, scratch):
     assert live == {1: 2, 2: 2}
     standby = {r.item_key: r.end_month for r in store.read_table("A_blue").collect()}
     assert standby == {1: 1, 2: 1}
+
+
+def test_purge_reports_and_keeps_other_keys(spark):
+    from larkspur.operators.manifest import listing_after_purge, purge_report
+
+    at = datetime(2025, 3, 3, tzinfo=timezone.utc)
+    listing = spark.createDataFrame(
+        [("q/a.parquet/_temporary/0/p", '"e"', at, 1), ("q/a.parquet/_temporary/0/p", '"e"', at, 1),
+         ("q/a.parquet/part-0", '"f"', at, 2), ("q/b.parquet/_SUCCESS", "", at, 0)],
+        schemas.OBJECT_LISTING,
+    )
+    keys = spark.createDataFrame([("q/a.parquet/_temporary/0/p",), ("q/missing",), ("q/missing",)], "object_key string")
+    report = {r.object_key: r.found for r in purge_report(listing, keys).collect()}
+    assert report == {"q/a.parquet/_temporary/0/p": True, "q/missing": False}
+    left = sorted(tuple(r) for r in listing_after_purge(listing, keys).collect())
+    assert left == sorted(tuple(r) for r in listing.collect() if r.object_key != "q/a.parquet/_temporary/0/p")
