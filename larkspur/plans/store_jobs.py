@@ -371,3 +371,32 @@ SELECT t.main_alias, coalesce(p.publishes, 0) AS publishes, p.mean_latency_secon
   p.last_snapshot_path
 FROM publish_targets t LEFT JOIN per_alias p USING (main_alias)"""
 )
+_KEY_TEXT = """list_transform(list_filter(t.key_columns, lambda k: list_contains(['item_key', 'end_month',
+    'duration_hours', 'prior_count', 'running_min', 'kind_present'], k)), lambda k:
+    CASE k WHEN 'item_key' THEN f.item_key::VARCHAR WHEN 'end_month' THEN f.end_month::VARCHAR
+      WHEN 'duration_hours' THEN f.duration_hours::VARCHAR WHEN 'prior_count' THEN f.prior_count::VARCHAR
+      WHEN 'running_min' THEN f.running_min::VARCHAR ELSE f.kind_present END)"""
+SNAPSHOT_KEY_CHECK_SQL = (
+    "WITH " + _COMMITTED_CTE + "," + _NEWEST_CTE + f""",
+tupled AS (
+  SELECT t.main_alias, {_KEY_TEXT} AS kt
+  FROM targeted t JOIN feature_rows f ON f.snapshot_key = t.snapshot_path
+),
+per_key AS (
+  SELECT main_alias, kt, count(*) AS n, list_contains(list_transform(kt, lambda x: x IS NULL), true) AS has_null
+  FROM tupled GROUP BY ALL
+),
+per_alias AS (
+  SELECT main_alias, sum(n) AS rows, sum(CASE WHEN has_null THEN n ELSE 0 END) AS null_keys,
+    count(*) FILTER (WHERE NOT has_null AND n > 1) AS duplicate_keys
+  FROM per_key GROUP BY main_alias
+)
+SELECT t.main_alias, t.snapshot_path, coalesce(p.rows, 0)::BIGINT AS rows,
+  list_filter(t.key_columns, lambda k: NOT list_contains(['item_key', 'end_month', 'duration_hours',
+    'prior_count', 'running_min', 'kind_present'], k)) AS missing_keys,
+  coalesce(p.null_keys, 0)::BIGINT AS null_keys, coalesce(p.duplicate_keys, 0)::BIGINT AS duplicate_keys,
+  len(list_filter(t.key_columns, lambda k: NOT list_contains(['item_key', 'end_month', 'duration_hours',
+    'prior_count', 'running_min', 'kind_present'], k))) = 0 AS ok
+FROM targeted t LEFT JOIN per_alias p USING (main_alias)
+WHERE t.snapshot_path IS NOT NULL"""
+)

@@ -47,6 +47,7 @@ CASES = {
     "purge_stale": (store_jobs.purge_stale_snapshots, store_jobs.PURGE_STALE_SQL),
     "scan_latest": (store_jobs.scan_latest_snapshot, store_jobs.SCAN_LATEST_SQL),
     "diff": (store_jobs.snapshot_diff, store_jobs.SNAPSHOT_DIFF_SQL),
+    "key_check": (store_jobs.snapshot_key_check, store_jobs.SNAPSHOT_KEY_CHECK_SQL),
     "summary": (store_jobs.feature_summary, store_jobs.FEATURE_SUMMARY_SQL),
     "current_registry": (store_jobs.current_registry, store_jobs.CURRENT_REGISTRY_SQL),
     "resolve": (store_jobs.resolve_alias, store_jobs.RESOLVE_ALIAS_SQL),
