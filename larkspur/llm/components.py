@@ -13,7 +13,8 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
         near = links.select(F.col("a").alias("u"), F.col("b").alias("v")).union(links.select("b", "a"))
     else:
         near = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    least = near.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    # Written out, so that the join below deals its rows anew and can split a node with many links.
+    least = near.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")).checkpoint()
     moved = near.join(least, "u")
     if larger:
         return moved.filter("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))

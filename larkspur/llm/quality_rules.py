@@ -138,22 +138,24 @@ def _estimates(rows: DataFrame, keys: list[str], floors: list[float], widen: flo
 def covariance_core(rows: DataFrame, group: str, floors: list[float]) -> DataFrame:
     """Minimum-covariance-determinant estimate of x0.. per value of ``group``.
 
-    Two starts (coordinate medians with their median deviations, and the plain mean and
+    Two starts (coordinate medians with the spread of the middle half, and the plain mean and
     covariance) go through the same concentration steps; the one that ends with the smaller
     determinant wins. Returns group, m0.. (centre) and l00.. (Cholesky factor).
     """
     p = len(floors)
     # Quantiles of the core's distances would shrink its covariance; this restores the scale.
     widen = CORE / _chi2_cdf(p + 2, distance_limit(p, 1 - CORE))
-    medians = rows.groupBy(group).agg(*(F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m{i}") for i in range(p)))
-    spread = rows.join(medians, group).groupBy(group).agg(
-        *(F.first(f"m{i}").alias(f"m{i}") for i in range(p)),
-        *(F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m{i}")), 0.5, 1000).alias(f"s{i}") for i in range(p)),
+    quartiles = (F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(p))
+    spread = rows.groupBy(group).agg(*quartiles)
+    spread = spread.select(
+        group,
+        *(F.col(f"q{i}")[1].alias(f"m{i}") for i in range(p)),
+        *((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]).alias(f"s{i}") for i in range(p)),
     )
     columns = [f"m{i}" for i in range(p)] + [f"l{i}{j}" for i in range(p) for j in range(i + 1)]
     for i in range(p):
         for j in range(i + 1):
-            wide = F.greatest(1.4826 * F.col(f"s{i}"), F.lit(floors[i])) if i == j else F.lit(0.0)
+            wide = F.greatest(F.col(f"s{i}") / 1.349, F.lit(floors[i])) if i == j else F.lit(0.0)
             spread = spread.withColumn(f"l{i}{j}", wide)
     plain = _estimates(rows, [group], floors, 1.0)
     model = (

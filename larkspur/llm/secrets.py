@@ -46,7 +46,7 @@ ALLOWED = (
 SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
-def _spans(text: Column, pattern: str, kind: str, needs: Column = F.lit(True), valid=None) -> Column:
+def _spans(text: Column, pattern: str, kind: str, needs: Column | None = None, valid=None) -> Column:
     """Spans of all matches of ``pattern``, leftmost first; ``valid`` judges a match. ``needs`` is
     true for every text with a match and cheaper to test."""
     empty = F.array().cast(SPANS)
@@ -66,6 +66,7 @@ def _spans(text: Column, pattern: str, kind: str, needs: Column = F.lit(True), v
 
         return F.when(F.size(found) == 0, empty).otherwise(bind(F.split(text, pattern), located_between))
 
+    needs = F.lit(True) if needs is None else needs
     spans = F.when(needs, bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)).otherwise(empty)
     return F.filter(spans, lambda s: valid(s["value"])) if valid else spans
 
