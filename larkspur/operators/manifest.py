@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.operators.joins import broadcast_if_small
 
 MARKER_SUFFIX = "/_SUCCESS"
 TEMPORARY_PART = "/_temporary/"
@@ -116,7 +115,7 @@ def objects_under_prefixes(listing: DataFrame, prefixes: DataFrame) -> DataFrame
     """``prefix`` plus the latest record of every distinct key beginning with it."""
     latest = latest_records(listing)
     exploded = latest.withColumn("prefix", F.explode(ancestor_folders(F.col("object_key"), True)))
-    return exploded.join(broadcast_if_small(prefixes), "prefix").select(
+    return exploded.join(prefixes, "prefix").select(
         "prefix", "object_key", "etag", "modified_at", "size_bytes"
     )
 
@@ -193,6 +192,6 @@ def stale_snapshot_objects(
     doomed = superseded.unionByName(abandoned)
     keys = listing.select("object_key").distinct()
     exploded = keys.withColumn("snapshot_path", F.explode(ancestor_folders(F.col("object_key"), False)))
-    matched = exploded.join(broadcast_if_small(doomed), "snapshot_path")
+    matched = exploded.join(doomed, "snapshot_path")
     pick = F.min(F.struct("priority", "snapshot_path", "reason")).alias("p")
     return matched.groupBy("object_key").agg(pick).select("object_key", "p.snapshot_path", "p.reason")

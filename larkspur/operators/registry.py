@@ -57,12 +57,6 @@ def flip_rows(resolved: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def registry_after_flip(registry: DataFrame, targets: DataFrame, run_time: datetime) -> DataFrame:
-    """The whole registry once the due flips are appended, copies collapsed."""
-    added = flip_rows(resolve_alias(targets, registry), run_time)
-    return registry.select(*REGISTRY_COLUMNS).distinct().unionByName(added)
-
-
 def alias_flip_history(registry: DataFrame) -> DataFrame:
     """Per alias: versions, flips (versions whose working table differs from the previous
     version's), whether every version is in place, and the first and last update."""

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.operators.joins import broadcast_if_small
 from larkspur.operators.manifest import newest_committed_snapshot, queue_of_target
 from larkspur.operators.ordered import ordered_scan
 from larkspur.schemas import FEATURE_COLUMNS, FEATURE_VALUE_COLUMNS
@@ -30,9 +29,15 @@ def targets_with_snapshot(targets: DataFrame, committed: DataFrame) -> DataFrame
 
 def rows_of_snapshots(feature_rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """Feature rows of the snapshots named in ``chosen.snapshot_path`` (other columns of
-    ``chosen`` are carried along), joined on the snapshot key."""
-    picked = broadcast_if_small(chosen.filter(F.col("snapshot_path").isNotNull()))
-    return feature_rows.join(picked, feature_rows["snapshot_key"] == picked["snapshot_path"])
+    ``chosen`` are carried along).
+
+    ``chosen`` has a row or two per configured alias, so it is brought to the driver: the scan
+    then filters on the paths themselves, and rows of other snapshots are never shuffled."""
+    wanted = chosen.filter(F.col("snapshot_path").isNotNull())
+    rows = wanted.collect()
+    picked = F.broadcast(wanted.sparkSession.createDataFrame(rows, wanted.schema))
+    own = feature_rows.filter(F.col("snapshot_key").isin(sorted({r["snapshot_path"] for r in rows})))
+    return own.join(picked, own["snapshot_key"] == picked["snapshot_path"])
 
 
 def scan_latest_snapshot(feature_rows: DataFrame, targets: DataFrame, committed: DataFrame) -> DataFrame:
@@ -202,7 +207,7 @@ def snapshot_size_check(listing: DataFrame, feature_rows: DataFrame, committed:
     )
     snaps = committed.select("snapshot_path", "queue_folder", "committed_at")
     objects = (
-        data.join(broadcast_if_small(snaps.select("snapshot_path")), "snapshot_path")
+        data.join(snaps.select("snapshot_path"), "snapshot_path")
         .groupBy("snapshot_path")
         .agg(F.count("*").alias("data_objects"), F.sum("size_bytes").alias("data_bytes"))
     )

@@ -112,8 +112,3 @@ def run_prepare(
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The six feature columns of the snapshot folder at ``path``."""
     return spark.read.schema(FEATURES).parquet(path).select(*FEATURE_COLUMNS)
-
-
-def load_source(spark: SparkSession, tables: str) -> DataFrame:
-    """The raw source table of ``tables``, read with its declared schema."""
-    return read_source_records(spark, tables)

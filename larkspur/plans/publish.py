@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur import workspace
-from larkspur.operators.manifest import committed_snapshots, newest_committed_snapshot, queue_of_target
+from larkspur.operators.manifest import committed_snapshots, newest_committed_snapshot
 from larkspur.operators.registry import flip_rows, live_tables, resolve_alias
 from larkspur.operators.snapshots import key_tuple, missing_key_columns, rows_of_snapshots, targets_with_snapshot
 from larkspur.schemas import FEATURE_COLUMNS, SERVING_COLUMNS
@@ -91,13 +91,19 @@ def run_publish(
     The plan is fixed (checkpointed) before anything is written, so the report and the flips
     describe the state the run started from. Failing targets change nothing; the others are
     loaded in one job; flips are appended only after that job has committed.
+
+    A run is known by ``run_time``. Running it again starts from the registry as it was before
+    the run, so it loads the same tables and appends only the versions that are still missing.
     """
     workspace.shared_folder(spark)
-    plan = publish_plan(listing, targets, registry.read(), snapshots).checkpoint(eager=True)
-    rows = collapsed_load_rows(feature_rows, plan)
-    counts = rows.groupBy("main_alias").agg(F.count("*").alias("rows_loaded")).checkpoint(eager=True)
-
-    store.replace_tables(rows.drop("main_alias"), run_time)
+    before = registry.read().filter(F.col("updated_at") != F.lit(run_time).cast("timestamp"))
+    plan = publish_plan(listing, targets, before, snapshots).checkpoint(eager=True)
+    store.replace_tables(collapsed_load_rows(feature_rows, plan).drop("main_alias"), run_time)
+    loaded = plan.filter(F.col("status").isin(*LOADING_STATUSES)).select("main_alias", F.col("load_table").alias("table_name"))
+    # Counted from what was written; a table that got no partition still has an older load.
+    written = store.read().filter(F.col("loaded_at") == F.lit(run_time).cast("timestamp"))
+    sizes = written.groupBy("table_name").agg(F.count("*").alias("rows_loaded"))
+    counts = loaded.join(sizes, "table_name").select("main_alias", "rows_loaded").checkpoint(eager=True)
     # A table whose snapshot has no complete key gets no partition from the load above.
     empty = (
         plan.filter(F.col("status").isin(*LOADING_STATUSES))
@@ -111,7 +117,8 @@ def run_publish(
     flipping = plan.filter(F.col("status") == "flipped").select(
         "main_alias", "load_table", "standby_after", F.lit(True).alias("flips"), "current_version"
     )
-    registry.append(flip_rows(flipping, run_time))
+    versions = flip_rows(flipping, run_time)
+    registry.append(versions.join(registry.read(), ["main_alias", "version"], "left_anti"))
 
     loading = F.col("status").isin(*LOADING_STATUSES)
     return plan.join(counts, "main_alias", "left").select(
@@ -208,11 +215,11 @@ def refresh_truncate_append(store: ServingStore, table: str, rows: DataFrame, ru
     store.append(table, checked, run_time)
 
 
-def refresh_overwrite(store: ServingStore, table: str, rows: DataFrame, run_time: datetime) -> None:
-    """Full refresh through one confirmed overwrite of the table."""
+def refresh_overwrite(
+    store: ServingStore, table: str, rows: DataFrame, run_time: datetime, confirm: bool = False
+) -> None:
+    """Full refresh through one overwrite of the table, which must be confirmed. If the load
+    fails, the table keeps its rows."""
+    if not confirm:
+        raise ValueError(f"overwriting {table!r} must be confirmed")
     store.overwrite(table, checked_feature_rows(rows), run_time)
-
-
-def queue_targets(targets: DataFrame) -> DataFrame:
-    """Targets with ``queue``, their queue folder without a trailing slash."""
-    return targets.withColumn("queue", queue_of_target(F.col("queue_folder")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from larkspur import workspace
 from larkspur.operators import manifest, registry
-from larkspur.operators.snapshots import targets_with_snapshot
+from larkspur.operators.snapshots import rows_of_snapshots, targets_with_snapshot
 from larkspur.plans import publish
 from larkspur.plans.store_jobs import _COMMITTED_CTE, _CURRENT_CTE, _NEWEST_CTE
 from larkspur.schemas import FEATURE_COLUMNS, FEATURE_VALUE_COLUMNS, REGISTRY_COLUMNS
@@ -110,8 +110,10 @@ def _refresh(spark: SparkSession, tables: str, job: str, overwrite: bool) -> Dat
     row = inputs.alias_row(inputs.single_key_alias())
     rows = inputs.feature_rows.filter(F.col("snapshot_key") == row.snapshot_path).drop("snapshot_key")
     store, _ = inputs.stores(job)
-    apply = publish.refresh_overwrite if overwrite else publish.refresh_truncate_append
-    apply(store, row.load_table, rows, inputs.run_time())
+    if overwrite:
+        publish.refresh_overwrite(store, row.load_table, rows, inputs.run_time(), confirm=True)
+    else:
+        publish.refresh_truncate_append(store, row.load_table, rows, inputs.run_time())
     return store.read()
 
 
@@ -128,7 +130,7 @@ def refresh_overwrite(spark: SparkSession, tables: str) -> DataFrame:
 def flip_alias(spark: SparkSession, tables: str) -> DataFrame:
     """Append a swapping version for every alias due for a flip; returns the whole registry."""
     inputs = PublishInputs(spark, tables)
-    _, reg = inputs.stores("flip")
+    reg = RegistryStore(spark, workspace.new_run_folder(spark, "flip")).create(inputs.registry)
     resolved = registry.resolve_alias(inputs.targets, reg.read()).checkpoint(eager=True)
     reg.append(registry.flip_rows(resolved, inputs.run_time()))
     return reg.read().distinct()
@@ -155,8 +157,8 @@ def serving_vs_snapshot(serving_rows: DataFrame, feature_rows: DataFrame, listin
     chosen = targets_with_snapshot(targets, committed).filter(F.col("snapshot_path").isNotNull())
     live = registry.live_tables(targets, registry_rows).join(chosen.select("main_alias"), "main_alias")
     snap = (
-        feature_rows.filter(F.col("item_key").isNotNull())
-        .join(chosen.select("main_alias", "snapshot_path"), F.col("snapshot_key") == F.col("snapshot_path"))
+        rows_of_snapshots(feature_rows, chosen.select("main_alias", "snapshot_path"))
+        .filter(F.col("item_key").isNotNull())
         .select("main_alias", "item_key", *FEATURE_VALUE_COLUMNS, F.lit(1).alias("s"), F.lit(0).alias("l"))
     )
     served = (

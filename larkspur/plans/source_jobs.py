@@ -171,11 +171,6 @@ def quarantine_invalid(spark: SparkSession, tables: str) -> DataFrame:
     return stored.filter(~F.col("passed")).select(*raw.columns, "reason")
 
 
-def payload_chunks(spark: SparkSession, tables: str) -> DataFrame:
-    """The downloaded export chunks, read with their declared schema."""
-    return read_table(spark, tables, "payload_chunks")
-
-
 # SQL stating what each job returns (DuckDB dialect, tables as views of the same names);
 # tests compare the jobs with it.
 _NUMBER_TEXT = r"regexp_replace(score_text, '^\s+|\s+$', '', 'g')"

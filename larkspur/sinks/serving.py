@@ -1,9 +1,8 @@
 """Serving tables and the alias registry, kept as Parquet under one root folder.
 
 The serving store is one dataset partitioned by ``table_name``: each serving table is one
-partition folder. A full refresh writes a table's folder with Spark's overwrite, which
-replaces the folder's files at job commit; a multi-table load replaces exactly the tables it
-writes through dynamic partition overwrite. The registry is an append-only dataset.
+partition folder. Loads replace exactly the tables they write, at job commit, through dynamic
+partition overwrite. The registry is an append-only dataset.
 
 A real wide-column target is reached the same way through ``format``/``options`` (see
 ``ServingStore.write_to_connector``); that path is a pass-through and is not exercised here.
@@ -72,9 +71,12 @@ class ServingStore:
         stamped.write.mode("append").parquet(self.table_folder(table))
 
     def overwrite(self, table: str, rows: DataFrame, loaded_at: datetime) -> None:
-        """Replace one table's content in a single confirmed overwrite."""
-        stamped = rows.select(*FEATURE_COLUMNS, F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
-        stamped.write.mode("overwrite").parquet(self.table_folder(table))
+        """Replace one table's content in a single overwrite. The new files take the place of the
+        old ones when the job commits, so a load that fails leaves the table as it was."""
+        self.replace_tables(rows.withColumn("table_name", F.lit(table)), loaded_at)
+        stamp = F.col("loaded_at") == F.lit(loaded_at).cast("timestamp")
+        if self.read_table(table).filter(stamp).isEmpty():  # no rows, so no folder was replaced
+            self.truncate(table)
 
     def replace_tables(self, rows: DataFrame, loaded_at: datetime | None) -> None:
         """Replace every table named in ``rows.table_name`` with its rows, in one job; tables

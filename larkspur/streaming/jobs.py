@@ -21,19 +21,19 @@ from larkspur.plans.features import clean_source, feature_frame, labelled_cohort
 from larkspur.schemas import FEATURE_COLUMNS
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream table ``name`` of ``folder`` a few files per micro-batch, in file order: the parts
-    of a ``<name>.parquet`` folder, or ``<name>*.parquet`` files lying in ``folder`` itself."""
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream table ``name`` of ``folder``: the parts of a ``<name>.parquet`` folder, or
+    ``<name>*.parquet`` files lying in ``folder`` itself.
+
+    All files present when a run starts form one micro-batch. Their order says nothing about the
+    order of the rows in them, so results must not depend on how a table is cut into files."""
     import pyarrow.fs as pafs
 
     from larkspur._executor import arrow_filesystem
 
     table = f"{folder.rstrip('/')}/{name}.parquet"
     fs, path = arrow_filesystem(table)
-    reader = (
-        spark.readStream.schema(schemas.TABLES[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-    )
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if fs.get_file_info(path).type == pafs.FileType.Directory:
         return reader.parquet(table)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
@@ -86,10 +86,12 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def dedupe_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Let each record id through once: its earliest-ingested row. Rows without an id all pass.
+    """Let each record id through once: the earliest-ingested row of the first batch that has the
+    id. Rows without an id all pass.
 
     The first row per id is kept in Spark's state store by a streaming aggregation
-    (``min`` of the row ordered by ingestion time, then arrival), so no history is rescanned.
+    (``min`` of the row ordered by arrival, then ingestion time), so no history is rescanned and
+    a row that arrives later never replaces one let through, however early it was ingested.
     Every row is stamped with its micro-batch's timestamp (``current_timestamp()`` is fixed per
     batch and kept in the offset log, so a replay sees the same value); an updated id is
     emitted only when its winning row arrived in the batch being written. Batch timestamps are
@@ -102,7 +104,7 @@ def dedupe_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
         stamped.filter(F.col("rec_id").isNotNull())
         .groupBy("rec_id")
         .agg(
-            F.min(F.struct("ingested_at", "_arrival", *others)).alias("r"),
+            F.min(F.struct("_arrival", "ingested_at", *others)).alias("r"),
             F.max("_arrival").alias("_batch_time"),
         )
     )
@@ -298,31 +300,35 @@ def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, st
     consecutive blue/green publishes would: each commit appends one registry version (for a
     flipping alias) stamped with its commit time, and the two tables end up holding the last
     two commits' rows. Only those last two loads are performed, in one job for all aliases;
-    earlier loads of the batch would be overwritten before the batch ends. A replayed batch
-    skips commits whose versions the registry already holds.
+    earlier loads of the batch would be overwritten before the batch ends.
+
+    What a batch will do is written down, per alias and snapshot, before it changes anything. A
+    replayed batch follows that record, and appends only the versions still missing.
     """
     from larkspur.operators.manifest import queue_of_target
     from larkspur.operators.registry import resolve_alias
     from larkspur.operators.snapshots import collapse_by_key, rows_of_snapshots
     from larkspur.schemas import REGISTRY_COLUMNS
 
-    workspace.shared_folder(stream.sparkSession)
+    spark = stream.sparkSession
+    workspace.shared_folder(spark)
     single_key = targets.filter(F.col("key_columns") == F.array(F.lit("item_key"))).withColumn(
         "queue", queue_of_target(F.col("queue_folder"))
     )
 
     def on_commits(commits: DataFrame, batch_id: int) -> None:
-        resolved = resolve_alias(single_key, registry.read()).join(
-            registry.read().groupBy("main_alias").agg(F.max("updated_at").alias("last_update")),
-            "main_alias", "left",
-        )
+        record = f"{folder}/steps/batch={batch_id}"
+        if not _exists(spark, f"{record}/_SUCCESS"):
+            planned_steps(commits).write.mode("overwrite").parquet(record)
+        apply_steps(spark.read.parquet(record))
+
+    def planned_steps(commits: DataFrame) -> DataFrame:
+        resolved = resolve_alias(single_key, registry.read())
         due = (
             commits.join(single_key.select("main_alias", "queue"), commits["queue_folder"] == single_key["queue"])
             .select("main_alias", "snapshot_path", "committed_at")
             .join(resolved, "main_alias")
             .filter(F.col("load_table").isNotNull())
-            # Already applied by an earlier attempt of this batch.
-            .filter(~F.col("flips") | F.col("last_update").isNull() | (F.col("committed_at") > F.col("last_update")))
         )
         order = Window.partitionBy("main_alias").orderBy("committed_at", "snapshot_path")
         ranked = due.withColumn("step", F.row_number().over(order)).withColumn(
@@ -331,8 +337,9 @@ def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, st
         odd = F.col("step") % 2 == 1
         table = F.when(~F.col("flips") | odd, F.col("load_table")).otherwise(F.col("standby_after"))
         other = F.when(odd, F.col("standby_after")).otherwise(F.col("load_table"))
-        steps = ranked.withColumns({"table_name": table, "other_table": other}).checkpoint(eager=True)
+        return ranked.withColumns({"table_name": table, "other_table": other})
 
+    def apply_steps(steps: DataFrame) -> None:
         last_loads = steps.filter(
             (F.col("step") == F.col("steps")) | (F.col("flips") & (F.col("step") == F.col("steps") - 1))
         ).select("main_alias", "snapshot_path", "table_name", F.col("committed_at").alias("loaded_at"))
@@ -349,7 +356,8 @@ def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, st
             (F.coalesce(F.col("current_version"), F.lit(0)) + F.col("step")).cast("long").alias("version"),
             F.col("committed_at").alias("updated_at"),
         )
-        registry.append(versions.select(*REGISTRY_COLUMNS))
+        missing = versions.join(registry.read(), ["main_alias", "version"], "left_anti")
+        registry.append(missing.select(*REGISTRY_COLUMNS))
 
     commit_watch_stream(stream, folder, checkpoint, on_commits)
 

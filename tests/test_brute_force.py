@@ -81,12 +81,13 @@ def test_publish_on_commit_applies_every_commit(spark, scratch):
     listing_rows = [r for _, records in snaps for r in records]
     features = [(path, k, i, float(i), i, float(i), "1") for i, (path, _) in enumerate(snaps) for k in (1, 2, 2)]
     targets = spark.createDataFrame([("A", "ks", "q/a", ["item_key"])], schemas.PUBLISH_TARGETS)
-    registry = spark.createDataFrame([("A", "A_blue", "A_green", 1, T0)], schemas.ALIAS_REGISTRY)
+    newer = datetime(2025, 4, 1, tzinfo=timezone.utc)  # than every commit
+    registry = spark.createDataFrame([("A", "A_blue", "A_green", 1, newer)], schemas.ALIAS_REGISTRY)
     serving = spark.createDataFrame([("A_blue", 9, 9, 9.0, 9, 9.0, "1", T0)], schemas.SERVING_ROWS)
     store = ServingStore(spark, f"{scratch}/serving").create(serving)
     reg = RegistryStore(spark, f"{scratch}/registry").create(registry)
 
-    # The listing arrives as two files: the first commit, then the other two.
+    # The listing arrives as two files in one batch.
     src = os.path.join(scratch, "src")
     for name, part in (("object_listing-1", listing_rows[:2]), ("object_listing-2", listing_rows[2:])):
         folder = os.path.join(scratch, name)
@@ -95,10 +96,11 @@ def test_publish_on_commit_applies_every_commit(spark, scratch):
         os.makedirs(src, exist_ok=True)
         os.symlink(os.path.join(folder, data_file), os.path.join(src, f"{name}.parquet"))
     feature_rows = spark.createDataFrame(features, schemas.FEATURE_ROWS)
-    sj.publish_on_commit_stream(
-        sj.table_stream(spark, src, "object_listing"), f"{scratch}/watch", f"{scratch}/cp",
-        store, reg, feature_rows, targets,
-    )
+    for checkpoint in ("cp", "replayed"):  # the second run has lost its progress and repeats the batch
+        sj.publish_on_commit_stream(
+            sj.table_stream(spark, src, "object_listing"), f"{scratch}/watch", f"{scratch}/{checkpoint}",
+            store, reg, feature_rows, targets,
+        )
     versions = sorted((r.version, r.working_table_name) for r in reg.read().distinct().collect())
     assert versions == [(1, "A_blue"), (2, "A_green"), (3, "A_blue"), (4, "A_green")]
     live = {r.item_key: r.end_month for r in store.read_table("A_green").collect()}

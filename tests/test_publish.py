@@ -1,6 +1,6 @@
 """The blue/green publish state machine over small tables built here."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,14 +99,16 @@ def test_publish_every_state(spark, scratch):
     assert sorted(r.item_key for r in readers.filter("main_alias = 'A'").collect()) == [1, 2]
 
 
-def test_rerun_flips_again_with_same_rows(spark, scratch):
+def test_rerun_appends_one_version_and_a_later_run_flips(spark, scratch):
     listing, feature_rows, targets, registry, serving = tables(spark)
     store, reg = stores(spark, scratch, registry, serving)
     one = targets.filter("main_alias = 'A'")
     publish.run_publish(spark, store, reg, listing, feature_rows, one, RUN).collect()
     publish.run_publish(spark, store, reg, listing, feature_rows, one, RUN).collect()
-    versions = [r.version for r in reg.read().filter("main_alias = 'A'").distinct().collect()]
-    assert sorted(versions) == [1, 2, 3]
+    versions = lambda: sorted(r.version for r in reg.read().filter("main_alias = 'A'").distinct().collect())
+    assert versions() == [1, 2]
+    publish.run_publish(spark, store, reg, listing, feature_rows, one, RUN + timedelta(hours=1)).collect()
+    assert versions() == [1, 2, 3]
     assert table_keys(store, "A_blue") == [1, 2] and table_keys(store, "A_green") == [1, 2]
 
 
@@ -137,7 +139,14 @@ def test_refreshes_replace_table(spark, scratch):
     rows = feature_rows.filter(F.col("snapshot_key") == GOOD).drop("snapshot_key")
     publish.refresh_truncate_append(store, "A_blue", rows, RUN)
     assert table_keys(store, "A_blue") == [1, 1, 2]
-    publish.refresh_overwrite(store, "A_green", rows, RUN)
+    with pytest.raises(ValueError, match="confirmed"):
+        publish.refresh_overwrite(store, "A_green", rows, RUN)
+    publish.refresh_overwrite(store, "A_green", rows, RUN, confirm=True)
+    kept = table_keys(store, "A_green")
+    broken = rows.withColumn("end_month", F.when(F.assert_true(F.lit(False)).isNull(), F.col("end_month")))
+    with pytest.raises(Exception):
+        publish.refresh_overwrite(store, "A_green", broken, RUN, confirm=True)
+    assert table_keys(store, "A_green") == kept
     assert table_keys(store, "A_green") == [1, 1, 2]
     assert table_keys(store, "S_t") == [7]
     publish.refresh_truncate_append(store, "S_t", rows.filter("item_key IS NULL"), RUN)

@@ -84,6 +84,17 @@ def test_hourly_counts_within_allowance(spark, small, scratch):
     assert set(got) <= {r.h for r in bounds.collect()}
 
 
+def test_results_do_not_depend_on_how_files_are_cut(spark, small, scratch):
+    raw = read_table(spark, small, "source_records")
+    raw.repartition(4).write.parquet(os.path.join(scratch, "source_records.parquet"))
+    kept = sj.stream_dedupe_records(spark, scratch).filter(F.col("rec_id").isNotNull())
+    earliest = raw.filter(F.col("rec_id").isNotNull()).groupBy("rec_id").agg(F.min("ingested_at").alias("ingested_at"))
+    assert sorted_rows(kept.select("rec_id", "ingested_at")) == sorted_rows(earliest)
+    counts = {r.hour_start: r.rows for r in sj.stream_hourly_counts(spark, scratch).collect()}
+    hours = raw.filter(F.col("started_at").isNotNull()).groupBy(F.window("started_at", "1 hour").start.alias("h")).count()
+    assert counts == {r.h: r["count"] for r in hours.collect()}
+
+
 def test_download_status_and_commits_match_batch(spark, small, scratch):
     chunks = read_table(spark, small, "payload_chunks")
     paths = stage_in_parts(chunks, "received_at", scratch, "payload_chunks")
