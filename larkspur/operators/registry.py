@@ -134,6 +134,31 @@ def serving_table_sizes(serving_rows: DataFrame, targets: DataFrame, registry: D
     )
 
 
+def stale_standby(serving_rows: DataFrame, targets: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per alias, configured or registered: its tables, the working one's newest load, and how
+    many rows of the standby are older than that. Old rows in a standby that should have been
+    reloaded point to a load that failed after a flip."""
+    current = current_registry(registry).select(
+        "main_alias",
+        "working_table_name",
+        F.when(F.col("next_table_name") != F.col("working_table_name"), F.col("next_table_name")).alias("standby_table"),
+    )
+    aliases = targets.select("main_alias").union(registry.select("main_alias")).distinct()
+    tables = aliases.join(current, "main_alias", "left").select(
+        "main_alias", F.coalesce("working_table_name", "main_alias").alias("working_table"), "standby_table"
+    )
+    # Load times per table are few: a load stamps all its rows alike.
+    loads = serving_rows.groupBy("table_name", "loaded_at").agg(F.count("*").alias("n"))
+    newest = loads.groupBy("table_name").agg(F.max("loaded_at").alias("working_loaded_at"))
+    joined = tables.join(newest, tables["working_table"] == newest["table_name"], "left").drop("table_name")
+    rows = joined.join(loads, joined["standby_table"] == loads["table_name"], "left")
+    older = F.when(F.col("loaded_at") < F.col("working_loaded_at"), F.col("n")).otherwise(0)
+    report = rows.groupBy("main_alias", "working_table", "standby_table", "working_loaded_at").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("standby_rows"), F.sum(older).alias("stale_rows")
+    )
+    return report.withColumn("stale", F.col("stale_rows") > 0)
+
+
 def publish_latency(registry: DataFrame, targets: DataFrame, committed: DataFrame) -> DataFrame:
     """Per configured alias: how long its commits took to go live.
 

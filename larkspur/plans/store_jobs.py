@@ -309,6 +309,26 @@ def serving_table_sizes(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def stale_standby_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each alias's standby table holds rows older than the working table's newest load."""
+    return registry.stale_standby(
+        read_table(spark, tables, "serving_rows"),
+        read_table(spark, tables, "publish_targets"),
+        _registry(spark, tables),
+    )
+
+
+STALE_STANDBY_SQL = """
+WITH cur AS (SELECT main_alias, working_table_name AS w, next_table_name AS n FROM alias_registry
+             QUALIFY row_number() OVER (PARTITION BY main_alias ORDER BY version DESC) = 1),
+tables AS (SELECT main_alias, coalesce(w, main_alias) AS working_table, CASE WHEN n <> w THEN n END AS standby_table
+           FROM (SELECT main_alias FROM publish_targets UNION SELECT main_alias FROM alias_registry) LEFT JOIN cur USING (main_alias)),
+timed AS (SELECT *, (SELECT max(loaded_at) FROM serving_rows WHERE table_name = working_table) AS working_loaded_at FROM tables),
+counted AS (SELECT *, (SELECT count(*) FROM serving_rows WHERE table_name = standby_table) AS standby_rows,
+  (SELECT count(*) FROM serving_rows WHERE table_name = standby_table AND loaded_at < working_loaded_at) AS stale_rows FROM timed)
+SELECT *, stale_rows > 0 AS stale FROM counted
+"""
+
 SNAPSHOT_SIZE_SQL = (
     "WITH " + _LATEST_CTE + "," + _COMMITTED_CTE + """,
 data AS (SELECT * FROM latest WHERE NOT starts_with(regexp_extract(object_key, '([^/]*)$', 1), '.')

@@ -60,6 +60,7 @@ CASES = {
     "payloads": (payload_jobs.filter_payloads, payload_jobs.FILTER_PAYLOADS_SQL),
     "snapshot_sizes": (store_jobs.snapshot_size_check, store_jobs.SNAPSHOT_SIZE_SQL),
     "serving_sizes": (store_jobs.serving_table_sizes, store_jobs.SERVING_TABLE_SIZES_SQL),
+    "stale_standby": (store_jobs.stale_standby_report, store_jobs.STALE_STANDBY_SQL),
     "bits": (source_jobs.parse_bits, source_jobs.BITS_TO_INT_SQL),
     "latency": (store_jobs.publish_latency_report, store_jobs.PUBLISH_LATENCY_SQL),
     "decode_utf8": (payload_jobs.decode_chunks, payload_jobs.DECODE_UTF8_SQL),
