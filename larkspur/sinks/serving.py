@@ -89,6 +89,7 @@ class ServingStore:
         stamped = rows.select(*FEATURE_COLUMNS, stamp.alias("loaded_at"), "table_name")
         (
             stamped.hint("rebalance", "table_name")
+            .sortWithinPartitions("table_name", "item_key")  # readers look rows up by key
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("table_name")
