@@ -2,6 +2,7 @@
 
 import os
 
+from larkspur.plans import store_jobs
 from larkspur.plans.features import clean_source, feature_frame, labelled_cohort
 from larkspur.sources import read_source_records
 
@@ -69,3 +70,15 @@ def test_source_read_rejects_local_time_stamps(spark, tables, scratch):
         assert "ended_at" in str(err)
     else:
         raise AssertionError("a file with local date-times was accepted as instants")
+
+
+def test_only_chosen_snapshots_are_read(spark, tables):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        latest = store_jobs.scan_latest_snapshot(spark, tables)
+        plan = plan_text(latest)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "In(snapshot_key, [" in plan.partition("PushedFilters")[2]
+    assert "hashpartitioning(snapshot_key" not in plan
