@@ -124,7 +124,12 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     own = own.withColumn("digest", F.sha2(F.coalesce("html", F.lit("")), 256))
     long = own.filter(F.octet_length("html") >= LEAST_SHARED)
     again = long.groupBy("digest").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    marked = own.join(again.select("digest", "least"), "digest", "left").select(
+    # Written first, so that its size is known when the join is planned: where few payloads occur
+    # again, the pages stay where they are.
+    known = f"{new_run_folder(pages.sparkSession, 'payloads')}/again"
+    again.select("digest", "least").write.parquet(known)
+    again = pages.sparkSession.read.schema("digest string, least long").parquet(known)
+    marked = own.join(again, "digest", "left").select(
         sort_key(F.col("url"), F.col("id")).alias("key"), "id", "url", "digest",
         F.when(F.col("least") != F.col("id"), F.col("least")).alias("refers_to"),
         # A revisit needs no payload, but its length is part of the record.
