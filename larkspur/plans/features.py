@@ -22,9 +22,9 @@ from larkspur.operators.cleaning import (
     label_by_value_sets,
 )
 from larkspur.operators.history import with_history
-from larkspur.schemas import FEATURE_COLUMNS, FEATURES
+from larkspur.schemas import FEATURE_COLUMNS, FEATURES, SOURCE_RECORDS
 from larkspur.sinks.snapshots import write_snapshot
-from larkspur.sources import read_source_records
+from larkspur.sources import read_source_records, read_strict
 
 EXCLUDED_TAG = "blocked"
 ALLOWED_SEGMENTS = ("A", "B", "C")
@@ -92,7 +92,8 @@ def source_or_cache(spark: SparkSession, tables: str, cache_path: str | None, us
     if use_cache:
         if cache_path is None:
             raise ValueError("use_cache needs a cache path")
-        return spark.read.parquet(cache_path)
+        declared = clean_source(spark.createDataFrame([], SOURCE_RECORDS)).schema
+        return read_strict(spark, cache_path, declared)
     return clean_source(read_source_records(spark, tables))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larkspur._executor import arrow_filesystem, ship_with_tasks
@@ -45,6 +46,8 @@ def _arrow_matches(spark_type: T.DataType, arrow_type: pa.DataType) -> bool:
     return False
 
 
+#: Problems named when a table is refused.
+SHOWN = 20
 _PROBLEMS = T.StructType([T.StructField("file", T.StringType()), T.StructField("problem", T.StringType())])
 
 
@@ -86,19 +89,16 @@ def read_strict(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """Read Parquet at ``path`` with ``schema``, failing if any file lacks a declared column or
     stores one with another type (instead of reading NULLs or casting).
 
-    Footers are checked on the executors, one task per slice of the file list, so a dataset of
-    many files is validated in parallel; only the problems come back to the driver.
+    The files are listed as a table and their footers checked where that table lies, so a dataset
+    of many files is validated in parallel; only a few of the problems come back to the driver.
     """
-    df = spark.read.schema(schema).parquet(path)
-    files = df.inputFiles()
-    if files:
-        listing = spark.createDataFrame([(f,) for f in files], "file string")
-        listing = listing.repartition(max(1, min(len(files) // 64 + 1, 1024)))
-        problems = listing.mapInArrow(_footer_checker(schema), _PROBLEMS).limit(20).collect()
-        if problems:
-            detail = "; ".join(f"{r.file}: {r.problem}" for r in problems)
-            raise ValueError(f"{path} does not match its declared schema: {detail}")
-    return df
+    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file"))
+    problems = files.mapInArrow(_footer_checker(schema), _PROBLEMS).limit(SHOWN + 1).collect()
+    if problems:
+        detail = "; ".join(f"{r.file}: {r.problem}" for r in problems[:SHOWN])
+        more = "; and more" if len(problems) > SHOWN else ""
+        raise ValueError(f"{path} does not match its declared schema: {detail}{more}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_source_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -252,34 +252,52 @@ def stream_committed_snapshots(spark: SparkSession, tables: str) -> DataFrame:
 # --- features ------------------------------------------------------------------------------
 
 _USER_FEATURES = T.StructType([T.StructField("user_id", T.LongType())] + schemas.FEATURES.fields)
+_DONE = T.StructType([T.StructField("slot", T.LongType())])
 
 
 def feature_stream(stream: DataFrame, folder: str, checkpoint: str) -> None:
     """Keep per-user features current: each batch adds its cleaned cohort rows to the cohort
     kept so far and recomputes the features of the users it touched, over all their rows.
-    The newest batch's features of a user replace the earlier ones."""
+
+    Features lie in two slots, the current ones and those before the last batch. A batch replaces
+    the older slot with all features as they stand after it, and then records that slot as the
+    current one. So users who come again add nothing to what is stored, and readers never see
+    half a batch."""
     spark = stream.sparkSession
-    cohort_dir, features_dir = f"{folder}/cohort", f"{folder}/features"
-    cohort_schema = None
+    cohort_dir = f"{folder}/cohort"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        nonlocal cohort_schema
         rows = labelled_cohort(clean_source(batch))
-        cohort_schema = rows.schema
         write_batch(rows, cohort_dir, batch_id)
         stored = read_batches(spark, cohort_dir, rows.schema)
         touched = stored.filter(F.col("batch") == batch_id).select(F.col("user_id").alias("_touched")).distinct()
         so_far = stored.filter(F.col("batch") <= batch_id).drop("batch")
-        affected = so_far.join(touched, F.col("user_id").eqNullSafe(F.col("_touched")), "left_semi")
-        write_batch(feature_frame(affected, keep=("user_id",)), features_dir, batch_id)
+        is_touched = F.col("user_id").eqNullSafe(F.col("_touched"))
+        fresh = feature_frame(so_far.join(touched, is_touched, "left_semi"), keep=("user_id",))
+        slot = _current_slot(earlier_batches(spark, f"{folder}/done", _DONE, batch_id))
+        others = _read_slot(spark, folder, slot).join(touched, is_touched, "left_anti")
+        following = 0 if slot is None else 1 - slot
+        fresh.unionByName(others).write.mode("overwrite").parquet(f"{folder}/features/slot={following}")
+        write_batch(spark.createDataFrame([(following,)], _DONE), f"{folder}/done", batch_id)
 
     run_to_end(stream, handle, checkpoint)
 
 
+def _current_slot(done: DataFrame) -> int | None:
+    """The slot that the newest of the batches in ``done`` wrote; None before the first."""
+    return done.agg(F.max_by("slot", "batch")).first()[0]
+
+
+def _read_slot(spark: SparkSession, folder: str, slot: int | None) -> DataFrame:
+    if slot is None:
+        return spark.createDataFrame([], _USER_FEATURES)
+    return spark.read.schema(_USER_FEATURES).parquet(f"{folder}/features/slot={slot}")
+
+
 def current_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The features as they stand: for each user, the rows of the newest batch that computed it."""
-    rows = read_batches(spark, f"{folder}/features", _USER_FEATURES)
-    return latest_per_key(rows, ["user_id"]).select(*FEATURE_COLUMNS)
+    """The features as they stand after the newest finished batch."""
+    slot = _current_slot(read_batches(spark, f"{folder}/done", _DONE))
+    return _read_slot(spark, folder, slot).select(*FEATURE_COLUMNS)
 
 
 def stream_prepare_features(spark: SparkSession, tables: str) -> DataFrame:

@@ -62,6 +62,21 @@ def test_dedupe_and_features_survive_restart(spark, small, scratch):
     assert sorted_rows(sj.current_features(spark, folder)) == sorted_rows(feature_jobs.prepare_features(spark, small))
 
 
+def test_stored_features_do_not_grow_with_repeated_users(spark, small, scratch):
+    # The same rows arrive three times, so each batch touches every user again.
+    raw = read_table(spark, small, "source_records").filter("user_id % 10 = 1")
+    folder, source = f"{scratch}/features", f"{scratch}/source_records.parquet"
+    stored = []
+    for _ in range(3):
+        raw.write.mode("append").parquet(source)
+        sj.feature_stream(sj.table_stream(spark, scratch, "source_records"), folder, f"{folder}-cp")
+        stored.append(sj.current_features(spark, folder).count())
+    assert 0 < stored[0] and stored == [stored[0], 2 * stored[0], 3 * stored[0]]
+    # Every arrival is a feature row of its own; only the current and the previous state are kept.
+    assert spark.read.parquet(f"{folder}/features").count() == stored[1] + stored[2]
+    assert sorted_rows(sj.current_features(spark, folder)) == sorted_rows(feature_jobs.prepare_features(spark, scratch))
+
+
 def test_hourly_counts_within_allowance(spark, small, scratch):
     raw = read_table(spark, small, "source_records")
     paths = stage_in_parts(raw, "ingested_at", scratch, "source_records")
