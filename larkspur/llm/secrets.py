@@ -33,12 +33,18 @@ CANDIDATE = (
     r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{%d,}" % WINDOW
 )
 #: Character classes, narrowest first, each with the least entropy (bits a character) of a window
-#: that counts as random. Random windows of 20 characters average 3.5, 3.8 and 4.1 bits.
-CLASSES = (("[0-9a-f]+", 3.1), ("[A-Z0-9]+", 3.5), ("[A-Za-z0-9+/_=-]+", 3.8))
+#: that counts as random. Random windows of 20 characters average 3.5, 3.8, 3.8 and 4.1 bits. Lower
+#: case may come with separators if a whole window lies between them; paths made of words do not.
+CLASSES = (
+    ("[0-9a-f]+", 3.1),
+    ("[A-Z0-9]+", 3.5),
+    ("(?=.*[a-z0-9]{%d})[a-z0-9+/_=-]+" % WINDOW, 3.4),
+    ("[A-Za-z0-9+/_=-]+", 3.8),
+)
 #: Harmless strings: UUIDs, dated or numbered file paths and slugs, and alphabets.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"[a-z0-9]*([/_-][a-z0-9]{0,12})+",
+    r"[a-z0-9]{0,12}([/_-][a-z0-9]{0,12})+",
     r".*(?i:abcdefghijkl|0123456789).*",
 )
 

@@ -100,6 +100,16 @@ def test_secrets(spark, none):
     assert secrets.without_secrets(none).count() == 0
 
 
+def test_random_lower_case_is_a_secret(spark):
+    # Invented random strings, alone and with a short ending, and harmless paths and slugs.
+    rng = random.Random(4)
+    made = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=32)) + end for end in ("", "-1") for _ in range(100)]
+    plain = ["docs/2024/01/release-notes", "how-to-bake-bread-in-2024"]
+    texts = spark.createDataFrame([(i, f"key {t} end") for i, t in enumerate(made + plain)], "doc_id long, text string")
+    found = {r.doc_id for r in secrets.find_secrets(texts).filter("size(secrets) > 0").collect()}
+    assert found == set(range(len(made)))
+
+
 def test_simhash_components(spark, docs, none, rows):
     import xxhash
 
