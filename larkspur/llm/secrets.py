@@ -131,15 +131,26 @@ def _entropy_spans(text: Column) -> Column:
     return F.filter(narrowed, lambda s: s["start"].isNotNull())
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of every span, so that all else keeps its place."""
+
+    def step(acc: Column, s: Column) -> Column:
+        length = s["end"] - s["start"]
+        return F.overlay(acc, F.repeat(F.lit(" "), length), s["start"] + 1, length)
+
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, text, step))
+
+
 def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:
     """``docs`` with one more column: the spans of all secrets, an array of structs (start, rank,
     end) in order of place and then of kind; ``rank`` is the place of the kind in KINDS.
 
-    Spans of one kind never overlap; an entropy span that touches a pattern's span is left out.
+    Spans of one kind never overlap. Entropy is judged on what the patterns leave, so a random
+    string right after an access key, say, has its own span.
     A null or empty text has none.
     """
     whole = unused_name(docs, "whole_text")
-    base, random = unused_name(docs, "pattern_spans"), unused_name(docs, "entropy_spans")
+    base, left = unused_name(docs, "pattern_spans"), unused_name(docs, "text_left")
     text_at = F.col(whole)
     value_of = lambda match: F.regexp_extract(match, ASSIGN, 2)
     patterns = F.concat(
@@ -150,17 +161,13 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
         _spans(text_at, ACCESS, "access", text_at.contains("AKIA")),
         _spans(text_at, HEX, "hex"),
     )
-    apart = F.filter(
-        F.col(random),
-        lambda r: ~F.exists(F.col(base), lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])),
-    )
     bare = lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"))
     return (
         docs.withColumn(whole, F.coalesce(F.col(text), F.lit("")))
         .withColumn(base, patterns)
-        .withColumn(random, _entropy_spans(text_at))
-        .withColumn(into, F.sort_array(F.transform(F.concat(F.col(base), apart), bare)))
-        .drop(whole, base, random)
+        .withColumn(left, _blanked(text_at, F.col(base)))
+        .withColumn(into, F.sort_array(F.transform(F.concat(F.col(base), _entropy_spans(F.col(left))), bare)))
+        .drop(whole, base, left)
     )
 
 

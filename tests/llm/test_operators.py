@@ -110,6 +110,17 @@ def test_random_lower_case_is_a_secret(spark):
     assert found == set(range(len(made)))
 
 
+def test_secrets_right_after_ids_are_found(spark):
+    # Invented ids, each joined to an invented random secret.
+    secret = "Zx9Qm3Lp7Vr2Kd8Ws5Tn1Yb6Hf4Jc0Ga"
+    made = [(0, f"é {'0a1b' * 8}_{secret} end"), (1, f"AKIA{'Q7' * 8}/{secret} end"), (2, f"token={secret} end")]
+    texts = spark.createDataFrame(made, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in secrets.without_secrets(texts).collect()}
+    assert all(secret[i : i + 8] not in text for text in masked.values() for i in range(len(secret) - 7))
+    kinds = {r.doc_id: [secrets.KINDS[s["rank"]] for s in r.secrets] for r in secrets.find_secrets(texts).collect()}
+    assert kinds == {0: ["hex", "entropy"], 1: ["access", "entropy"], 2: ["assign"]}
+
+
 def test_simhash_components(spark, docs, none, rows):
     import xxhash
 
