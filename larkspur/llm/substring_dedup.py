@@ -8,6 +8,9 @@ Each shard builds a compressed FM-index over its distinct runs: the Burrows-Whee
 their words in a wavelet structure of packed bits. All runs are streamed through it by backward
 search; a window keeps being extended only while it matches somewhere else, and those that reach
 full length are reported as intervals.
+
+An anchor inside very many different passages would make an index that grows with the corpus. The
+windows of such an anchor are counted by a hash of all their words instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -25,16 +28,19 @@ ship_with_tasks(__name__)
 WINDOW = 35
 #: Words of an anchor.
 ANCHOR = 8
-#: Words that one index holds, unless a single anchor brings more.
+#: Words after which an index takes no further anchor.
 SHARD = 300_000
+#: Most distinct runs of one anchor in an index.
+CROWD = 1_000
 
 _RUNS = "owner long, row long, anchor long, first int, last int, times int"
 _SEGMENTS = "owner long, row long, first int, anchor long, segment long, words string"
 _REPEATED = "anchor long, segment long, spans array<int>"
+_WINDOWS = "anchor long, segment long, copies long, at int, hash binary"
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    types = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}
+    types = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32())}
     fields = [f.split() for f in schema.split(", ")]
     columns = zip(*rows) if rows else [()] * len(fields)
     return pa.RecordBatch.from_arrays([pa.array(c, types[t]) for c, (_, t) in zip(columns, fields)], names=[n for n, _ in fields])
@@ -202,6 +208,29 @@ def _match(window: int):
     return run
 
 
+def _hash_windows(window: int):
+    def run(batches):
+        import xxhash
+
+        for batch in batches:
+            out = []
+            for anchor, segment, text, copies in zip(*(batch.column(c).to_pylist() for c in ("anchor", "segment", "words", "copies"))):
+                words = text.encode("utf-8", "surrogatepass").split(b" ")
+                for i in range(len(words) - window + 1):
+                    out.append((anchor, segment, copies, i, xxhash.xxh3_128_digest(b" ".join(words[i : i + window]))))
+            yield _batch(out, _WINDOWS)
+
+    return run
+
+
+def _repeated_in_crowds(distinct: DataFrame, window: int) -> DataFrame:
+    """What ``_match`` finds, from counts of each window's hash."""
+    windows = distinct.mapInArrow(_hash_windows(window), _WINDOWS)
+    again = windows.groupBy("hash").agg(F.sum("copies").alias("n")).filter("n > 1").select("hash")
+    spans = F.flatten(F.collect_list(F.array(F.col("at"), F.col("at") + window)))
+    return windows.join(again, "hash", "left_semi").groupBy("anchor", "segment").agg(spans.alias("spans"))
+
+
 def _remove(batches):
     import hashlib
 
@@ -246,9 +275,16 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     texts = own.select("owner", "row", "text").join(by_row, ["owner", "row"])
     texts.mapInArrow(_cut_segments(window), _SEGMENTS).write.parquet(f"{at}/segments")
     segments = spark.read.parquet(f"{at}/segments")
-    distinct = segments.groupBy("anchor", "segment").agg(F.first("words").alias("words"), F.count(F.lit(1)).alias("copies"))
-    sorted_ = distinct.repartition(partitions(spark), "anchor").sortWithinPartitions("anchor")
+    sizes = segments.groupBy("anchor").agg(F.count_distinct("segment").alias("n"))
+    sizes.filter(F.col("n") > CROWD).select("anchor").write.parquet(f"{at}/crowded")
+    crowded = spark.read.parquet(f"{at}/crowded")
+    distinct = lambda rows: rows.groupBy("anchor", "segment").agg(F.first("words").alias("words"), F.count(F.lit(1)).alias("copies"))
+    crowds = not crowded.isEmpty()
+    few = distinct(segments.join(crowded, "anchor", "left_anti") if crowds else segments)
+    sorted_ = few.repartition(partitions(spark), "anchor").sortWithinPartitions("anchor")
     repeated = sorted_.mapInArrow(_match(window), _REPEATED)
+    if crowds:
+        repeated = repeated.union(_repeated_in_crowds(distinct(segments.join(crowded, "anchor", "left_semi")), window))
     found = segments.select("owner", "row", "first", "anchor", "segment").join(repeated, ["anchor", "segment"])
     spans = found.groupBy("owner", "row").agg(F.collect_list(F.struct("first", "spans")).alias("found"))
     joined = own.join(spans, ["owner", "row"], "left").select("id", "text", "found")

@@ -219,7 +219,7 @@ def test_decontamination(spark, docs, none):
     assert decontamination.find_passages(none, bench).count() == 0
 
 
-def test_repeated_passages(docs, none, rows):
+def _without_repeated(rows):
     texts = [WORD.findall(r[1] or "") for r in rows]
     often = Counter(tuple(w[i : i + 35]) for w in texts for i in range(len(w) - 34))
     expected = []
@@ -227,11 +227,42 @@ def test_repeated_passages(docs, none, rows):
         gone = {i + k for i in range(len(words) - 34) if often[tuple(words[i : i + 35])] > 1 for k in range(35)}
         kept = " ".join(w for i, w in enumerate(words) if i not in gone)
         expected.append((row[0], len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest()))
+    return expected
+
+
+def test_repeated_passages(docs, none, rows):
+    expected = _without_repeated(rows)
     found = substring_dedup.remove_repeated(docs)
     _same(found.select("id", "n_words", "n_removed", "kept_sha256").collect(), expected)
     assert any(e[2] for e in expected) and substring_dedup.remove_repeated(none).count() == 0
 
 
+def test_phrase_in_many_passages_makes_no_large_index(spark, monkeypatch):
+    # Made-up texts around one phrase; every tenth repeats the passage of the one before.
+    rng = random.Random(6)
+    prose = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
+    words = prose(5000).split()
+    hashes, first, *_ = substring_dedup.anchor_runs([w.encode() for w in words], substring_dedup.ANCHOR)
+    at = first[np.argmin(hashes.view(np.uint64))]  # the group of words that becomes an anchor wherever it stands
+    phrase, made = " ".join(words[at : at + substring_dedup.ANCHOR]), []
+    for i in range(300):
+        around = around if i % 10 == 9 else f"{prose(30)} {phrase} {prose(30)}"
+        made.append((i, f"{prose(5)} {around} {prose(5)}"))
+    judge = substring_dedup.repeated_windows
+
+    def bounded(codes, *others):
+        assert len(codes) < 5000, "one index holds too many words"
+        return judge(codes, *others)
+
+    monkeypatch.setattr(substring_dedup, "repeated_windows", bounded)
+    monkeypatch.setattr(substring_dedup, "SHARD", 1000)
+    monkeypatch.setattr(substring_dedup, "CROWD", 20, raising=False)
+    found = substring_dedup.remove_repeated(spark.createDataFrame(made, "doc_id long, text string"))
+    expected = _without_repeated(made)
+    _same(found.select("id", "n_words", "n_removed", "kept_sha256").collect(), expected)
+    assert sum(e[2] > 0 for e in expected) == 60
+
+
 def test_archives_read_back(spark, scratch):
     page = "<p>" + "same " * 40 + "</p>"
     made = [(i, f"https://www.Site{i % 4}.example.com/a b?{i}", page if i % 3 == 0 else f"<p>{i}</p>\r\n\r\n") for i in range(900)]
