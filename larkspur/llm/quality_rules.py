@@ -3,7 +3,8 @@
 Every document gets a few counts (words, symbols, repeated lines, repeated phrases). Texts that
 are too short or mostly repeat themselves fail at once. For the rest, transformed counts form a
 vector, and each language and source gets a minimum-covariance-determinant estimate of where its
-vectors lie; a document too far from its group by Mahalanobis distance is rejected.
+vectors lie; a document too far from its group by Mahalanobis distance is rejected. Groups too
+small for an estimate are held to that of their language, or else to that of all documents.
 
 The estimate comes from concentration steps: take the rows nearest to the current centre, compute
 their mean and covariance, repeat. All steps are grouped sums and quantile sketches, so no group
@@ -33,8 +34,8 @@ VECTOR = {"word_length": 0.35, "symbol_share": 0.5, "dup_line_share": 0.1, "repe
 CORE = 0.75
 #: Chance of a well-behaved row to be rejected.
 TAIL = 1e-6
-#: Groups with fewer rows than this are estimated together.
-LEAST_ROWS = 100
+#: Rows that a covariance needs: five for each value of the vector.
+LEAST_ROWS = 5 * len(VECTOR)
 STEPS = 3
 
 
@@ -181,25 +182,27 @@ def judge(docs: DataFrame, keys: list[str], text: str = "text", by: tuple[str, .
     """Counts and verdict per document: ``keys``, the counts, base_failed, distance and kept.
 
     ``by`` names the columns whose groups are estimated apart; a missing value counts as the
-    empty one. Groups of fewer than LEAST_ROWS rows that pass the base rules share one estimate,
-    and where even that has too few rows, the base rules alone decide (distance is null then).
+    empty one. A group with fewer than LEAST_ROWS rows that pass the base rules is held to the
+    estimate of all rows that share its columns but the last, and so on up to all rows; where even
+    these are too few, the base rules alone decide (distance is null then).
     Repeated rows are judged alike, one result row each. An empty table gives an empty result.
     Columns of ``docs`` other than those named are not read, so their names cannot clash.
     """
     p = len(VECTOR)
-    cell = F.concat_ws("\x00", *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in by)) if by else F.lit("")
-    own = docs.select(F.struct(*keys).alias("key"), cell.alias("cell"), F.col(text).alias("text"))
-    counted = text_counts(own).select("key", "cell", "counts", base_failed(F.col("counts")).alias("base_failed"))
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in by]
+    # From the group of all columns to that of none; the number keeps the names of levels apart.
+    levels = [F.concat_ws("\x00", F.lit(str(n)), *values[:n]) for n in range(len(by), -1, -1)]
+    own = docs.select(F.struct(*keys).alias("key"), F.array(*levels).alias("levels"), F.col(text).alias("text"))
+    counted = text_counts(own).select("key", "levels", "counts", base_failed(F.col("counts")).alias("base_failed"))
     counted = counted.select("*", *(x.alias(f"x{i}") for i, x in enumerate(_vector(F.col("counts"))))).checkpoint()
-    passed = counted.filter(~F.col("base_failed"))
-    sizes = passed.groupBy("cell").agg(F.count(F.lit(1)).alias("rows"))
-    large = sizes.filter(F.col("rows") >= LEAST_ROWS).select("cell", F.col("cell").alias("group"))
     vectors = [f"x{i}" for i in range(p)]
-    grouped = lambda rows: rows.join(large, "cell", "left").withColumn("group", F.coalesce("group", F.lit("\x00\x00rest")))
-    fitted = grouped(passed)
-    enough = fitted.groupBy("group").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") >= LEAST_ROWS).select("group")
-    model = covariance_core(fitted.join(enough, "group", "left_semi").select("group", *vectors), "group", list(VECTOR.values()))
-    judged = _with_distance(grouped(counted).join(model, "group", "left"), p)
+    cells = counted.groupBy("levels").agg(F.count_if(~F.col("base_failed")).alias("rows"))
+    ranked = cells.select("levels", "rows", F.posexplode("levels").alias("level", "group"))
+    enough = ranked.groupBy("group").agg(F.sum("rows").alias("rows")).filter(F.col("rows") >= LEAST_ROWS).select("group")
+    nearest = ranked.join(enough, "group").groupBy("levels").agg(F.min_by("group", "level").alias("group")).checkpoint()
+    fitted = counted.filter(~F.col("base_failed")).select(F.explode("levels").alias("group"), *vectors)
+    model = covariance_core(fitted.join(nearest, "group", "left_semi"), "group", list(VECTOR.values()))
+    judged = _with_distance(counted.join(nearest, "levels", "left").join(model, "group", "left"), p)
     return judged.select(
         "key.*", "counts.*", "base_failed", F.sqrt("d2").alias("distance"),
         (~F.col("base_failed") & (F.coalesce("d2", F.lit(0.0)) <= distance_limit(p))).alias("kept"),

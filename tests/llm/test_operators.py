@@ -83,6 +83,16 @@ def test_quality_outliers_go_and_their_group_stays(spark):
     assert {r.doc_id for r in kept.filter("kept").collect()} == {i for i in range(400) if i % 20}
 
 
+def test_small_groups_have_their_own_normal(spark):
+    # Made-up texts: one small source is full of symbols, and so is one text of a source with few rows.
+    rng = random.Random(7)
+    text = lambda tail: " ".join("w" * rng.randint(2, 8) + str(rng.random()) + tail for _ in range(100))
+    made = [(text("###|||" if source == 5 else ""), "en", f"s{source}") for source in range(6) for _ in range(40)]
+    made += [(text("###|||"), "de", "few"), *((text(""), "de", "few") for _ in range(3)), *((text(""), "de", "more") for _ in range(40))]
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(made)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.judge(rows, ["doc_id"]).filter("NOT kept").collect()} == {240}
+
+
 def test_secrets(spark, none):
     # Invented credentials, in forms that the patterns and the entropy scan must tell apart.
     key = "AKIA" + "Q7" * 9
