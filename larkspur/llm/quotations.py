@@ -1,14 +1,14 @@
 """Quotation linking: conversations in reply order, without the quotes in their messages.
 
-Quoted lines start with one ``>`` per level. Each quoted line is normalised, hashed and joined to
-the first message of the conversation that said it; a message answers the latest of the messages
-whose words it quotes at the first level. Following these links to their end gives each message
-its thread.
+Quoted lines start with one ``>`` per level; neighbouring lines of one level are a passage. Each
+passage is normalised, hashed and linked to the latest earlier message of the conversation that said
+it. Deeper levels count where the first finds nothing, and single lines where the whole passage does
+not. Following these links to their end gives each message its thread.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUOTED = r"^\s*((?:>\s?)+)"
@@ -31,6 +31,30 @@ def _unquoted(text: Column) -> Column:
     return F.when(text.isNotNull(), F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", ""))
 
 
+def _quoted_passages(spoken: DataFrame) -> DataFrame:
+    """Number of lines and hash of each quoted passage (part 0) and of each line in it (part 1)."""
+    level = lambda i: F.get("lines", i)["level"]
+    begins = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: (i == 0) | (level(i) != level(i - 1)))
+    end = lambda k: F.coalesce(F.get("begins", k + 1), F.size("lines"))
+    passages = F.transform("begins", lambda at, k: F.slice("lines", at + 1, end(k) - at))
+    one = lambda part, n, words: F.struct(F.lit(part).alias("part"), n.alias("n"), F.xxhash64(words).alias("hash"))
+    texts = F.transform("passage", lambda x: x["line"])
+    parts = F.concat(F.array(one(0, F.size("passage"), F.array_join(texts, "\n"))), F.transform(texts, lambda x: one(1, F.lit(1), x)))
+    quoted = spoken.withColumn("begins", begins).select("c", "o", F.explode(passages).alias("passage"))
+    quoted = quoted.withColumn("level", F.get("passage", F.lit(0))["level"]).filter("level > 0")
+    return quoted.select("c", "o", "level", F.inline(parts))
+
+
+def _said_passages(spoken: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Hash of every run of own lines that is as long as a passage quoted in the conversation."""
+    own = F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"])
+    runs = F.transform(
+        F.sequence(F.lit(1), F.size("own") - F.col("n") + 1), lambda i: F.xxhash64(F.array_join(F.slice("own", i, F.col("n")), "\n"))
+    )
+    long_enough = spoken.select("c", "o", own.alias("own")).join(lengths, "c").filter(F.size("own") >= F.col("n"))
+    return long_enough.select("c", "o", "n", F.col("o").alias("origin"), F.explode(F.array_distinct(runs)).alias("hash"))
+
+
 def link_quotes(messages: DataFrame, conversation: str = "conv_id", order: str = "turn", text: str = "text") -> DataFrame:
     """``messages`` with quotes removed from the text, and three more columns.
 
@@ -39,21 +63,25 @@ def link_quotes(messages: DataFrame, conversation: str = "conv_id", order: str =
     none; quotes: how many lines were quoted, at any level. Sorted by conversation, thread and
     order, every message follows the one it answers.
 
-    A line said more than once belongs to the first message that said it, and quotes of later or
-    unknown messages link nothing. Null texts stay null. Messages without a conversation or place
+    A passage said more than once belongs to the latest message before the quote that said it, and
+    quotes of later or unknown messages link nothing. Null texts stay null. Messages without a conversation or place
     link nothing and have a null thread. Repeated rows are kept and treated alike. An empty table
     gives an empty result. Columns of these names in ``messages`` are replaced.
     """
     added = ("answers", "thread", "quotes")
     kept = messages.select(*(c for c in messages.columns if c.lower() not in added))
-    own = messages.select(F.col(conversation).alias("c"), F.col(order).alias("o"), F.explode(_lines(F.col(text))).alias("x"))
-    said = own.select("c", "o", F.col("x.level").alias("level"), F.xxhash64(_normal(F.col("x.line"))).alias("hash"))
-    said = said.filter(_normal(F.col("x.line")) != "").filter("c IS NOT NULL AND o IS NOT NULL")
-    first = said.filter("level = 0").groupBy("c", "hash").agg(F.min("o").alias("origin"))
+    normal = F.transform(_lines(F.col(text)), lambda x: F.struct(x["level"], _normal(x["line"]).alias("line")))
+    spoken = messages.select(
+        F.col(conversation).alias("c"), F.col(order).alias("o"), F.filter(normal, lambda x: x["line"] != "").alias("lines")
+    ).filter("c IS NOT NULL AND o IS NOT NULL AND size(lines) > 0")
+    asked = _quoted_passages(spoken)
+    events = asked.unionByName(_said_passages(spoken, asked.select("c", "n").distinct()), allowMissingColumns=True)
+    # At the same place quotes come first, so that no message answers itself.
+    before = Window.partitionBy("c", "n", "hash").orderBy("o", F.col("level").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = events.withColumn("found", F.last("origin", ignorenulls=True).over(before)).filter("level IS NOT NULL AND found IS NOT NULL")
     links = (
-        said.filter("level = 1").groupBy("c", "o", "hash").agg(F.lit(1).alias("one"))
-        .join(first, ["c", "hash"]).filter("origin < o")
-        .groupBy("c", "o").agg(F.max("origin").alias("answers"))
+        found.groupBy("c", "o").agg(F.max(F.struct(-F.col("level"), -F.col("part"), "found")).alias("best"))
+        .select("c", "o", F.col("best.found").alias("answers"))
         .withColumn("thread", F.col("answers")).checkpoint()
     )
     while True:

@@ -305,6 +305,18 @@ def test_quoted_messages(spark):
     assert quotations.link_quotes(chats.limit(0)).count() == 0
 
 
+def test_quotes_belong_to_the_latest_message_with_the_passage(spark):
+    # Invented exchanges: a repeated word, a missing message, and a passage whose last line is said again.
+    made = [
+        (1, 0, "Thanks"), (1, 1, "Sure."), (1, 2, "Thanks"), (1, 3, "> Thanks\nBye."),
+        (2, 0, "Start here"), (2, 2, ">> Start here\n> not in the table\nOk."),
+        (3, 0, "It works.\nThanks"), (3, 1, "Thanks"), (3, 2, "> It works.\n> Thanks\nGood."),
+    ]
+    linked = quotations.link_quotes(spark.createDataFrame(made, "conv_id long, turn long, text string"))
+    answers = {(r.conv_id, r.turn): r.answers for r in linked.filter("answers IS NOT NULL").collect()}
+    assert answers == {(1, 3): 2, (2, 2): 0, (3, 2): 0}
+
+
 def test_interactions_equal_the_sum_over_pairs():
     rng = np.random.default_rng(0)
     machine = quality_classifier.Machine(0.3, rng.normal(size=9), rng.normal(size=(2, 9)), None)
