@@ -11,6 +11,7 @@ where it lies.
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, target: str = "quality", rows: int
 
 def _scorer(machine):
     def run(batches):
-        model = machine.value
+        model = cloudpickle.loads(machine.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):  # bounds the memory of the features
                 part = batch.slice(at, 256)
@@ -146,7 +147,8 @@ def score(docs: DataFrame, machine, key: str = "doc_id", text: str = "text") ->
     Scores lie between 0 and 1 and depend on the text alone: null and empty texts get the same
     one, and repeated rows get equal ones. An empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(machine)
+    # Its class travels with it, as executors may not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(machine))
     own = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     return own.mapInArrow(_scorer(shared), "id long, score double")
 
