@@ -35,8 +35,8 @@ COVERED = 50
 #: Phrases reported for each language.
 TOP = 2_000
 SCORE = 1_000_000
-#: Words after which a task closes its largest shard.
-SHARD = 1 << 20
+#: Bytes of text after which a task closes its largest shard.
+SHARD = 6 << 20
 #: Size of the filter, in bits.
 FILTER_BITS = 27
 
@@ -46,22 +46,13 @@ _ONE = np.uint64(1)
 _CLEAN = bytes(0xFF if c in BREAKS else 32 if c == 9 else c for c in range(256))
 
 
-class Shard:
-    """Texts of one language as numbers of their words; 0 stands between pieces."""
-
-    def __init__(self):
-        self.words: dict[bytes, int] = {_BREAK: 0}
-        self.parts = [np.zeros(1, np.int64)]
-        self.size = 0
-
-    def add(self, text: bytes) -> None:
-        tokens = text.lower().translate(_CLEAN).replace(_BREAK, b" \xff ").split()
-        tokens.append(_BREAK)
-        words = self.words
-        for word in set(tokens).difference(words):
-            words[word] = len(words)
-        self.parts.append(np.fromiter(map(words.__getitem__, tokens), np.int64, len(tokens)))
-        self.size += len(tokens)
+def numbered(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of ``texts``, and the texts as one row of their numbers; 0 stands between
+    pieces and at both ends."""
+    whole = _BREAK.join((b"", *texts, b"")).lower().translate(_CLEAN).replace(_BREAK, b" \xff ").strip()
+    tokens = pc.ascii_split_whitespace(pa.array([whole], pa.binary()).view(pa.string())).values
+    found = tokens.view(pa.binary()).dictionary_encode()
+    return found.dictionary, found.indices.to_numpy().astype(np.int64)
 
 
 class Index:
@@ -113,27 +104,26 @@ class Index:
 
 
 def _shards(batches):
-    """The texts of a task as (language, words, codes), none much longer than SHARD words."""
-    open_: dict[str, Shard] = {}
-
-    def close(lang):
-        shard = open_.pop(lang)
-        return lang, list(shard.words), np.concatenate(shard.parts)
-
+    """The texts of a task as (language, words, numbers), none much longer than SHARD bytes."""
+    texts: dict[str, list[bytes]] = {}
+    sizes: dict[str, int] = {}
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-            open_.setdefault(lang, Shard()).add(text.as_py() or b"")
-            if sum(s.size for s in open_.values()) >= SHARD:
-                yield close(max(open_, key=lambda x: open_[x].size))
-    while open_:
-        yield close(next(iter(open_)))
+            texts.setdefault(lang, []).append(text.as_py() or b"")
+            sizes[lang] = sizes.get(lang, 0) + len(texts[lang][-1])
+            if sum(sizes.values()) >= SHARD:
+                largest = max(sizes, key=sizes.get)
+                del sizes[largest]
+                yield largest, *numbered(texts.pop(largest))
+    for lang, some in texts.items():
+        yield lang, *numbered(some)
 
 
-def _word_hashes(lang: str, words: list[bytes]) -> np.ndarray:
+def _word_hashes(lang: str, words: pa.Array) -> np.ndarray:
     import xxhash
 
     seed = xxhash.xxh32_intdigest(lang.encode())
-    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
+    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))
 
 
 def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -146,16 +136,26 @@ def _count_hashes(batches):
     for lang, words, codes in _shards(batches):
         hashes, backwards = _word_hashes(lang, words), Index(codes[::-1], len(words))
         sizes = np.diff(backwards.first)
-        first, second, _, n, _ = backwards.extend(backwards.first[:-1][1:], sizes[1:])
+        first, second, _, n, _ = backwards.extend(backwards.first[1:-1], sizes[1:])
         found = np.concatenate((hashes[1:], _pair_hashes(hashes[first + 1], hashes[second])))
         yield pa.RecordBatch.from_arrays(
             [pa.array(found.view(np.int64)), pa.array(np.concatenate((sizes[1:], n)))], names=["hash", "n"]
         )
 
 
+def _runs(codes: np.ndarray, frequent_pair: np.ndarray) -> np.ndarray:
+    """``codes`` without the words that are in no frequent pair, and with a break inside every other
+    pair; ``frequent_pair`` tells it of each place and the next."""
+    kept = np.flatnonzero(frequent_pair | np.concatenate(([False], frequent_pair[:-1])))
+    ends = ~frequent_pair[kept]
+    runs = np.zeros(1 + len(kept) + int(ends.sum()), np.int64)
+    runs[1 + np.arange(len(kept)) + np.cumsum(ends) - ends] = codes[kept]
+    return runs
+
+
 def _spell_out(often, bits: int):
-    """Counts of the phrases of each shard whose words and pairs pass the filter, and a row without
-    a phrase that counts all words."""
+    """Counts of the phrases of each shard whose words and pairs all pass the filter, and a row
+    without a phrase that counts all words."""
 
     def run(batches):
         marks = np.frombuffer(often.value, np.uint64)
@@ -165,27 +165,27 @@ def _spell_out(often, bits: int):
             return (marks[at >> 6] >> (at & 63).astype(np.uint64) & _ONE).astype(bool)
 
         for lang, words, codes in _shards(batches):
-            hashes = _word_hashes(lang, words)
-            forwards, backwards = Index(codes, len(words)), Index(codes[::-1], len(words))
-            sizes = np.diff(forwards.first)
-            one = 1 + np.flatnonzero(frequent(hashes[1:]))
+            total, hashes = np.count_nonzero(codes), _word_hashes(lang, words)
+            common = frequent(hashes)
+            common[0] = True
+            codes = np.where(common, np.cumsum(common) - 1, 0)[codes]
+            words, hashes = words.filter(pa.array(common)), hashes[common]
+            pairs = (codes[:-1] > 0) & (codes[1:] > 0)
+            pairs[pairs] = frequent(_pair_hashes(hashes[codes[:-1][pairs]], hashes[codes[1:][pairs]]))
+            runs = _runs(codes, np.append(pairs, False))
+            forwards, backwards = Index(runs, len(words)), Index(runs[::-1], len(words))
             # To the right, through the text read backwards. Pairs lie in the order of their second
-            # word among what begins with the first, so both indexes know their interval.
-            source, second, _, n, smaller = backwards.extend(backwards.first[one], sizes[one])
-            first, low = one[source], forwards.first[one[source]] + smaller
-            kept = frequent(_pair_hashes(hashes[first], hashes[second]))
-            first, second, low, n = first[kept], second[kept], low[kept], n[kept]
+            # word among what begins with the first, so the other index knows their interval too.
+            first, second, _, n, smaller = backwards.extend(backwards.first[1:-1], np.diff(backwards.first)[1:])
+            first += 1
             # To the left, through the text read forwards.
-            source, zeroth, _, m, _ = forwards.extend(low, n)
-            kept = frequent(_pair_hashes(hashes[zeroth], hashes[first[source]]))
-            source, zeroth, m = source[kept], zeroth[kept], m[kept]
-            spelled, gap = pa.array(words, pa.binary()), pa.scalar(b" ", pa.binary())
-            phrase = lambda *numbers: pc.binary_join_element_wise(*(spelled.take(pa.array(x)) for x in numbers), gap)
+            pair, before, _, m, _ = forwards.extend(forwards.first[first] + smaller, n)
+            phrase = lambda *numbers: pc.binary_join_element_wise(*(words.take(pa.array(x)) for x in numbers), b" ")
             for phrases, counts in (
-                (pa.array([None], pa.binary()), np.array([len(codes) - sizes[0]])),
-                (spelled.take(pa.array(one)), sizes[one]),
+                (pa.array([None], pa.binary()), np.array([total])),
+                (words[1:], np.bincount(codes, minlength=len(words))[1:]),
                 (phrase(first, second), n),
-                (phrase(zeroth, first[source], second[source]), m),
+                (phrase(before, first[pair], second[pair]), m),
             ):
                 columns = [pa.array([lang] * len(counts), pa.string()), phrases.cast(pa.string()), pa.array(counts)]
                 yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n"])
