@@ -35,6 +35,8 @@ COVERED = 50
 #: Phrases reported for each language.
 TOP = 2_000
 SCORE = 1_000_000
+#: Parts of a language that are ranked apart at first.
+PARTS = 64
 #: Bytes of text after which a task closes its largest shard.
 SHARD = 6 << 20
 #: Size of the filter, in bits.
@@ -250,8 +252,12 @@ def collocations(
     free = scored.join(longer, ["lang", "phrase"], "left").filter(
         F.col("longer").isNull() | (100 * F.col("longer") < covered * F.col("a"))
     )
-    order = Window.partitionBy("lang").orderBy(F.col("least.score").desc(), F.col("a").desc(), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    order = [F.col("least.score").desc(), F.col("a").desc(), "phrase"]
+    # The first of each of many parts, then the first of these, so that no task sorts a language.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    first = free.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order)))
+    last = Window.partitionBy("lang").orderBy(*order)
+    ranked = first.filter(F.col("rank") <= top).withColumn("rank", F.row_number().over(last)).filter(F.col("rank") <= top)
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "least.l", "least.r", F.col("total").alias("n"), "least.score"
     )
