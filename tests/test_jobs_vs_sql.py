@@ -8,7 +8,7 @@ from datetime import datetime
 import duckdb
 import pytest
 
-from larkspur.plans import feature_jobs, payload_jobs, publish_jobs, source_jobs, store_jobs
+from larkspur.plans import feature_jobs, payload_jobs, publish_jobs, source_jobs, store_jobs, timeline_jobs
 from larkspur.streaming import jobs as stream_jobs
 
 CASES = {
@@ -66,6 +66,8 @@ CASES = {
     "decode_utf8": (payload_jobs.decode_chunks, payload_jobs.DECODE_UTF8_SQL),
     "refresh": (publish_jobs.refresh_truncate_append, publish_jobs.REFRESH_SQL),
     "overwrite": (publish_jobs.refresh_overwrite, publish_jobs.REFRESH_SQL),
+    "known_at_event": (timeline_jobs.features_known_at_event, timeline_jobs.FEATURES_KNOWN_SQL),
+    "feature_history": (timeline_jobs.feature_history, timeline_jobs.FEATURE_HISTORY_SQL),
     "stream_features": (stream_jobs.stream_prepare_features, feature_jobs.PREPARE_FEATURES_SQL),
     "stream_commits": (stream_jobs.stream_committed_snapshots, store_jobs.COMMITTED_SNAPSHOTS_SQL),
     "stream_downloads": (stream_jobs.stream_download_status, payload_jobs.FILTER_PAYLOADS_SQL),
