@@ -169,6 +169,14 @@ def listing_after_purge(listing: DataFrame, keys: DataFrame) -> DataFrame:
     return listing.join(keys.select("object_key").distinct(), "object_key", "left_anti")
 
 
+def newest_markers(targets: DataFrame, committed: DataFrame) -> DataFrame:
+    """``snapshot_path`` and marker ``object_key`` of the newest committed snapshot of each queue
+    that a target reads."""
+    queues = targets.select(queue_of_target(F.col("queue_folder")).alias("queue_folder")).distinct()
+    newest = newest_committed_snapshot(committed).join(queues, "queue_folder", "left_semi")
+    return newest.select("queue_folder", "snapshot_path", F.concat("snapshot_path", F.lit(MARKER_SUFFIX)).alias("object_key"))
+
+
 def stale_snapshot_objects(
     listing: DataFrame, committed: DataFrame, uncommitted: DataFrame, keep: int = 3
 ) -> DataFrame:

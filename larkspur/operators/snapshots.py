@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larkspur.operators.manifest import newest_committed_snapshot, queue_of_target
 from larkspur.operators.ordered import ordered_scan
-from larkspur.schemas import FEATURE_COLUMNS, FEATURE_VALUE_COLUMNS
+from larkspur.schemas import FEATURE_COLUMNS, FEATURE_VALUE_COLUMNS, FEATURES
 
 
 def targets_with_snapshot(targets: DataFrame, committed: DataFrame) -> DataFrame:
@@ -56,6 +56,18 @@ def key_tuple(key_columns: Column) -> Column:
     return F.transform(present, lambda k: F.element_at(values, k))
 
 
+def key_order(key_columns: Column) -> Column:
+    """The values of the named feature columns, in the configured order, as an array that sorts as
+    they do: numbers by value with NaN last, text by bytes. Each value fills one of three fields."""
+    kinds = {"whole": ("bigint", "int"), "number": ("double",), "text": ("string",)}
+
+    def value(key: Column, types: tuple[str, ...]) -> Column:
+        own = [f.name for f in FEATURES.fields if f.dataType.simpleString() in types]
+        return F.coalesce(*(F.when(key == c, F.col(c).cast(types[0])) for c in own))
+
+    return F.transform(key_columns, lambda k: F.struct(*(value(k, types).alias(kind) for kind, types in kinds.items())))
+
+
 def missing_key_columns(key_columns: Column) -> Column:
     """Configured key columns that are not feature columns, in configured order."""
     return F.filter(key_columns, lambda k: ~F.array_contains(F.array(*map(F.lit, FEATURE_COLUMNS)), k))

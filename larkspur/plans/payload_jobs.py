@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larkspur import workspace
 from larkspur.functions import decode_utf8, is_utf8
-from larkspur.operators import payloads
+from larkspur.operators import download_lines, payloads
 from larkspur.sources import read_table
 
 
@@ -35,6 +35,25 @@ def decode_request_payloads(spark: SparkSession, tables: str) -> DataFrame:
     return payloads.request_files(spark, folder, chunks)
 
 
+def load_records(chunks: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the records of all downloads to ``<folder>/records`` and the lines that are none,
+    unchanged, to ``<folder>/rejected``; returns both tables. Together they have every line that is
+    not blank, and a bad line affects no other."""
+    spark = chunks.sparkSession
+    workspace.shared_folder(spark)
+    parsed = download_lines.parsed_lines(download_lines.request_lines(chunks)).checkpoint(eager=True)
+    parsed.filter("valid").select(*download_lines.RECORD_COLUMNS).write.parquet(f"{folder}/records")
+    parsed.filter("NOT valid").select(*download_lines.REJECTED_COLUMNS).write.parquet(f"{folder}/rejected")
+    return spark.read.parquet(f"{folder}/records"), spark.read.parquet(f"{folder}/rejected")
+
+
+def load_downloaded_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The records of all downloaded exports as a typed table; lines that are no valid records go to
+    a quarantine table beside it."""
+    chunks = read_table(spark, tables, "payload_chunks")
+    return load_records(chunks, workspace.new_run_folder(spark, "records"))[0]
+
+
 # SQL stating the chunk verdicts (DuckDB dialect).
 FILTER_PAYLOADS_SQL = """
 SELECT request_id, count(DISTINCT CASE WHEN octet_length(payload) > 0

@@ -20,11 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur import workspace
-from larkspur.operators.manifest import committed_snapshots, newest_committed_snapshot
+from larkspur.operators.manifest import (
+    committed_snapshots,
+    listing_after_purge,
+    newest_committed_snapshot,
+    newest_markers,
+    queue_of_target,
+)
 from larkspur.operators.registry import flip_rows, live_tables, resolve_alias
-from larkspur.operators.snapshots import key_tuple, missing_key_columns, rows_of_snapshots, targets_with_snapshot
+from larkspur.operators.snapshots import key_order, key_tuple, missing_key_columns, rows_of_snapshots, targets_with_snapshot
 from larkspur.schemas import FEATURE_COLUMNS, SERVING_COLUMNS
-from larkspur.sinks.serving import RegistryStore, ServingStore
+from larkspur.sinks.serving import KEY_ORDER, RegistryStore, ServingStore
 
 LOADING_STATUSES = ("loaded", "flipped")
 
@@ -57,7 +63,7 @@ def publish_plan(
 
 def collapsed_load_rows(feature_rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``table_name`` plus one row per complete key tuple of each loading target's snapshot
-    (the greatest row of a key, so reruns load the same rows)."""
+    (the greatest row of a key, so reruns load the same rows), and the order of that target's keys."""
     loading = plan.filter(F.col("status").isin(*LOADING_STATUSES)).select(
         "main_alias", "snapshot_path", "key_columns", "load_table"
     )
@@ -65,13 +71,15 @@ def collapsed_load_rows(feature_rows: DataFrame, plan: DataFrame) -> DataFrame:
     complete = rows.filter(~F.exists(F.col("kt"), lambda x: x.isNull()))
     best = F.max(F.struct(*FEATURE_COLUMNS)).alias("b")
     return (
-        complete.groupBy("main_alias", "load_table", "kt")
+        complete.groupBy("main_alias", "load_table", "key_columns", "kt")
         .agg(best)
         .select(
             "main_alias",
             F.col("load_table").alias("table_name"),
+            "key_columns",
             *[F.col(f"b.{c}").alias(c) for c in FEATURE_COLUMNS],
         )
+        .withColumn(KEY_ORDER, key_order(F.col("key_columns")))
     )
 
 
@@ -93,12 +101,15 @@ def run_publish(
     loaded in one job; flips are appended only after that job has committed.
 
     A run is known by ``run_time``. Running it again starts from the registry as it was before
-    the run, so it loads the same tables and appends only the versions that are still missing.
+    the run. Aliases that the run has flipped are finished: readers use their tables, which stay as
+    they are. All others are loaded again, and get the versions that are still missing.
     """
     workspace.shared_folder(spark)
-    before = registry.read().filter(F.col("updated_at") != F.lit(run_time).cast("timestamp"))
-    plan = publish_plan(listing, targets, before, snapshots).checkpoint(eager=True)
-    store.replace_tables(collapsed_load_rows(feature_rows, plan).drop("main_alias"), run_time)
+    own = F.col("updated_at") == F.lit(run_time).cast("timestamp")
+    plan = publish_plan(listing, targets, registry.read().filter(~own), snapshots).checkpoint(eager=True)
+    flipped = registry.read().filter(own).select("main_alias").distinct()
+    due = plan.join(flipped, "main_alias", "left_anti").checkpoint(eager=True)
+    store.replace_tables(collapsed_load_rows(feature_rows, due).drop("main_alias"), run_time)
     loaded = plan.filter(F.col("status").isin(*LOADING_STATUSES)).select("main_alias", F.col("load_table").alias("table_name"))
     # Counted from what was written; a table that got no partition still has an older load.
     written = store.read().filter(F.col("loaded_at") == F.lit(run_time).cast("timestamp"))
@@ -106,7 +117,7 @@ def run_publish(
     counts = loaded.join(sizes, "table_name").select("main_alias", "rows_loaded").checkpoint(eager=True)
     # A table whose snapshot has no complete key gets no partition from the load above.
     empty = (
-        plan.filter(F.col("status").isin(*LOADING_STATUSES))
+        due.filter(F.col("status").isin(*LOADING_STATUSES))
         .join(counts, "main_alias", "left_anti")
         .select("load_table")
         .distinct()
@@ -133,6 +144,38 @@ def run_publish(
     )
 
 
+def roll_back(
+    spark: SparkSession,
+    store: ServingStore,
+    registry: RegistryStore,
+    listing: DataFrame,
+    feature_rows: DataFrame,
+    targets: DataFrame,
+    run_time: datetime,
+    remaining: str,
+) -> DataFrame:
+    """Withdraw the newest committed snapshot of every queue with a target, and publish the one
+    before it. Returns ``main_alias, withdrawn_snapshot, restored_snapshot, load_table, rows_loaded,
+    status``.
+
+    The listing without the withdrawn commit markers is written to the new folder ``remaining``
+    before anything is published; every later publish works from it, so none can choose a withdrawn
+    snapshot again. Only markers go, data objects stay. A queue loses one snapshot however many
+    targets share it, and also where a target then fails a check. Readers of a queue without another
+    committed snapshot keep the table they have.
+    """
+    markers = newest_markers(targets, committed_snapshots(listing)).checkpoint(eager=True)
+    listing_after_purge(listing, markers).write.parquet(remaining)
+    left = spark.read.schema(listing.schema).parquet(remaining)
+    report = run_publish(spark, store, registry, left, feature_rows, targets, run_time)
+    withdrawn = targets.select("main_alias", queue_of_target(F.col("queue_folder")).alias("queue_folder")).join(
+        markers.select("queue_folder", F.col("snapshot_path").alias("withdrawn_snapshot")), "queue_folder", "left"
+    )
+    return withdrawn.join(report, "main_alias").select(
+        "main_alias", "withdrawn_snapshot", F.col("snapshot_path").alias("restored_snapshot"), "load_table", "rows_loaded", "status"
+    )
+
+
 def read_through_alias(store: ServingStore, targets: DataFrame, registry: RegistryStore) -> DataFrame:
     """What readers see: ``main_alias`` plus every row of its current working table."""
     return read_live(store.read(), targets, registry.read())

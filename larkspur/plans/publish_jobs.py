@@ -93,6 +93,35 @@ def publish_all_targets(spark: SparkSession, tables: str) -> DataFrame:
     return report.checkpoint(eager=True)
 
 
+def load_tables_in_key_order(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish every configured alias and return each loaded table in its stored order: position and
+    the values of the target's key columns, NULL for the others. Rows near each other in key order
+    share a file, so a lookup by key reads few."""
+    inputs = PublishInputs(spark, tables)
+    store, reg = inputs.stores("key-order")
+    report = publish.run_publish(
+        spark, store, reg, inputs.listing, inputs.feature_rows, inputs.targets, inputs.run_time()
+    )
+    loaded = report.join(inputs.targets.select("main_alias", "key_columns"), "main_alias").select(
+        "main_alias", F.col("load_table").alias("table_name"), "key_columns"
+    )
+    rows = store.read_in_order().join(loaded, "table_name")
+    shown = [F.when(F.array_contains("key_columns", c), F.col(c)).alias(c) for c in FEATURE_COLUMNS]
+    return rows.select("main_alias", "position", *shown)
+
+
+def roll_back_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    """Withdraw the newest snapshot of every configured queue and put readers back on the one
+    before it; returns the per-alias report."""
+    inputs = PublishInputs(spark, tables)
+    store, reg = inputs.stores("roll-back")
+    remaining = f"{workspace.new_run_folder(spark, 'roll-back-listing')}/object_listing.parquet"
+    report = publish.roll_back(
+        spark, store, reg, inputs.listing, inputs.feature_rows, inputs.targets, inputs.run_time(), remaining
+    )
+    return report.checkpoint(eager=True)
+
+
 def load_latest_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Reload one alias's standby table in place from its queue's newest committed snapshot;
     returns every serving row afterwards."""
@@ -217,8 +246,7 @@ PUBLISH_PLAN_SQL = (
     "WITH " + _COMMITTED_CTE + "," + _NEWEST_CTE + "," + _CURRENT_CTE + "," + _PLAN_CTE
     + " SELECT main_alias, snapshot_path, load_table, standby_after, status FROM plan"
 )
-PUBLISH_ALL_TARGETS_SQL = (
-    "WITH " + _COMMITTED_CTE + "," + _NEWEST_CTE + "," + _CURRENT_CTE + "," + _PLAN_CTE + """,
+_REPORT_CTE = """
 tuples AS (
   SELECT p.main_alias, count(DISTINCT list_transform(p.key_columns, lambda k:
       CASE k WHEN 'item_key' THEN f.item_key::VARCHAR WHEN 'end_month' THEN f.end_month::VARCHAR
@@ -231,12 +259,53 @@ tuples AS (
         WHEN 'duration_hours' THEN f.duration_hours IS NULL WHEN 'prior_count' THEN f.prior_count IS NULL
         WHEN 'running_min' THEN f.running_min IS NULL ELSE f.kind_present IS NULL END), true)
   GROUP BY p.main_alias
+), report AS (
+  SELECT p.main_alias, p.snapshot_path,
+    CASE WHEN p.status IN ('loaded', 'flipped') THEN p.load_table END AS load_table,
+    CASE WHEN p.status IN ('loaded', 'flipped') THEN coalesce(t.n, 0) ELSE 0 END::BIGINT AS rows_loaded,
+    p.status
+  FROM plan p LEFT JOIN tuples t USING (main_alias)
+)"""
+PUBLISH_ALL_TARGETS_SQL = (
+    "WITH " + _COMMITTED_CTE + "," + _NEWEST_CTE + "," + _CURRENT_CTE + "," + _PLAN_CTE + "," + _REPORT_CTE
+    + " SELECT * FROM report"
+)
+# One row per complete key tuple of each loaded snapshot, in the order of the target's key columns.
+KEY_ORDER_SQL = (
+    "WITH " + _COMMITTED_CTE + "," + _NEWEST_CTE + "," + _CURRENT_CTE + "," + _PLAN_CTE + """,
+keyed AS (
+  SELECT p.main_alias, list_transform(p.key_columns, lambda k: {
+      'whole': CASE k WHEN 'item_key' THEN f.item_key WHEN 'end_month' THEN f.end_month WHEN 'prior_count' THEN f.prior_count END,
+      'number': CASE k WHEN 'duration_hours' THEN f.duration_hours WHEN 'running_min' THEN f.running_min END,
+      'text': CASE k WHEN 'kind_present' THEN f.kind_present END}) AS keys,
+    CASE WHEN list_contains(p.key_columns, 'item_key') THEN f.item_key END AS item_key,
+    CASE WHEN list_contains(p.key_columns, 'end_month') THEN f.end_month END AS end_month,
+    CASE WHEN list_contains(p.key_columns, 'duration_hours') THEN f.duration_hours END AS duration_hours,
+    CASE WHEN list_contains(p.key_columns, 'prior_count') THEN f.prior_count END AS prior_count,
+    CASE WHEN list_contains(p.key_columns, 'running_min') THEN f.running_min END AS running_min,
+    CASE WHEN list_contains(p.key_columns, 'kind_present') THEN f.kind_present END AS kind_present
+  FROM plan p JOIN feature_rows f ON f.snapshot_key = p.snapshot_path WHERE p.status IN ('loaded', 'flipped')
+), complete AS (
+  SELECT DISTINCT * FROM keyed
+  WHERE len(list_filter(keys, lambda k: k.whole IS NULL AND k.number IS NULL AND k.text IS NULL)) = 0
+)
+SELECT main_alias, row_number() OVER (PARTITION BY main_alias ORDER BY keys) AS position,
+  item_key, end_month, duration_hours, prior_count, running_min, kind_present
+FROM complete"""
 )
-SELECT p.main_alias, p.snapshot_path,
-  CASE WHEN p.status IN ('loaded', 'flipped') THEN p.load_table END AS load_table,
-  CASE WHEN p.status IN ('loaded', 'flipped') THEN coalesce(t.n, 0) ELSE 0 END::BIGINT AS rows_loaded,
-  p.status
-FROM plan p LEFT JOIN tuples t USING (main_alias)"""
+# The same over the snapshots that remain when the newest of each target's queue is withdrawn.
+ROLL_BACK_SQL = (
+    "WITH " + _COMMITTED_CTE.replace("committed AS", "ever_committed AS", 1) + """,
+withdrawn AS (
+  SELECT t.main_alias, arg_max(c.snapshot_path, (c.committed_at, c.snapshot_path)) AS withdrawn_snapshot
+  FROM publish_targets t LEFT JOIN ever_committed c ON c.queue_folder = regexp_replace(t.queue_folder, '/$', '')
+  GROUP BY t.main_alias
+), committed AS (
+  SELECT * FROM ever_committed
+  WHERE snapshot_path NOT IN (SELECT withdrawn_snapshot FROM withdrawn WHERE withdrawn_snapshot IS NOT NULL)
+),""" + _NEWEST_CTE + "," + _CURRENT_CTE + "," + _PLAN_CTE + "," + _REPORT_CTE + """
+SELECT main_alias, withdrawn_snapshot, snapshot_path AS restored_snapshot, load_table, rows_loaded, status
+FROM report JOIN withdrawn USING (main_alias)"""
 )
 _LIVE_CTE = """
 live AS (

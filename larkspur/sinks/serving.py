@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.schemas import ALIAS_REGISTRY, FEATURE_COLUMNS, REGISTRY_COLUMNS, SERVING_COLUMNS, SERVING_ROWS
 
+#: Column that holds a row's place among the keys of its table while it is loaded.
+KEY_ORDER = "key_order"
 _VALUE_COLUMNS = [c for c in SERVING_COLUMNS if c != "table_name"]
 
 # Characters Spark percent-escapes in partition folder names (control characters, then these):
@@ -60,6 +62,24 @@ class ServingStore:
     def read_table(self, table: str) -> DataFrame:
         return self.read().filter(F.col("table_name") == table)
 
+    def read_in_order(self) -> DataFrame:
+        """Every row with ``position``, its place in the stored order of its table, from 1.
+
+        Files are numbered by the task that wrote them. Rows are counted per file, so no table
+        has to be sorted or to fit a task."""
+        rows = (
+            self.spark.read.schema(SERVING_ROWS)
+            .option("basePath", self.root)
+            .parquet(self.root)
+            .select(*SERVING_COLUMNS, F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+        )
+        files = rows.groupBy("table_name", "file").agg(F.count("*").alias("rows"))
+        task = F.regexp_extract("file", r"^part-([0-9]+)", 1).cast("long")
+        earlier = Window.partitionBy("table_name").orderBy(task, "file")
+        starts = files.select("table_name", "file", (F.sum("rows").over(earlier) - F.col("rows")).alias("start"))
+        placed = rows.join(starts, ["table_name", "file"])
+        return placed.select(*SERVING_COLUMNS, (F.col("start") + F.col("row") + 1).alias("position"))
+
     def truncate(self, table: str) -> None:
         """Empty one table (Spark replaces its folder with an empty commit)."""
         empty = self.spark.createDataFrame([], SERVING_ROWS).select(*_VALUE_COLUMNS)
@@ -82,14 +102,18 @@ class ServingStore:
         """Replace every table named in ``rows.table_name`` with its rows, in one job; tables
         not named are untouched. With ``loaded_at`` None the rows carry their own.
 
-        Rows are rebalanced on the table name first, so each table is written by few tasks
-        (a large table split by adaptive execution) rather than one file per task and table.
+        Readers look rows up by key, so each table is stored in the order of its keys: the column
+        KEY_ORDER where ``rows`` has it, else ``item_key``. Tables and keys are dealt to tasks in one
+        range, so the files of a table do not overlap and a large table is written by many tasks.
+        Rows with equal keys are ordered by their other values, so that they can be split too.
         """
         stamp = F.col("loaded_at") if loaded_at is None else F.lit(loaded_at).cast("timestamp")
-        stamped = rows.select(*FEATURE_COLUMNS, stamp.alias("loaded_at"), "table_name")
+        order = ["table_name", *([KEY_ORDER] if KEY_ORDER in rows.columns else []), *FEATURE_COLUMNS]
+        stamped = rows.withColumn("loaded_at", stamp)
         (
-            stamped.hint("rebalance", "table_name")
-            .sortWithinPartitions("table_name", "item_key")  # readers look rows up by key
+            stamped.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .select(*FEATURE_COLUMNS, "loaded_at", "table_name")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("table_name")

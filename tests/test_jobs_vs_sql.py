@@ -56,6 +56,8 @@ CASES = {
     "read_through": (publish_jobs.read_through_alias, publish_jobs.READ_THROUGH_ALIAS_SQL),
     "plan": (publish_jobs.publish_plan, publish_jobs.PUBLISH_PLAN_SQL),
     "publish_all": (publish_jobs.publish_all_targets, publish_jobs.PUBLISH_ALL_TARGETS_SQL),
+    "key_order": (publish_jobs.load_tables_in_key_order, publish_jobs.KEY_ORDER_SQL),
+    "roll_back": (publish_jobs.roll_back_snapshots, publish_jobs.ROLL_BACK_SQL),
     "serving_check": (publish_jobs.serving_vs_snapshot_check, publish_jobs.SERVING_CHECK_SQL),
     "payloads": (payload_jobs.filter_payloads, payload_jobs.FILTER_PAYLOADS_SQL),
     "snapshot_sizes": (store_jobs.snapshot_size_check, store_jobs.SNAPSHOT_SIZE_SQL),

@@ -1,5 +1,7 @@
 """The blue/green publish state machine over small tables built here."""
 
+import glob
+import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -112,6 +114,66 @@ def test_rerun_appends_one_version_and_a_later_run_flips(spark, scratch):
     assert table_keys(store, "A_blue") == [1, 2] and table_keys(store, "A_green") == [1, 2]
 
 
+def test_a_finished_publish_leaves_the_live_table_alone(spark, scratch):
+    listing, feature_rows, targets, registry, serving = tables(spark)
+    store, reg = stores(spark, scratch, registry, serving)
+    files = lambda: sorted((p, os.stat(p).st_mtime_ns) for p in glob.glob(f"{store.table_folder('A_green')}/*"))
+    first = publish.run_publish(spark, store, reg, listing, feature_rows, targets, RUN).collect()
+    loaded = files()
+    again = publish.run_publish(spark, store, reg, listing, feature_rows, targets, RUN).collect()
+    assert files() == loaded
+    assert sorted(first) == sorted(again)
+
+
+def test_roll_back_withdraws_one_snapshot_per_queue(spark, scratch):
+    listing, feature_rows, targets, registry, serving = tables(spark)
+    bad = "q/a/20250101-120000.parquet"
+    commit = [(f"{bad}/_SUCCESS", '"b"', T0 + timedelta(hours=13), 0), (f"{bad}/_SUCCESS", "", T0, 0), (f"{bad}/part-0", '"c"', T0, 5)]
+    listing = listing.unionByName(spark.createDataFrame(commit, schemas.OBJECT_LISTING))
+    feature_rows = feature_rows.unionByName(spark.createDataFrame([(bad, 66, 6, 6.0, 6, 6.0, "1")], schemas.FEATURE_ROWS))
+    store, reg = stores(spark, scratch, registry, serving)
+    publish.run_publish(spark, store, reg, listing, feature_rows, targets, RUN).collect()
+    seen = lambda alias: sorted(r.item_key for r in publish.read_through_alias(store, targets, reg).filter(F.col("main_alias") == alias).collect())
+    assert seen("A") == [66]
+
+    undo = lambda at, n: {
+        r.main_alias: r for r in publish.roll_back(
+            spark, store, reg, at, feature_rows, targets, RUN + timedelta(hours=n), f"{scratch}/remaining-{n}"
+        ).collect()
+    }
+    report = undo(listing, 1)
+    assert {r.withdrawn_snapshot for a, r in report.items() if a != "X"} == {bad}
+    assert (report["A"].restored_snapshot, report["A"].status, report["A"].rows_loaded) == (GOOD, "flipped", 2)
+    assert report["K"].status == "bad_keys" and report["X"].withdrawn_snapshot is None
+    assert seen("A") == [1, 2]
+    left = spark.read.parquet(f"{scratch}/remaining-1")
+    assert sorted(r.object_key for r in listing.exceptAll(left).collect()) == [f"{bad}/_SUCCESS"] * 2
+    # Without another committed snapshot, readers keep what they have.
+    report = undo(left, 2)
+    assert report["A"].withdrawn_snapshot == GOOD and report["A"].status == "no_snapshot"
+    assert seen("A") == [1, 2]
+
+
+def test_tables_are_stored_in_the_order_of_their_keys(spark, scratch):
+    listing, _, targets, registry, serving = tables(spark)
+    rows = [(GOOD, k, m, d, 0, 1.0, t) for k in (3, 1, 2**60, 2**60 + 1) for m in (2, 10) for d in (0.5, float("nan"), -1.0) for t in ("b", "B")]
+    keys = [["end_month", "item_key"], ["duration_hours", "kind_present", "item_key"]]
+    odd = spark.createDataFrame([("A", "ks", "q/a", keys[0]), ("S", "ks", "q/a", keys[1])], schemas.PUBLISH_TARGETS)
+    store, reg = stores(spark, scratch, registry, serving)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files a table
+    try:
+        publish.run_publish(spark, store, reg, listing, spark.createDataFrame(rows, schemas.FEATURE_ROWS), odd, RUN).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    nan_last = lambda v: (v != v, v) if v == v else (True, 0)
+    for table, columns in (("A_green", keys[0]), ("S_t", keys[1])):
+        stored = store.read_in_order().filter(F.col("table_name") == table).orderBy("position").collect()
+        found = [tuple(nan_last(r[c]) for c in columns) for r in stored]
+        assert found == sorted({tuple(nan_last(dict(zip(schemas.FEATURE_COLUMNS, r[1:]))[c]) for c in columns) for r in rows})
+        assert [r.position for r in stored] == list(range(1, len(stored) + 1))
+        assert len(glob.glob(f"{store.table_folder(table)}/part-*")) > 1
+
+
 def test_failed_load_leaves_registry(spark, scratch):
     listing, feature_rows, targets, registry, serving = tables(spark)
     store, reg = stores(spark, scratch, registry, serving)
