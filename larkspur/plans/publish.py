@@ -106,9 +106,10 @@ def run_publish(
     """
     workspace.shared_folder(spark)
     own = F.col("updated_at") == F.lit(run_time).cast("timestamp")
-    plan = publish_plan(listing, targets, registry.read().filter(~own), snapshots).checkpoint(eager=True)
-    flipped = registry.read().filter(own).select("main_alias").distinct()
-    due = plan.join(flipped, "main_alias", "left_anti").checkpoint(eager=True)
+    flipped = registry.read().filter(own).select("main_alias", F.lit(True).alias("finished")).distinct()
+    plan = publish_plan(listing, targets, registry.read().filter(~own), snapshots)
+    plan = plan.join(flipped, "main_alias", "left").checkpoint(eager=True)
+    due = plan.filter(F.col("finished").isNull())
     store.replace_tables(collapsed_load_rows(feature_rows, due).drop("main_alias"), run_time)
     loaded = plan.filter(F.col("status").isin(*LOADING_STATUSES)).select("main_alias", F.col("load_table").alias("table_name"))
     # Counted from what was written; a table that got no partition still has an older load.

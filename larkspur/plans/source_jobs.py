@@ -161,14 +161,10 @@ def quarantine_invalid(spark: SparkSession, tables: str) -> DataFrame:
     """Write passing rows to a clean table and failing rows, with their reason, to a
     quarantine table; return the quarantine table."""
     folder = workspace.new_run_folder(spark, "quarantine")
-    raw = _source(spark, tables)
-    judged = raw.withColumn("reason", quality.quarantine_reason())
-    # One pass writes both tables: the reason is the partition of the split.
-    split = judged.withColumn("passed", F.col("reason").isNull())
-    split.write.mode("overwrite").partitionBy("passed").parquet(folder)
-    # Declared schema: partition values are not left to type inference.
-    stored = spark.read.schema(split.schema).option("basePath", folder).parquet(folder)
-    return stored.filter(~F.col("passed")).select(*raw.columns, "reason")
+    clean, held = quality.split_quarantine(_source(spark, tables))
+    clean.write.parquet(f"{folder}/clean")
+    held.write.parquet(f"{folder}/quarantine")
+    return spark.read.schema(held.schema).parquet(f"{folder}/quarantine")
 
 
 # SQL stating what each job returns (DuckDB dialect, tables as views of the same names);

@@ -98,20 +98,21 @@ class ServingStore:
         if self.read_table(table).filter(stamp).isEmpty():  # no rows, so no folder was replaced
             self.truncate(table)
 
-    def replace_tables(self, rows: DataFrame, loaded_at: datetime | None) -> None:
+    def replace_tables(self, rows: DataFrame, loaded_at: datetime | None, tasks: int | None = None) -> None:
         """Replace every table named in ``rows.table_name`` with its rows, in one job; tables
         not named are untouched. With ``loaded_at`` None the rows carry their own.
 
         Readers look rows up by key, so each table is stored in the order of its keys: the column
         KEY_ORDER where ``rows`` has it, else ``item_key``. Tables and keys are dealt to tasks in one
         range, so the files of a table do not overlap and a large table is written by many tasks.
-        Rows with equal keys are ordered by their other values, so that they can be split too.
+        Rows with equal keys are ordered by their other values, so that they can be split too. There
+        are as many ``tasks`` as given, by default as many as the session sets and the rows need.
         """
         stamp = F.col("loaded_at") if loaded_at is None else F.lit(loaded_at).cast("timestamp")
         order = ["table_name", *([KEY_ORDER] if KEY_ORDER in rows.columns else []), *FEATURE_COLUMNS]
         stamped = rows.withColumn("loaded_at", stamp)
         (
-            stamped.repartitionByRange(*order)
+            stamped.repartitionByRange(*([tasks] if tasks else []), *order)
             .sortWithinPartitions(*order)
             .select(*FEATURE_COLUMNS, "loaded_at", "table_name")
             .write.mode("overwrite")

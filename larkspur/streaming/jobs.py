@@ -139,6 +139,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.get_file_info(local).type != pafs.FileType.NotFound
 
 
+def _mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file at ``path``."""
+    from larkspur._executor import arrow_filesystem
+
+    fs, local = arrow_filesystem(path)
+    fs.create_dir(local.rpartition("/")[0], recursive=True)
+    fs.open_output_stream(local).close()
+
+
 def stream_dedupe_records(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the raw source, letting each record id through once."""
     folder = workspace.new_run_folder(spark, "stream-dedupe")
@@ -245,8 +254,7 @@ def stream_committed_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the object listing, announcing each committed snapshot once."""
     folder = workspace.new_run_folder(spark, "stream-commits")
     commit_watch_stream(table_stream(spark, tables, "object_listing"), folder, f"{folder}/checkpoint")
-    markers = read_batches(spark, f"{folder}/markers", schemas.OBJECT_LISTING).drop("batch")
-    return manifest.committed_snapshots(markers)
+    return read_batches(spark, f"{folder}/announced", _ANNOUNCED).drop("batch")
 
 
 # --- features ------------------------------------------------------------------------------
@@ -310,23 +318,23 @@ def stream_prepare_features(spark: SparkSession, tables: str) -> DataFrame:
 # --- publish on commit ---------------------------------------------------------------------
 
 
+#: Rows of a load that one task writes.
+FILE_ROWS = 1_000_000
+
+
 def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, store, registry,
                              feature_rows: DataFrame, targets: DataFrame) -> None:
     """Publish an alias (keyed on ``item_key`` alone) for each new commit of its queue.
 
-    The commits of one micro-batch are applied per alias in commit order (time, then path), as
-    consecutive blue/green publishes would: each commit appends one registry version (for a
-    flipping alias) stamped with its commit time, and the two tables end up holding the last
-    two commits' rows. Only those last two loads are performed, in one job for all aliases;
-    earlier loads of the batch would be overwritten before the batch ends.
-
-    What a batch will do is written down, per alias and snapshot, before it changes anything. A
-    replayed batch follows that record, and appends only the versions still missing.
+    The commits of a micro-batch are numbered per alias in commit order (time, then path), and
+    written down with the tables they load before anything changes. Then they are applied one step
+    at a time, each for all aliases together: load the table readers do not use, append a registry
+    version where the tables swap, mark the step as finished. A replayed batch follows the record
+    from its first unfinished step on, and appends only versions that are still missing.
     """
     from larkspur.operators.manifest import queue_of_target
     from larkspur.operators.registry import resolve_alias
     from larkspur.operators.snapshots import collapse_by_key, rows_of_snapshots
-    from larkspur.schemas import REGISTRY_COLUMNS
 
     spark = stream.sparkSession
     workspace.shared_folder(spark)
@@ -338,7 +346,7 @@ def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, st
         record = f"{folder}/steps/batch={batch_id}"
         if not _exists(spark, f"{record}/_SUCCESS"):
             planned_steps(commits).write.mode("overwrite").parquet(record)
-        apply_steps(spark.read.parquet(record))
+        apply_steps(spark.read.parquet(record), f"{folder}/loads/batch={batch_id}", f"{folder}/finished/{batch_id}")
 
     def planned_steps(commits: DataFrame) -> DataFrame:
         resolved = resolve_alias(single_key, registry.read())
@@ -349,33 +357,40 @@ def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, st
             .filter(F.col("load_table").isNotNull())
         )
         order = Window.partitionBy("main_alias").orderBy("committed_at", "snapshot_path")
-        ranked = due.withColumn("step", F.row_number().over(order)).withColumn(
-            "steps", F.count("*").over(Window.partitionBy("main_alias"))
-        )
+        ranked = due.withColumn("step", F.row_number().over(order))
         odd = F.col("step") % 2 == 1
         table = F.when(~F.col("flips") | odd, F.col("load_table")).otherwise(F.col("standby_after"))
         other = F.when(odd, F.col("standby_after")).otherwise(F.col("load_table"))
         return ranked.withColumns({"table_name": table, "other_table": other})
 
-    def apply_steps(steps: DataFrame) -> None:
-        last_loads = steps.filter(
-            (F.col("step") == F.col("steps")) | (F.col("flips") & (F.col("step") == F.col("steps") - 1))
-        ).select("main_alias", "snapshot_path", "table_name", F.col("committed_at").alias("loaded_at"))
-        rows = rows_of_snapshots(feature_rows, last_loads)
-        collapsed = collapse_by_key(rows, ["table_name", "loaded_at"]).select(
-            *FEATURE_COLUMNS, "loaded_at", "table_name"
-        )
-        store.replace_tables(collapsed, None)
-
-        versions = steps.filter("flips").select(
-            "main_alias",
-            F.col("table_name").alias("working_table_name"),
-            F.col("other_table").alias("next_table_name"),
-            (F.coalesce(F.col("current_version"), F.lit(0)) + F.col("step")).cast("long").alias("version"),
-            F.col("committed_at").alias("updated_at"),
-        )
-        missing = versions.join(registry.read(), ["main_alias", "version"], "left_anti")
-        registry.append(missing.select(*REGISTRY_COLUMNS))
+    def apply_steps(steps: DataFrame, loads: str, finished: str) -> None:
+        loading = steps.select("step", "snapshot_path", "table_name", F.col("committed_at").alias("loaded_at"))
+        rows = collapse_by_key(rows_of_snapshots(feature_rows, loading), ["step", "table_name", "loaded_at"])
+        rows.repartition("step").write.mode("overwrite").partitionBy("step").parquet(loads)
+        declared = T.StructType([T.StructField("step", T.IntegerType()), *schemas.SERVING_ROWS.fields])
+        rows_to_load = spark.read.schema(declared).parquet(loads)
+        # A row for each commit of the batch and alias.
+        by_step: dict[int, list] = {}
+        for row in steps.orderBy("step").toLocalIterator():
+            by_step.setdefault(row.step, []).append(row)
+        known = {(r.main_alias, r.version) for r in registry.read().join(steps.select("main_alias").distinct(), "main_alias").collect()}
+        sizes = {(r.step, r.table_name): r["count"] for r in rows_to_load.groupBy("step", "table_name").count().collect()}
+        for step, commits in by_step.items():
+            if _exists(spark, f"{finished}/{step}"):
+                continue
+            tables = {c.table_name for c in commits}
+            if size := sum(sizes.get((step, table), 0) for table in tables):
+                store.replace_tables(rows_to_load.filter(F.col("step") == step), None, 1 + size // FILE_ROWS)
+            for table in tables:
+                if (step, table) not in sizes:  # its snapshot has no row with a key
+                    store.truncate(table)
+            versions = [
+                (c.main_alias, c.table_name, c.other_table, (c.current_version or 0) + step, c.committed_at)
+                for c in commits if c.flips and (c.main_alias, (c.current_version or 0) + step) not in known
+            ]
+            if versions:
+                registry.append(spark.createDataFrame(versions, schemas.ALIAS_REGISTRY))
+            _mark(spark, f"{finished}/{step}")
 
     commit_watch_stream(stream, folder, checkpoint, on_commits)
 

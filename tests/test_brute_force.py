@@ -5,11 +5,13 @@ import math
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from larkspur import schemas
 from larkspur.functions import rows_to_json, utc_text
 from larkspur.operators.quality import dedupe_records
+from larkspur.plans import publish
 from larkspur.sinks.serving import RegistryStore, ServingStore
 from larkspur.streaming import jobs as sj
 
@@ -109,6 +111,49 @@ def test_publish_on_commit_applies_every_commit(spark, scratch):
     assert standby == {1: 1, 2: 1}
 
 
+def test_each_commit_is_one_load_also_after_a_stop(spark, scratch):
+    loads = []
+
+    class Store(ServingStore):
+        """Notes each load, and stops before the third one at first."""
+
+        def replace_tables(self, rows, *more):
+            self.note({r.table_name for r in rows.select("table_name").distinct().collect()})
+            super().replace_tables(rows, *more)
+
+        def truncate(self, table):
+            self.note({table})
+            super().truncate(table)
+
+        def note(self, names):
+            if len(loads) == 2 and "stopped" not in loads:
+                loads.append("stopped")
+                raise RuntimeError("stopped")
+            loads.append(names)
+
+    at = lambda hour: datetime(2025, 3, 3, hour, tzinfo=timezone.utc)
+    paths = [f"q/a/20250303-{hour:02d}0000.parquet" for hour in range(4)]
+    listing = [(f"{path}/_SUCCESS", '"m"', at(hour), 0) for hour, path in enumerate(paths)]
+    # The newest snapshot has no row with a key, so readers must see an empty table.
+    features = [(path, None if path == paths[3] else hour, 1, 1.0, 1, 1.0, "1") for hour, path in enumerate(paths)]
+    targets = spark.createDataFrame([("A", "ks", "q/a", ["item_key"])], schemas.PUBLISH_TARGETS)
+    store = Store(spark, f"{scratch}/serving").create(spark.createDataFrame([("A_blue", 9, 9, 9.0, 9, 9.0, "1", T0)], schemas.SERVING_ROWS))
+    reg = RegistryStore(spark, f"{scratch}/registry").create(spark.createDataFrame([("A", "A_blue", "A_green", 1, T0)], schemas.ALIAS_REGISTRY))
+    spark.createDataFrame(listing, schemas.OBJECT_LISTING).write.parquet(f"{scratch}/object_listing.parquet")
+
+    run = lambda: sj.publish_on_commit_stream(
+        sj.table_stream(spark, scratch, "object_listing"), f"{scratch}/watch", f"{scratch}/cp", store, reg,
+        spark.createDataFrame(features, schemas.FEATURE_ROWS), targets,
+    )
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    assert sorted(r.item_key for r in publish.read_through_alias(store, targets, reg).collect()) == [1]
+    run()
+    assert loads == [{"A_green"}, {"A_blue"}, "stopped", {"A_green"}, {"A_blue"}]
+    assert sorted(r.version for r in reg.read().collect()) == [1, 2, 3, 4, 5]
+    assert publish.read_through_alias(store, targets, reg).count() == 0
+
+
 def test_purge_reports_and_keeps_other_keys(spark):
     from larkspur.operators.manifest import listing_after_purge, purge_report
 
