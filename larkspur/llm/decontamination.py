@@ -25,8 +25,8 @@ ship_with_tasks(__name__)
 GRAM = 10
 #: Edits allowed per character of an item.
 EDITS = 0.08
-#: Items with fewer characters are not looked for: they occur by chance.
-LEAST_LENGTH = 30
+#: Items with fewer characters allow no edits and must stand between word borders.
+SHORT = 30
 #: Characters of benchmark text in one pass, and of document text searched at once.
 BLOCK, AT_ONCE = 1_000_000, 1 << 20
 
@@ -81,13 +81,35 @@ def align(item, codes, first: int, width: int, anchored: bool = False) -> tuple[
     return int(row[best]), first + best + len(item)
 
 
+def _text(codes) -> str:
+    return codes.astype("uint32").tobytes().decode("utf-32-le", "surrogatepass")
+
+
+def _words_of(items: list[tuple[int, object]]):
+    """An automaton that finds all of ``items`` in one pass, each text with the ids that have it."""
+    import ahocorasick
+
+    ids: dict[str, list[int]] = {}
+    for key, letters in items:
+        ids.setdefault(_text(letters), []).append(key)
+    found = ahocorasick.Automaton()
+    for text, keys in ids.items():
+        found.add_word(text, (len(text), keys))
+    found.make_automaton()
+    return found if ids else None
+
+
 class _Index:
     """The q-grams of a block of items, with the item and place of each."""
 
     def __init__(self, items: list[tuple[int, str]]):
         import numpy as np
 
-        self.items = [(key, letters) for key, text in items for letters in [_letters(text.strip())[0]]]
+        own = [(key, letters) for key, text in items for letters in [_letters(text.strip())[0]]]
+        self.items = [item for item in own if len(item[1]) >= SHORT]
+        self.short = _words_of([item for item in own if 0 < len(item[1]) < SHORT])
+        # An index needs an item at least; this one matches no text.
+        self.items = self.items or [(None, np.full(SHORT, -2, np.int64))]
         lengths = np.array([len(x) for _, x in self.items], np.int64)
         # The budget shrinks where so many edits could leave no shared q-gram.
         self.edits = np.minimum((EDITS * lengths).astype(np.int64), (lengths - GRAM) // GRAM)
@@ -137,6 +159,16 @@ class _Index:
         _, length = align(letters[::-1], codes[max(0, end - 2 * len(letters)) : end][::-1], 0, edits + 1, anchored=True)
         return cost, max(0, end - length), end
 
+    def short_matches(self, codes):
+        """(item id, start, end) of the short items between word borders."""
+        if self.short is None:
+            return
+        text = _text(codes)
+        for last, (length, keys) in self.short.iter(text):
+            start, end = last + 1 - length, last + 1
+            if not (text[start - 1 : start].isalnum() and text[start].isalnum() or text[last].isalnum() and text[end : end + 1].isalnum()):
+                yield from ((key, start, end) for key in keys)
+
     def search(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """(number of the text, item id, start, end, edits) of every passage within budget."""
         import numpy as np
@@ -152,6 +184,10 @@ class _Index:
                 if match := self.match(part, item, first):
                     found.setdefault(item, set()).add((match[0], low + match[1], low + match[2]))
         out = []
+        for key, start, end in self.short_matches(codes):
+            a, b = int(places[start]), int(places[end - 1]) + 1
+            row = int(np.searchsorted(begins, a, "right")) - 1
+            out.append((row, key, a - int(begins[row]), b - int(begins[row]), 0))
         for item, spans in found.items():
             taken: dict[int, list[tuple[int, int]]] = {}
             for cost, start, end in sorted(spans):
@@ -165,12 +201,10 @@ class _Index:
 
 
 def _blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[list[tuple[int, str]]]:
-    """The items long enough to look for, in blocks of about BLOCK characters."""
+    """The items that have any text, in blocks of about BLOCK characters."""
     block, size = [], 0
-    items = benchmark.select(F.col(key).cast("long"), F.col(text)).filter(F.length(F.trim(F.col(text))) >= LEAST_LENGTH)
+    items = benchmark.select(F.col(key).cast("long"), F.col(text)).filter(F.length(F.trim(F.col(text))) > 0)
     for item, words in items.toLocalIterator():
-        if len(_letters(words.strip())[0]) < LEAST_LENGTH:
-            continue
         block.append((item, words))
         size += len(words)
         if size >= BLOCK:
@@ -223,7 +257,8 @@ def find_passages(
     """One row per benchmark item found in a document: id, item_id, start and end (code points of
     the document, end exclusive) and edits.
 
-    Case and the length of white space do not count. Null and empty texts hold nothing; repeated
+    Case and the length of white space do not count. Items under SHORT characters, which differ from
+    common phrases by few edits, are found only as they are and between word borders. Null and empty texts hold nothing; repeated
     documents and items are each reported; an empty table on either side gives an empty result.
     Only the named columns are read.
     """

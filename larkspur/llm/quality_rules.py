@@ -201,7 +201,9 @@ def judge(docs: DataFrame, keys: list[str], text: str = "text", by: tuple[str, .
     enough = ranked.groupBy("group").agg(F.sum("rows").alias("rows")).filter(F.col("rows") >= LEAST_ROWS).select("group")
     nearest = ranked.join(enough, "group").groupBy("levels").agg(F.min_by("group", "level").alias("group")).checkpoint()
     fitted = counted.filter(~F.col("base_failed")).select(F.explode("levels").alias("group"), *vectors)
-    model = covariance_core(fitted.join(nearest, "group", "left_semi"), "group", list(VECTOR.values()))
+    # Written out, so that the join can split a large group and sums start before the next exchange.
+    fitted = fitted.join(nearest.select("group").distinct(), "group", "left_semi").checkpoint()
+    model = covariance_core(fitted, "group", list(VECTOR.values()))
     judged = _with_distance(counted.join(nearest, "levels", "left").join(model, "group", "left"), p)
     return judged.select(
         "key.*", "counts.*", "base_failed", F.sqrt("d2").alias("distance"),

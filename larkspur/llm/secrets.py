@@ -3,7 +3,7 @@
 Three patterns find assignments (``password = ...``), access keys and long hex strings. Beside
 them, long unbroken strings are scanned with a sliding window whose character counts are updated
 one character in, one out; a window whose Shannon entropy is near that of random characters of
-its class marks a secret. Well-known harmless forms (an allow list) are left alone.
+its class marks the whole string as a secret. Well-known harmless forms (an allow list) are left alone.
 
 Everything is a column expression, so a scan is part of whatever query reads the text.
 Positions are code points, ends are exclusive.
@@ -27,6 +27,9 @@ HEX = r"[0-9a-f]{24,}"
 #: Shortest value of an assignment.
 LEAST_VALUE = 6
 
+#: Matches of a text that are handled together.
+BLOCK = 64
+
 WINDOW = 20
 #: A string that may be a secret: unbroken, with a letter and a digit.
 CANDIDATE = (
@@ -36,7 +39,7 @@ CANDIDATE = (
 #: that counts as random. Random windows of 20 characters average 3.5, 3.8, 3.8 and 4.1 bits. Lower
 #: case may come with separators if a whole window lies between them; paths made of words do not.
 CLASSES = (
-    ("[0-9a-f]+", 3.1),
+    ("[0-9a-f]+|[0-9A-F]+", 3.1),
     ("[A-Z0-9]+", 3.5),
     ("(?=.*[a-z0-9]{%d})[a-z0-9+/_=-]+" % WINDOW, 3.4),
     ("[A-Za-z0-9+/_=-]+", 3.8),
@@ -52,6 +55,26 @@ ALLOWED = (
 SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
+def _scan(items: Column, state: Column, kind: str, step) -> Column:
+    """Goes through ``items`` with ``step(state, item)``, which gives the next state and an array of
+    type ``kind``; returns the last state and all arrays in one, as ``state`` and ``out``.
+
+    Items are taken in blocks: an array that grew item by item would be copied as often."""
+    # coalesce makes the type nullable inside, as that of a concatenation is
+    none = F.coalesce(F.lit(None).cast(kind), F.array().cast(kind))
+    both = lambda state, out: F.struct(state.alias("state"), out.alias("out"))
+
+    def one(acc: Column, item: Column) -> Column:
+        state, more = step(acc["state"], item)
+        return both(state, F.concat(acc["out"], more))
+
+    def block(acc: Column, at: Column) -> Column:
+        found = F.aggregate(F.slice(items, at, BLOCK), both(acc["state"], none), one)
+        return bind(found, lambda f: both(f["state"], F.concat(acc["out"], f["out"])))
+
+    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK)), both(state, none), block)
+
+
 def _spans(text: Column, pattern: str, kind: str, needs: Column | None = None, valid=None) -> Column:
     """Spans of all matches of ``pattern``, leftmost first; ``valid`` judges a match. ``needs`` is
     true for every text with a match and cheaper to test."""
@@ -60,15 +83,13 @@ def _spans(text: Column, pattern: str, kind: str, needs: Column | None = None, v
     def located(found: Column) -> Column:
         # What lies between matches gives their places.
         def located_between(between: Column) -> Column:
-            def step(acc: Column, i: Column) -> Column:
-                start = acc["end"] + F.length(F.get(between, i))
+            def step(last: Column, i: Column) -> tuple[Column, Column]:
+                start = last + F.length(F.get(between, i))
                 end = start + F.length(F.get(found, i))
                 span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.get(found, i).alias("value"))
-                return F.struct(end.alias("end"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+                return end, F.array(span)
 
-            # coalesce makes the type nullable inside, as that of the concatenation is
-            zero = F.struct(F.lit(0).alias("end"), F.coalesce(F.lit(None).cast(SPANS), empty).alias("spans"))
-            return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), zero, step, lambda acc: acc["spans"])
+            return _scan(F.sequence(F.lit(0), F.size(found) - 1), F.lit(0), SPANS, step)["out"]
 
         return F.when(F.size(found) == 0, empty).otherwise(bind(F.split(text, pattern), located_between))
 
@@ -77,8 +98,8 @@ def _spans(text: Column, pattern: str, kind: str, needs: Column | None = None, v
     return F.filter(spans, lambda s: valid(s["value"])) if valid else spans
 
 
-def _hottest(value: Column, limit: Column) -> Column:
-    """First and last window of ``value`` with at least ``limit`` bits of entropy, else null."""
+def _is_random(value: Column, limit: Column) -> Column:
+    """True where any window of ``value`` has at least ``limit`` bits of entropy."""
     characters = F.split(value, "")
 
     def slide(chars: Column) -> Column:
@@ -99,17 +120,14 @@ def _hottest(value: Column, limit: Column) -> Column:
                 acc["counts"], lambda c, k: c + F.when(k == enters, 1).otherwise(0) - F.when(k == leaves, 1).otherwise(0)
             )
             return F.struct(
-                acc["letters"].alias("letters"), counts.alias("counts"), total.alias("total"),
-                F.when(hot & acc["first"].isNull(), i - WINDOW + 1).otherwise(acc["first"]).alias("first"),
-                F.when(hot, i + 1).otherwise(acc["last"]).alias("last"),
+                acc["letters"].alias("letters"), counts.alias("counts"), total.alias("total"), (acc["hot"] | hot).alias("hot")
             )
 
-        unknown = F.lit(None).cast("int")
         zero = F.struct(
             letters.alias("letters"), F.transform(letters, lambda _: F.lit(0)).alias("counts"), F.lit(0.0).alias("total"),
-            unknown.alias("first"), unknown.alias("last"),
+            F.lit(False).alias("hot"),
         )
-        return F.aggregate(F.sequence(F.lit(0), F.size(chars) - 1), zero, step, lambda acc: F.struct(acc["first"], acc["last"]))
+        return F.aggregate(F.sequence(F.lit(0), F.size(chars) - 1), zero, step, lambda acc: acc["hot"])
 
     return bind(characters, slide)
 
@@ -118,27 +136,25 @@ def _entropy_spans(text: Column) -> Column:
     allowed = "|".join(f"(?:{p})" for p in ALLOWED)
     limit = lambda value: F.coalesce(*(F.when(value.rlike(f"^(?:{p})$"), F.lit(bits)) for p, bits in CLASSES))
     spans = _spans(text, CANDIDATE, "entropy", text.rlike("[0-9]"), lambda value: ~value.rlike(f"^(?:{allowed})$"))
-    narrowed = F.transform(
-        spans,
-        lambda s: bind(
-            _hottest(s["value"], limit(s["value"])),
-            lambda hot: F.struct(
-                (s["start"] + hot["first"]).alias("start"), s["rank"].alias("rank"), (s["start"] + hot["last"]).alias("end"),
-                s["value"].alias("value"),
-            ),
-        ),
-    )
-    return F.filter(narrowed, lambda s: s["start"].isNotNull())
+    return F.filter(spans, lambda s: _is_random(s["value"], limit(s["value"])))
+
 
+def _replaced(text: Column, spans: Column, fill) -> Column:
+    """``text`` with ``fill(length)`` in place of every span, in order of place; what lies in several
+    spans counts to the first. The text is cut into characters once and put together once, so very
+    many spans in a long text do no harm."""
 
-def _blanked(text: Column, spans: Column) -> Column:
-    """``text`` with spaces in place of every span, so that all else keeps its place."""
+    def put_together(chars: Column) -> Column:
+        piece = lambda start, end: F.array_join(F.slice(chars, start + 1, F.greatest(end - start, F.lit(0))), "")
 
-    def step(acc: Column, s: Column) -> Column:
-        length = s["end"] - s["start"]
-        return F.overlay(acc, F.repeat(F.lit(" "), length), s["start"] + 1, length)
+        def step(last: Column, s: Column) -> tuple[Column, Column]:
+            more = F.array(piece(last, F.greatest(s["start"], last)), fill(s["end"] - F.greatest(s["start"], last), s["start"] >= last))
+            return F.greatest(last, s["end"]), F.when(s["end"] > last, more).otherwise(F.array().cast("array<string>"))
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, text, step))
+        finished = lambda found: F.concat(F.array_join(found["out"], ""), piece(found["state"], F.size(chars)))
+        return bind(_scan(spans, F.lit(0), "array<string>", step), finished)
+
+    return F.when(F.size(spans) == 0, text).otherwise(bind(F.split(text, ""), put_together))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:
@@ -165,7 +181,7 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     return (
         docs.withColumn(whole, F.coalesce(F.col(text), F.lit("")))
         .withColumn(base, patterns)
-        .withColumn(left, _blanked(text_at, F.col(base)))
+        .withColumn(left, _replaced(text_at, F.array_sort(F.col(base)), lambda length, _: F.repeat(F.lit(" "), length)))
         .withColumn(into, F.sort_array(F.transform(F.concat(F.col(base), _entropy_spans(F.col(left))), bare)))
         .drop(whole, base, left)
     )
@@ -173,18 +189,7 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
 
 def mask(text: Column, spans: Column, replacement: str = "[secret]") -> Column:
     """``text`` with every span replaced; overlapping spans become one replacement."""
-    zero = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-
-    def step(acc: Column, s: Column) -> Column:
-        apart = (s["start"] >= acc["end"]) & ((s["start"] > 0) | (acc["end"] == 0))
-        kept = F.substring(text, acc["end"] + 1, s["start"] - acc["end"])
-        return F.struct(
-            F.when(apart, F.concat(acc["text"], kept, F.lit(replacement))).otherwise(acc["text"]).alias("text"),
-            F.greatest(acc["end"], s["end"]).alias("end"),
-        )
-
-    rest = lambda acc: F.concat(acc["text"], F.substring(text, acc["end"] + 1, F.length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, zero, step, rest))
+    return _replaced(text, spans, lambda _, apart: F.when(apart, F.lit(replacement)).otherwise(""))
 
 
 def without_secrets(docs: DataFrame, text: str = "text", length: str | None = "n_chars") -> DataFrame:

@@ -212,6 +212,19 @@ def test_plan_uses_every_piece(counts):
     assert sum(n for _, n in patterns) <= sum(n for _, n in best_fit)
 
 
+def test_short_items_are_found_between_word_borders(spark):
+    items = ["Go on", "two  wrongs.", "a question of 29 characters?!", "  ", None, "go ON"]  # of 5, 12 and 29 characters
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["Then go\non and on", "cargo on deck", "Go one", "GO ON", "Two wrongs. A question of 29  characters?!", "a question of 30 characters?!", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.id, r.item_id, texts[r.id][r.start : r.end]) for r in decontamination.find_passages(docs, bench).collect())
+    assert found == [
+        (0, 0, "go\non"), (0, 5, "go\non"), (3, 0, "GO ON"), (3, 5, "GO ON"),
+        (4, 1, "Two wrongs."), (4, 2, "A question of 29  characters?!"),
+    ]
+    assert {r.doc_id for r in decontamination.without_passages(docs, bench).collect()} == {1, 2, 5, 6, 7}
+
+
 def test_decontamination(spark, docs, none):
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 8)))
