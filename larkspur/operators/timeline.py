@@ -1,4 +1,4 @@
-"""Features over time: what was known at a moment, and how long a state lasted.
+"""Features over time: what was known at a moment, how long a state lasted, how far values moved.
 
 Committed snapshots are points in time. A key's versions are the snapshots that hold it, at most one
 state each, so their number per key is bounded by the number of snapshots; windows over versions
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.operators.ordered import ordered_scan
-from larkspur.operators.snapshots import collapse_by_key
+from larkspur.operators.snapshots import collapse_by_key, key_order
 from larkspur.schemas import FEATURE_VALUE_COLUMNS
 
 
@@ -78,3 +78,36 @@ def state_periods(feature_rows: DataFrame, committed: DataFrame) -> DataFrame:
         F.col("first.snapshot_path").alias("first_snapshot"), F.col("first.committed_at").alias("valid_from"),
         "valid_to", "snapshots",
     )
+
+
+def drift(feature_rows: DataFrame, committed: DataFrame) -> DataFrame:
+    """Per committed snapshot with rows but its queue's first, and per feature: ``previous_path``, the
+    snapshot with rows before it, and ``distance``, the largest difference between their shares of
+    rows with a value of at most x, over all x.
+
+    All rows count, repeats and those without a key too. Both snapshots' values lie in one ordered
+    sequence that is split across tasks, so a snapshot of any size can be compared.
+    """
+    sizes = feature_rows.groupBy(F.col("snapshot_key").alias("snapshot_path")).agg(F.count("*").alias("rows"))
+    before = Window.partitionBy("queue_folder").orderBy("committed_at", "snapshot_path")
+    pairs = committed.join(sizes, "snapshot_path").select(
+        "queue_folder", "snapshot_path", "rows",
+        F.lag("snapshot_path").over(before).alias("previous_path"), F.lag("rows").over(before).alias("previous_rows"),
+    ).filter(F.col("previous_path").isNotNull()).withColumn("pair", F.xxhash64("snapshot_path"))
+    sides = pairs.select("pair", F.col("snapshot_path").alias("snapshot_key"), F.lit(1).alias("newer")).unionByName(
+        pairs.select("pair", F.col("previous_path").alias("snapshot_key"), F.lit(None).cast("int").alias("newer"))
+    )
+    values = [
+        F.struct(F.lit(i).alias("feature"), key_order(F.array(F.lit(c)))[0].alias("value")) for i, c in enumerate(FEATURE_VALUE_COLUMNS)
+    ]
+    long_form = feature_rows.join(sides, "snapshot_key").select("pair", "newer", F.inline(F.array(*values)))
+    scanned = ordered_scan(long_form, ["pair", "feature"], [F.col("value").asc()], counted="newer")
+    # Rows up to and including each value, of both snapshots and of the newer one.
+    both = F.max(F.col("rows_before") + 1).alias("both")
+    newer = F.max(F.col("counted_before") + F.coalesce("newer", F.lit(0))).alias("newer")
+    reached = scanned.groupBy("pair", "feature", "value").agg(both, newer).join(pairs, "pair")
+    apart = F.abs(F.col("newer") / F.col("rows") - (F.col("both") - F.col("newer")) / F.col("previous_rows"))
+    names = F.array(*map(F.lit, FEATURE_VALUE_COLUMNS))
+    return reached.groupBy("queue_folder", "snapshot_path", "previous_path", F.get(names, F.col("feature")).alias("feature")).agg(
+        F.max(apart).alias("distance")
+    )

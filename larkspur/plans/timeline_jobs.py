@@ -26,6 +26,12 @@ def feature_history(spark: SparkSession, tables: str) -> DataFrame:
     return timeline.state_periods(read_table(spark, tables, "feature_rows"), _committed(spark, tables))
 
 
+def snapshot_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each feature's distribution moved from one committed snapshot to the next, to find
+    the run in which the data or the job changed."""
+    return timeline.drift(read_table(spark, tables, "feature_rows"), _committed(spark, tables))
+
+
 # SQL stating what these jobs return (DuckDB dialect).
 _VERSIONS_CTE = """
 versions AS (
@@ -65,3 +71,29 @@ SELECT queue_folder, item_key, min(state).end_month, min(state).duration_hours,
   CASE WHEN bool_or(next_at IS NULL) THEN NULL ELSE max(next_at) END AS valid_to, count(*) AS snapshots
 FROM runs GROUP BY queue_folder, item_key, run"""
 )
+SNAPSHOT_DRIFT_SQL = (
+    "WITH " + _COMMITTED_CTE + """,
+sized AS (SELECT snapshot_key AS snapshot_path, count(*) AS n FROM feature_rows GROUP BY ALL),
+pairs AS (
+  SELECT queue_folder, snapshot_path, n, lag(snapshot_path) OVER o AS previous_path, lag(n) OVER o AS previous_n
+  FROM committed JOIN sized USING (snapshot_path)
+  WINDOW o AS (PARTITION BY queue_folder ORDER BY committed_at, snapshot_path)
+), long AS (
+  SELECT snapshot_key, unnest(['end_month', 'duration_hours', 'prior_count', 'running_min', 'kind_present']) AS feature,
+    unnest([{'number': end_month::DOUBLE, 'text': NULL}, {'number': duration_hours, 'text': NULL},
+      {'number': prior_count::DOUBLE, 'text': NULL}, {'number': running_min, 'text': NULL},
+      {'number': NULL, 'text': kind_present}]) AS value
+  FROM feature_rows
+), weighed AS (
+  SELECT p.snapshot_path, l.feature, l.value,
+    sum(CASE WHEN l.snapshot_key = p.snapshot_path THEN 1 ELSE 0 END) AS a,
+    sum(CASE WHEN l.snapshot_key = p.previous_path THEN 1 ELSE 0 END) AS b
+  FROM pairs p JOIN long l ON l.snapshot_key IN (p.snapshot_path, p.previous_path)
+  WHERE p.previous_path IS NOT NULL GROUP BY ALL
+), summed AS (
+  SELECT snapshot_path, feature, sum(a) OVER v AS a, sum(b) OVER v AS b FROM weighed
+  WINDOW v AS (PARTITION BY snapshot_path, feature ORDER BY value)
+)
+SELECT p.queue_folder, p.snapshot_path, p.previous_path, s.feature, max(abs(s.a / p.n - s.b / p.previous_n)) AS distance
+FROM summed s JOIN pairs p USING (snapshot_path) GROUP BY ALL"""
+)

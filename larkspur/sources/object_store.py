@@ -4,7 +4,7 @@ Spark's file sources hide commit markers (``_SUCCESS``) and empty files, so the
 taken with ``pyarrow.fs`` on the executors instead. Listing runs in two waves: the first lists
 each prefix's immediate children, the second lists every child folder recursively in its own
 task, so a queue with many snapshot folders is listed by many tasks at once. A failed listing
-call fails the job; no partial manifest is returned.
+call, or a folder that vanishes between the waves, fails the job; no partial manifest is returned.
 """
 
 from __future__ import annotations
@@ -43,7 +43,8 @@ def _lister(recursive: bool):
             for root, uri in zip(batch.column("root").to_pylist(), batch.column("path").to_pylist()):
                 fs, base = arrow_filesystem(uri)
                 root_base = arrow_filesystem(root)[1].rstrip("/")
-                selector = pafs.FileSelector(base, recursive=recursive, allow_not_found=True)
+                # A prefix may have no objects yet, but a folder just seen must still be there.
+                selector = pafs.FileSelector(base, recursive=recursive, allow_not_found=not recursive)
                 for info in fs.get_file_info(selector):
                     roots.append(root)
                     # Keys are relative to the store root, whatever the filesystem's path form.

@@ -70,6 +70,7 @@ CASES = {
     "overwrite": (publish_jobs.refresh_overwrite, publish_jobs.REFRESH_SQL),
     "known_at_event": (timeline_jobs.features_known_at_event, timeline_jobs.FEATURES_KNOWN_SQL),
     "feature_history": (timeline_jobs.feature_history, timeline_jobs.FEATURE_HISTORY_SQL),
+    "drift": (timeline_jobs.snapshot_drift_report, timeline_jobs.SNAPSHOT_DRIFT_SQL),
     "stream_features": (stream_jobs.stream_prepare_features, feature_jobs.PREPARE_FEATURES_SQL),
     "stream_commits": (stream_jobs.stream_committed_snapshots, store_jobs.COMMITTED_SNAPSHOTS_SQL),
     "stream_downloads": (stream_jobs.stream_download_status, payload_jobs.FILTER_PAYLOADS_SQL),

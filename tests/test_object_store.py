@@ -3,11 +3,12 @@
 import os
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from larkspur.operators.manifest import committed_snapshots, newest_committed_snapshot, uncommitted_snapshots
 from larkspur.sinks.snapshots import write_snapshot
-from larkspur.sources.object_store import list_objects, marker_listing, read_snapshots
+from larkspur.sources.object_store import _ENTRY, _lister, list_objects, marker_listing, read_snapshots
 
 
 def features(spark, value):
@@ -54,3 +55,10 @@ def test_store_root_with_space_and_plus(spark, scratch):
     assert newest.snapshot_path == "q/20250303-000000.parquet" and os.path.isdir(path)
     rows = read_snapshots(spark, root, [newest.snapshot_path]).collect()
     assert {r.snapshot_key for r in rows} == {newest.snapshot_path}
+
+
+def test_a_vanished_folder_fails_the_listing(spark, scratch):
+    gone = spark.createDataFrame([(scratch, f"{scratch}/q/gone.parquet")], "root string, path string")
+    with pytest.raises(Exception, match="gone.parquet"):
+        gone.mapInArrow(_lister(True), _ENTRY).collect()
+    assert list_objects(spark, scratch, ["no-such-queue"]).count() == 0
