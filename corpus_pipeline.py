@@ -49,7 +49,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the ``documents`` table of ``folder``."""
+    """All stages over the ``documents`` table of ``folder``.
+
+    Null, empty and short texts fail the quality rules. Repeated rows are judged alike; those with
+    one id count as one document and stay together, those with different ids are near duplicates.
+    Rows without an id are never taken for copies. A missing language or source is a group of its
+    own. Columns beyond those named pass through to the last stage. An empty table gives an empty
+    result.
+    """
     at = new_run_folder(spark, "corpus")
     docs = read_table(spark, folder, "documents")
     for number, (_, stage) in enumerate(STAGES):
