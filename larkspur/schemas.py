@@ -77,6 +77,16 @@ ALIAS_REGISTRY = T.StructType(
 )
 REGISTRY_COLUMNS = [f.name for f in ALIAS_REGISTRY.fields]
 
+ITEM_PROFILES = T.StructType(
+    [
+        T.StructField("item_key", T.LongType()),
+        T.StructField("records", T.LongType()),
+        T.StructField("users", T.LongType()),
+        T.StructField("median_amount", T.DoubleType()),
+        T.StructField("last_started_at", T.TimestampType()),
+    ]
+)
+
 PAYLOAD_CHUNKS = T.StructType(
     [
         T.StructField("request_id", T.LongType()),

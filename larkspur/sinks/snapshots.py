@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -23,8 +24,11 @@ def snapshot_path(queue_folder: str, run_time: datetime) -> str:
     return f"{queue_folder.rstrip('/')}/{snapshot_name(run_time)}"
 
 
-def write_snapshot(features: DataFrame, queue_folder: str, run_time: datetime) -> str:
-    """Write the six feature columns as the snapshot of ``run_time`` and return its path.
+def write_snapshot(
+    features: DataFrame, queue_folder: str, run_time: datetime, columns: Sequence[str] = FEATURE_COLUMNS
+) -> str:
+    """Write ``columns``, by default the six feature columns, as the snapshot of ``run_time`` and return
+    its path.
 
     The write replaces any earlier folder of the same name, including parts left by a stopped
     attempt. The output committer writes the ``_SUCCESS`` marker only after every data part is
@@ -34,7 +38,7 @@ def write_snapshot(features: DataFrame, queue_folder: str, run_time: datetime) -
     """
     path = snapshot_path(queue_folder, run_time)
     (
-        features.select(*FEATURE_COLUMNS)
+        features.select(*columns)
         .write.mode("overwrite")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .parquet(path)
