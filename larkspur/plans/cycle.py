@@ -33,20 +33,35 @@ def publish_queue(
     return publish.publish_alias(spark, store, versions, listing, rows, targets, alias, run_time)
 
 
-def run_hourly_cycle(spark: SparkSession, tables: str, run_time: datetime | None = None) -> DataFrame:
-    """Run the whole cycle for the first alias keyed on ``item_key`` alone that has a table to
-    load; returns the rows its readers see afterwards. If preparing fails, nothing is published."""
-    run_time = run_time or datetime.now(timezone.utc).replace(microsecond=0)
-    inputs, folder = PublishInputs(spark, tables), workspace.new_run_folder(spark, "cycle")
+def first_loadable(inputs: PublishInputs) -> tuple[str, str]:
+    """The first alias keyed on ``item_key`` alone that has a table to load, and its queue."""
     single = inputs.targets.filter(F.col("key_columns") == F.array(F.lit("item_key")))
     alias = registry.resolve_alias(single, inputs.registry).filter("load_table IS NOT NULL").agg(F.min("main_alias")).first()[0]
     if alias is None:
         raise ValueError("no alias keyed on item_key has a table to load")
-    queue = single.filter(F.col("main_alias") == alias).select(queue_of_target(F.col("queue_folder"))).first()[0]
+    return alias, single.filter(F.col("main_alias") == alias).select(queue_of_target(F.col("queue_folder"))).first()[0]
+
+
+def refresh_and_publish(
+    spark: SparkSession, source: DataFrame, folder: str, targets: DataFrame, alias: str, queue: str, run_time: datetime,
+    store: ServingStore, versions: RegistryStore,
+) -> str:
+    """Replace the source cache in ``folder``, prepare a snapshot from it into ``queue`` and publish the
+    queue's newest; returns the path of the new snapshot."""
+    cache = write_source_cache(clean_source(source), f"{folder}/source_cache.parquet")
+    snapshot = run_prepare(spark, cache, f"{folder}/store/{queue}", run_time)
+    publish_queue(spark, f"{folder}/store", targets, alias, run_time, store, versions)
+    return snapshot
+
 
-    cache = write_source_cache(clean_source(read_source_records(spark, tables)), f"{folder}/source_cache.parquet")
-    run_prepare(spark, cache, f"{folder}/store/{queue}", run_time)
+def run_hourly_cycle(spark: SparkSession, tables: str, run_time: datetime | None = None) -> DataFrame:
+    """Run the whole cycle for the first alias keyed on ``item_key`` alone that has a table to
+    load; returns the rows its readers see afterwards. If preparing fails, nothing is published."""
+    run_time = run_time or datetime.now(timezone.utc).replace(microsecond=0)
+    inputs, folder = PublishInputs(spark, tables), workspace.new_run_folder(spark, "cycle")
+    alias, queue = first_loadable(inputs)
     store, versions = inputs.stores("cycle-serving")
-    publish_queue(spark, f"{folder}/store", inputs.targets, alias, run_time, store, versions)
+    source = read_source_records(spark, tables)
+    refresh_and_publish(spark, source, folder, inputs.targets, alias, queue, run_time, store, versions)
     seen = publish.read_through_alias(store, inputs.targets, versions)
     return seen.filter(F.col("main_alias") == alias).select(*FEATURE_COLUMNS)

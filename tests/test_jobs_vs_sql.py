@@ -8,7 +8,7 @@ from datetime import datetime
 import duckdb
 import pytest
 
-from larkspur.plans import activity_jobs, feature_jobs, payload_jobs, publish_jobs, source_jobs, store_jobs, timeline_jobs
+from larkspur.plans import activity_jobs, erasure, feature_jobs, payload_jobs, publish_jobs, source_jobs, store_jobs, timeline_jobs
 from larkspur.streaming import jobs as stream_jobs
 
 CASES = {
@@ -73,6 +73,7 @@ CASES = {
     "drift": (timeline_jobs.snapshot_drift_report, timeline_jobs.SNAPSHOT_DRIFT_SQL),
     "recent_activity": (activity_jobs.recent_activity_features, activity_jobs.RECENT_ACTIVITY_SQL),
     "item_profiles": (activity_jobs.publish_item_profiles, activity_jobs.ITEM_PROFILES_SQL),
+    "erase_users": (erasure.erase_users, erasure.ERASE_USERS_SQL),
     "stream_features": (stream_jobs.stream_prepare_features, feature_jobs.PREPARE_FEATURES_SQL),
     "stream_commits": (stream_jobs.stream_committed_snapshots, store_jobs.COMMITTED_SNAPSHOTS_SQL),
     "stream_downloads": (stream_jobs.stream_download_status, payload_jobs.FILTER_PAYLOADS_SQL),
