@@ -17,6 +17,10 @@ from larkspur.operators.ordered import ordered_scan
 from larkspur.schemas import FEATURE_COLUMNS, FEATURE_VALUE_COLUMNS, FEATURES
 
 
+#: Chosen snapshots that are filtered by name and broadcast, at most.
+MANY_SNAPSHOTS = 10_000
+
+
 def targets_with_snapshot(targets: DataFrame, committed: DataFrame) -> DataFrame:
     """Targets with ``queue`` and the ``snapshot_path`` of its newest committed snapshot (NULL
     if none)."""
@@ -31,13 +35,17 @@ def rows_of_snapshots(feature_rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """Feature rows of the snapshots named in ``chosen.snapshot_path`` (other columns of
     ``chosen`` are carried along).
 
-    ``chosen`` has a row or two per configured alias, so it is brought to the driver: the scan
-    then filters on the paths themselves, and rows of other snapshots are never shuffled."""
+    ``chosen`` has a row or two per configured alias. Up to MANY_SNAPSHOTS rows are brought to the driver:
+    the scan then filters on the paths themselves, and rows of other snapshots are never shuffled. More
+    than that are joined as a table."""
     wanted = chosen.filter(F.col("snapshot_path").isNotNull())
-    rows = wanted.collect()
+    named = F.col("snapshot_key") == F.col("snapshot_path")
+    rows = wanted.limit(MANY_SNAPSHOTS + 1).collect()
+    if len(rows) > MANY_SNAPSHOTS:
+        return feature_rows.join(wanted, named)
     picked = F.broadcast(wanted.sparkSession.createDataFrame(rows, wanted.schema))
     own = feature_rows.filter(F.col("snapshot_key").isin(sorted({r["snapshot_path"] for r in rows})))
-    return own.join(picked, own["snapshot_key"] == picked["snapshot_path"])
+    return own.join(picked, named)
 
 
 def scan_latest_snapshot(feature_rows: DataFrame, targets: DataFrame, committed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta, timezone
 
 from larkspur import schemas
+from larkspur.operators import snapshots as snapshot_operators
 from larkspur.operators import timeline
 
 T0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -77,3 +78,17 @@ def test_periods_are_the_longest_runs_of_one_state(spark):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     started = {path: when for path, _, when in committed}
     assert all(utc(r.valid_from) == started[r.first_snapshot] for r in got)
+
+
+def test_rows_of_many_snapshots_are_joined_instead(spark, monkeypatch):
+    feature_rows, snapshots, rows, committed = made_tables(spark)
+    chosen = snapshots.selectExpr("queue_folder AS main_alias", "snapshot_path").unionByName(
+        spark.createDataFrame([("none", None)], "main_alias string, snapshot_path string")
+    )
+    by_name = snapshot_operators.rows_of_snapshots(feature_rows, chosen)
+    monkeypatch.setattr(snapshot_operators, "MANY_SNAPSHOTS", 5)
+    joined = snapshot_operators.rows_of_snapshots(feature_rows, chosen)
+    assert joined.columns == by_name.columns
+    expected = sum(r[0] in {c[0] for c in committed} for r in rows)
+    found = [sorted(map(repr, df.collect())) for df in (joined, by_name)]
+    assert found[0] == found[1] and len(found[0]) == expected
