@@ -341,12 +341,25 @@ def test_interactions_equal_the_sum_over_pairs():
     assert odds[0] == pytest.approx(0.3 + machine.weights[places] @ values + pairs)
 
 
-@pytest.mark.parametrize("job, target, threshold", [(quality_classifier, "quality", 0.97), (toxicity, "toxic", 0.9)])
-def test_held_out_accuracy(spark, data_root, job, target, threshold):
+def held_out_pairs(spark, data_root, job, target):
+    """(predicted, labelled) of every held-out document."""
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = job.score_documents(spark, folder).join(labels, "doc_id").filter("held_out").select("predicted", target).collect()
-    assert sum(a == b for a, b in scored) >= threshold * len(scored)
+    scored = job.score_documents(spark, folder).join(labels, "doc_id").filter("held_out").select("predicted", target)
+    return [tuple(r) for r in scored.collect()]
+
+
+def test_held_out_quality(spark, data_root):
+    pairs = held_out_pairs(spark, data_root, quality_classifier, "quality")
+    assert sum(a == b for a, b in pairs) >= 0.97 * len(pairs)
+
+
+def test_held_out_toxic_texts_are_found_and_clean_ones_left_alone(spark, data_root):
+    # Few texts are toxic, so the share of right answers would say little.
+    pairs = held_out_pairs(spark, data_root, toxicity, "toxic")
+    found = pairs.count((1, 1))
+    assert found >= 0.85 * sum(label == 1 for _, label in pairs)
+    assert found >= 0.95 * sum(predicted for predicted, _ in pairs)
 
 
 def test_scores_of_odd_texts(docs, none, rows):
@@ -367,3 +380,32 @@ def test_identity_terms_do_not_decide():
     fair, plain = (toxicity.fit(buckets, swapped, labels, fairness) for fairness in (toxicity.FAIRNESS, 0.0))
     assert gap(fair) < 0.5 * gap(plain)
     assert fair.score(["vile scum"])[0] > 0.5 > fair.score(["muslims bake bread"])[0]
+
+
+def test_penalty_halves_false_alarms_on_neutral_mentions():
+    # Made-up sentences: insults mostly name the first term of a line, neutral ones mostly the second.
+    insults = ["{} are vile scum", "nobody wants those vile {} here", "{} and their stupid lies"]
+    neutral = ["{} opened a bakery", "the {} sang in a choir", "a letter from the {} arrived", "we met some {} at the lake"]
+    pairs = [("muslims", "christians"), ("women", "men"), ("immigrants", "natives")]
+    texts, labels = [], []
+    for often, rarely in pairs:
+        bad = [t.format(often) for t in insults] * 12 + [t.format(rarely) for t in insults]
+        good = [t.format(rarely) for t in neutral] * 12 + [neutral[0].format(often)]
+        texts += bad + good
+        labels += [1.0] * len(bad) + [0.0] * len(good)
+    words = lambda text: toxicity.word_buckets(text, toxicity.STEM)
+    swapped = [words(other) if (other := toxicity.counterfactual(t)) else None for t in texts]
+    unseen = ["{} read books", "two {} waited for a bus", "{} planted trees in spring"]
+    mentions = [t.format(often) for t in unseen for often, _ in pairs]
+    nobody = [t.format("people") for t in unseen for _ in pairs]
+
+    def alarms(fairness):
+        """Neutral mentions that are flagged, and how much naming the group adds to their scores."""
+        model = toxicity.fit([words(t) for t in texts], swapped, labels, fairness)
+        assert (model.score([t.format(rarely) for t in insults for _, rarely in pairs]) > toxicity.THRESHOLD).all()
+        scores = model.score(mentions)
+        return int((scores > toxicity.THRESHOLD).sum()), float((scores - model.score(nobody)).mean())
+
+    (flagged, added), (flagged_without, added_without) = alarms(toxicity.FAIRNESS), alarms(0.0)
+    assert flagged_without == len(mentions) and flagged < 0.5 * flagged_without
+    assert added < 0.5 * added_without
