@@ -318,10 +318,6 @@ def stream_prepare_features(spark: SparkSession, tables: str) -> DataFrame:
 # --- publish on commit ---------------------------------------------------------------------
 
 
-#: Rows of a load that one task writes.
-FILE_ROWS = 1_000_000
-
-
 def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, store, registry,
                              feature_rows: DataFrame, targets: DataFrame) -> None:
     """Publish an alias (keyed on ``item_key`` alone) for each new commit of its queue.
@@ -335,6 +331,7 @@ def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, st
     from larkspur.operators.manifest import queue_of_target
     from larkspur.operators.registry import resolve_alias
     from larkspur.operators.snapshots import collapse_by_key, rows_of_snapshots
+    from larkspur.sinks.serving import writing_tasks
 
     spark = stream.sparkSession
     workspace.shared_folder(spark)
@@ -379,8 +376,9 @@ def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, st
             if _exists(spark, f"{finished}/{step}"):
                 continue
             tables = {c.table_name for c in commits}
-            if size := sum(sizes.get((step, table), 0) for table in tables):
-                store.replace_tables(rows_to_load.filter(F.col("step") == step), None, 1 + size // FILE_ROWS)
+            if filled := [sizes[step, table] for table in tables if (step, table) in sizes]:
+                tasks = writing_tasks(sum(filled), len(filled))
+                store.replace_tables(rows_to_load.filter(F.col("step") == step), None, tasks)
             for table in tables:
                 if (step, table) not in sizes:  # its snapshot has no row with a key
                     store.truncate(table)
@@ -389,7 +387,7 @@ def publish_on_commit_stream(stream: DataFrame, folder: str, checkpoint: str, st
                 for c in commits if c.flips and (c.main_alias, (c.current_version or 0) + step) not in known
             ]
             if versions:
-                registry.append(spark.createDataFrame(versions, schemas.ALIAS_REGISTRY))
+                registry.append(spark.createDataFrame(spark.sparkContext.parallelize(versions, 1), schemas.ALIAS_REGISTRY))
             _mark(spark, f"{finished}/{step}")
 
     commit_watch_stream(stream, folder, checkpoint, on_commits)

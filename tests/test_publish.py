@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from larkspur import schemas
 from larkspur.plans import publish
 from larkspur.sinks.serving import RegistryStore, ServingStore
+from larkspur.streaming.jobs import publish_on_commit_stream, table_stream
 
 T0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
 RUN = datetime(2025, 1, 3, tzinfo=timezone.utc)
@@ -174,6 +175,24 @@ def test_tables_are_stored_in_the_order_of_their_keys(spark, scratch):
         assert len(glob.glob(f"{store.table_folder(table)}/part-*")) > 1
 
 
+def test_loads_of_many_tables_are_shared_by_tasks(spark, scratch):
+    names = [f"T{n:02d}" for n in range(40)]
+    spark.createDataFrame([(f"{GOOD}/_SUCCESS", '"m"', T0, 0)], schemas.OBJECT_LISTING).write.parquet(f"{scratch}/object_listing.parquet")
+    features = spark.createDataFrame([(GOOD, k, k, 1.0, 0, 1.0, "1") for k in (1, 2)], schemas.FEATURE_ROWS)
+    targets = spark.createDataFrame([(name, "ks", "q/a", ["item_key"]) for name in names], schemas.PUBLISH_TARGETS)
+    registry = spark.createDataFrame([(name, f"{name}_blue", f"{name}_green", 1, T0) for name in names], schemas.ALIAS_REGISTRY)
+    serving = spark.createDataFrame([(f"{name}_blue", 7, 7, 7.0, 7, 7.0, "1", T0) for name in names], schemas.SERVING_ROWS)
+    store, reg = stores(spark, scratch, registry, serving)
+    publish_on_commit_stream(
+        table_stream(spark, scratch, "object_listing"), f"{scratch}/watch", f"{scratch}/cp", store, reg, features, targets
+    )
+    seen = publish.read_through_alias(store, targets, reg).select("main_alias", "item_key").collect()
+    assert sorted(map(tuple, seen)) == [(name, k) for name in names for k in (1, 2)]
+    for side in ("blue", "green"):  # the tables the store began with, and those of the load
+        files = glob.glob(f"{scratch}/serving/table_name=*_{side}/part-*")
+        assert len({os.path.basename(f).split("-")[1] for f in files}) == 3
+
+
 def test_failed_load_leaves_registry(spark, scratch):
     listing, feature_rows, targets, registry, serving = tables(spark)
     store, reg = stores(spark, scratch, registry, serving)
